@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.time import date_of, elapsed_seconds, hour_of
-from farebox.operators.reports import TRIPS, fare_per_mile
+from farebox.operators.reports import fare_per_mile, row_count
 
 # Sketch accuracy: rank error at most 1/10000 of the group, far inside 1%.
 QUANTILE_ACCURACY = 10_000
@@ -25,7 +25,7 @@ def approx_duration_quantiles_by_hour(curated: DataFrame, accuracy: int = QUANTI
     q = F.percentile_approx(elapsed_seconds(), [0.5, 0.9, 0.99], accuracy)
     return (
         curated.groupBy(hour_of().alias("hour"))
-        .agg(TRIPS.alias("trips"), q.alias("_q"))
+        .agg(row_count().alias("trips"), q.alias("_q"))
         .select(
             "hour",
             "trips",
@@ -58,6 +58,6 @@ def approx_distinct_pairs_by_day(curated: DataFrame, rsd: float = DISTINCT_RSD)
     )
     return (
         curated.groupBy(date_of().alias("trip_date"))
-        .agg(TRIPS.alias("trips"), F.approx_count_distinct(pair, rsd).alias("distinct_pairs"))
+        .agg(row_count().alias("trips"), F.approx_count_distinct(pair, rsd).alias("distinct_pairs"))
         .orderBy("trip_date")
     )

@@ -23,7 +23,9 @@ from farebox.functions.money import dollars, rounded_mean, round2, sum_cents
 from farebox.functions.time import DROPOFF, PICKUP, date_of, elapsed_minutes, hour_of, month_start_of
 from farebox.schema import CHARGE_COLUMNS
 
-TRIPS = F.count(F.lit(1))
+def row_count() -> Column:
+    """``count(*)``: every row, repeated rows included."""
+    return F.count(F.lit(1))
 
 
 def fare_per_mile() -> Column:
@@ -37,7 +39,7 @@ def fare_per_mile() -> Column:
 def hourly_totals(curated: DataFrame) -> DataFrame:
     """Per pickup hour: trips, revenue and distance in cents, and fare-per-mile mean."""
     return curated.groupBy(hour_of().alias("hour")).agg(
-        TRIPS.alias("trips"),
+        row_count().alias("trips"),
         sum_cents("total_amount").alias("revenue_cents"),
         sum_cents("trip_distance").alias("distance_cents"),
         F.count("trip_distance").alias("distance_n"),
@@ -48,7 +50,7 @@ def hourly_totals(curated: DataFrame) -> DataFrame:
 def daily_totals(curated: DataFrame) -> DataFrame:
     """Per pickup date: trips and the fare-per-mile mean."""
     return curated.groupBy(date_of().alias("trip_date")).agg(
-        TRIPS.alias("total_trips"),
+        row_count().alias("total_trips"),
         F.avg(fare_per_mile()).alias("fare_per_mile"),
     )
 
@@ -56,14 +58,14 @@ def daily_totals(curated: DataFrame) -> DataFrame:
 def payment_totals(curated: DataFrame) -> DataFrame:
     """Per payment type: trips and the cents sum of every charge column."""
     return curated.groupBy("payment_type").agg(
-        TRIPS.alias("num_trips"), *[sum_cents(c).alias(f"{c}_cents") for c in CHARGE_COLUMNS]
+        row_count().alias("num_trips"), *[sum_cents(c).alias(f"{c}_cents") for c in CHARGE_COLUMNS]
     )
 
 
 def pair_totals(curated: DataFrame) -> DataFrame:
     """Per directed (pickup, dropoff) location pair: trips and revenue in cents."""
     return curated.groupBy("PULocationID", "DOLocationID").agg(
-        TRIPS.alias("trip_count"), sum_cents("total_amount").alias("revenue_cents")
+        row_count().alias("trip_count"), sum_cents("total_amount").alias("revenue_cents")
     )
 
 
@@ -126,7 +128,7 @@ def from_daily_volume(daily: DataFrame) -> DataFrame:
 
 def trip_volume_by_month(curated: DataFrame) -> DataFrame:
     """Number of curated trips per pickup month (first day of the month, from the pickup time)."""
-    return curated.groupBy(month_start_of().alias("trip_month")).agg(TRIPS.alias("total_trips")).orderBy(
+    return curated.groupBy(month_start_of().alias("trip_month")).agg(row_count().alias("total_trips")).orderBy(
         "trip_month"
     )
 
@@ -171,7 +173,7 @@ def from_payment_components(payments: DataFrame) -> DataFrame:
 def vendor_performance(curated: DataFrame) -> DataFrame:
     """Trips, rounded earnings and rounded mean earning per trip for each vendor."""
     totals = curated.groupBy("VendorID").agg(
-        TRIPS.alias("total_trips"),
+        row_count().alias("total_trips"),
         sum_cents("total_amount").alias("earning_cents"),
         F.count("total_amount").alias("earning_n"),
     )
@@ -192,7 +194,7 @@ def tip_percent_distribution(curated: DataFrame, n: int = 20) -> DataFrame:
     return (
         curated.where(F.col("tip_amount") > 0)
         .groupBy(pct.alias("tip_percent"))
-        .agg(TRIPS.alias("trip_count"))
+        .agg(row_count().alias("trip_count"))
         .orderBy(F.col("tip_percent").desc_nulls_last())
         .limit(n)
     )
@@ -203,7 +205,7 @@ def duration_distribution(curated: DataFrame) -> DataFrame:
     return (
         curated.where(F.col(DROPOFF) > F.col(PICKUP))
         .groupBy(elapsed_minutes().alias("trip_duration_min"))
-        .agg(TRIPS.alias("trip_count"))
+        .agg(row_count().alias("trip_count"))
         .orderBy("trip_duration_min")
     )
 
@@ -278,7 +280,7 @@ def borough_revenue_matrix(enriched: DataFrame) -> DataFrame:
     """Trips and rounded revenue between pickup and dropoff boroughs, largest revenue first."""
     return (
         enriched.groupBy("pickup_borough", "dropoff_borough")
-        .agg(TRIPS.alias("trip_count"), sum_cents("total_amount").alias("revenue_cents"))
+        .agg(row_count().alias("trip_count"), sum_cents("total_amount").alias("revenue_cents"))
         .select("pickup_borough", "dropoff_borough", "trip_count", dollars("revenue_cents").alias("total_revenue"))
         .orderBy(
             F.col("total_revenue").desc_nulls_last(),

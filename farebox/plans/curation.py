@@ -11,7 +11,15 @@ from farebox.operators.curate import curate_trips as curate
 from farebox.operators.curate import curate_trips_basic as curate_basic
 from farebox.operators.curate import rejected_trips
 from farebox.operators.quality import curation_rejects_by_rule as rejects_by_rule
-from farebox.plans.tables import curated_trips, fresh_dir, trip_feed, trip_records
+from farebox.plans.tables import (
+    CURATED_TRIPS_CTE_SQL,
+    RAW_ALL_YEARS_CTE_SQL,
+    TRIP_COLUMN_LIST_SQL,
+    curated_trips,
+    fresh_dir,
+    trip_feed,
+    trip_records,
+)
 from farebox.sources.lake import read_curated, read_curated_dates, write_curated, write_quarantine
 from farebox.sources.raw_zone import feed_year, scan_raw_all_years, with_file_year_month
 from farebox.sources.layout import conform_trips
@@ -64,3 +72,65 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str, year: int = DE
 def curation_rejects_by_rule(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Rejected rows per monthly file and broken rule, with each file's total rows."""
     return rejects_by_rule(conform_trips(trip_records(spark, data_dir)), year)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CURATED_TRIPS_SQL = CURATED_TRIPS_CTE_SQL + "SELECT * FROM curated"
+
+CURATED_TABLE_SQL = (
+    CURATED_TRIPS_CTE_SQL + "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM curated"
+)
+
+CURATED_FIRST_MARCH_WEEK_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM curated "
+    + "WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-03-07'"
+)
+
+CURATED_BASIC_SQL = (
+    RAW_ALL_YEARS_CTE_SQL
+    + """
+SELECT year, month, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       passenger_count, trip_distance, PULocationID AS pulocationid, DOLocationID AS dolocationid,
+       RatecodeID AS ratecodeid, store_and_fwd_flag, payment_type, fare_amount, extra, mta_tax, tip_amount,
+       tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee AS airport_fee
+FROM raw_all
+WHERE trip_distance > 0 AND passenger_count > 0
+"""
+)
+
+# First broken curation rule of each 2025 raw row, NULL when it passes.
+REJECT_REASON_CTE_SQL = f"""
+WITH judged AS (
+    SELECT {TRIP_COLUMN_LIST_SQL}, source_file,
+           CASE
+               WHEN trip_distance IS NULL OR trip_distance <= 0 THEN 'distance'
+               WHEN passenger_count IS NULL OR passenger_count < 1 OR passenger_count > 6 THEN 'passengers'
+               WHEN fare_amount IS NULL OR fare_amount <= 0 THEN 'fare'
+               WHEN total_amount IS NULL OR total_amount >= 500 THEN 'total'
+               WHEN tpep_pickup_datetime IS NULL THEN 'pickup_missing'
+               WHEN tpep_dropoff_datetime IS NULL THEN 'dropoff_missing'
+               WHEN year(tpep_pickup_datetime) <> 2025 THEN 'pickup_year'
+               WHEN year(tpep_dropoff_datetime) <> 2025 THEN 'dropoff_year'
+           END AS reject_reason
+    FROM trip_records
+)
+"""
+
+QUARANTINE_SQL = (
+    REJECT_REASON_CTE_SQL
+    + "SELECT * FROM judged WHERE reject_reason IS NOT NULL AND source_file LIKE 'yellow_tripdata_2025-%'"
+)
+
+REJECTS_BY_RULE_SQL = (
+    REJECT_REASON_CTE_SQL
+    + """
+, per_file AS (SELECT source_file, count(*) AS total_rows FROM judged GROUP BY source_file)
+SELECT j.source_file, j.reject_reason, CAST(count(*) AS BIGINT) AS rejected_rows, CAST(p.total_rows AS BIGINT) AS total_rows
+FROM judged j JOIN per_file p ON j.source_file = p.source_file
+WHERE j.reject_reason IS NOT NULL
+GROUP BY j.source_file, j.reject_reason, p.total_rows
+ORDER BY 1, 2
+"""
+)

@@ -10,6 +10,9 @@ from farebox.functions.rules import DEFAULT_YEAR
 from farebox.operators.curate import curate_trips as curate
 from farebox.operators.quality import raw_file_audit as audit_files
 from farebox.plans.tables import (
+    CURATED_TRIPS_CTE_SQL,
+    RAW_ALL_YEARS_CTE_SQL,
+    TRIP_COLUMN_LIST_SQL,
     TRIP_RECORDS_PRIOR,
     fresh_dir,
     ingest_requests,
@@ -116,3 +119,42 @@ def monthly_refresh(spark: SparkSession, data_dir: str, month: int = 12, year: i
     """The monthly workload for ``month`` of ``year`` in a fresh lake."""
     base = fresh_dir(spark, "refresh")
     return refresh_month(spark, trip_records(spark, data_dir), f"{base}/raw", f"{base}/trips_curated", year, month)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+RAW_2025_SQL = (
+    RAW_ALL_YEARS_CTE_SQL + "SELECT * EXCLUDE (source_file) FROM raw_all WHERE source_file LIKE 'yellow_tripdata_2025-%'"
+)
+
+RAW_ALL_YEARS_SQL = RAW_ALL_YEARS_CTE_SQL + "SELECT * EXCLUDE (source_file) FROM raw_all"
+
+LANDED_JANUARY_2025_SQL = (
+    RAW_ALL_YEARS_CTE_SQL
+    + f"SELECT {TRIP_COLUMN_LIST_SQL} FROM raw_all WHERE source_file = 'yellow_tripdata_2025-01.parquet'"
+)
+
+RAW_FILE_AUDIT_SQL = (
+    RAW_ALL_YEARS_CTE_SQL
+    + """
+, per_file AS (
+    SELECT source_file, any_value(year) AS year, any_value(month) AS month, count(*) AS row_count,
+           count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickups,
+           count(*) FILTER (WHERE tpep_pickup_datetime IS NOT NULL
+                              AND NOT (year(tpep_pickup_datetime) = year AND month(tpep_pickup_datetime) = month))
+               AS out_of_month_rows,
+           min(tpep_pickup_datetime) AS min_pickup, max(tpep_pickup_datetime) AS max_pickup
+    FROM raw_all GROUP BY source_file
+),
+distinct_rows AS (SELECT source_file, count(*) AS n FROM (SELECT DISTINCT * FROM raw_all) GROUP BY source_file)
+SELECT p.source_file, CAST(p.year AS INTEGER) AS year, CAST(p.month AS INTEGER) AS month, p.row_count,
+       p.null_pickups, p.out_of_month_rows, CAST(p.row_count - d.n AS BIGINT) AS repeated_rows,
+       p.min_pickup, p.max_pickup
+FROM per_file p JOIN distinct_rows d ON p.source_file = d.source_file
+ORDER BY p.source_file
+"""
+)
+
+REFRESHED_CURATED_TABLE_SQL = (
+    CURATED_TRIPS_CTE_SQL + "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM curated"
+)

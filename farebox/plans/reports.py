@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.operators import approx, reports
-from farebox.plans.tables import curated_trips, fresh_dir
+from farebox.plans.tables import CURATED_TRIPS_CTE_SQL, curated_trips, fresh_dir
 from farebox.sources.lake import read_curated, write_curated
 
 
@@ -140,3 +140,151 @@ def run_all_reports(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
     curated_path = f"{base}/trips_curated"
     write_curated(curated_trips(spark, data_dir, year), curated_path)
     return refresh_reports(spark, curated_path, f"{base}/reports").orderBy(F.col("report"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _cents_sum(column: str) -> str:
+    return f"sum(CAST(round({column} * 100) AS BIGINT))"
+
+
+def _dollars(column: str) -> str:
+    """Exact cents sum of ``column`` as a double amount."""
+    return f"CAST({_cents_sum(column)} AS DOUBLE) / 100"
+
+
+def _rounded_mean(column: str) -> str:
+    """Exact mean of a two-decimal column, rounded half away from zero to cents."""
+    s, n = _cents_sum(column), f"count({column})"
+    return (
+        f"CAST(CASE WHEN {s} < 0 THEN -((-2 * {s} + {n}) // (2 * {n})) "
+        f"ELSE (2 * {s} + {n}) // (2 * {n}) END AS DOUBLE) / 100"
+    )
+
+
+HOUR_SQL = "CAST(hour(tpep_pickup_datetime) AS BIGINT)"
+DATE_SQL = "CAST(tpep_pickup_datetime AS DATE)"
+FARE_PER_MILE_SQL = "fare_amount / NULLIF(trip_distance, 0)"
+
+FARE_PER_MILE_BY_HOUR_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + f"SELECT {HOUR_SQL} AS hour, avg({FARE_PER_MILE_SQL}) AS abg_fare_per_mile FROM curated GROUP BY 1 ORDER BY 1"
+)
+
+FARE_PER_MILE_BY_DAY_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + f"SELECT {DATE_SQL} AS trip_date, round(avg({FARE_PER_MILE_SQL}), 2) AS avg_fare_per_mile "
+    + "FROM curated GROUP BY 1 ORDER BY 1"
+)
+
+DISTANCE_BY_HOUR_SQL = (
+    CURATED_TRIPS_CTE_SQL + f"SELECT {HOUR_SQL} AS hour, avg(trip_distance) AS avg_distance FROM curated GROUP BY 1 ORDER BY 1"
+)
+
+RUSH_HOUR_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + f"""
+SELECT {HOUR_SQL} AS hour, count(*) AS trips, {_dollars("total_amount")} AS total_revenue,
+       {_rounded_mean("trip_distance")} AS avg_distance
+FROM curated GROUP BY 1 ORDER BY 1
+"""
+)
+
+REVENUE_BY_PAYMENT_TYPE_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + f"""
+SELECT payment_type, count(*) AS num_trips, {_dollars("total_amount")} AS total_revenue,
+       {_dollars("tip_amount")} AS ag_tip
+FROM curated GROUP BY 1 ORDER BY total_revenue DESC
+"""
+)
+
+VENDOR_PERFORMANCE_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + f"""
+SELECT VendorID, count(*) AS total_trips, {_dollars("total_amount")} AS total_earning,
+       {_rounded_mean("total_amount")} AS avg_earning_per_trip
+FROM curated GROUP BY 1 ORDER BY total_earning DESC
+"""
+)
+
+TIP_PERCENT_DISTRIBUTION_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + """
+SELECT round(tip_amount / NULLIF(fare_amount, 0) * 100, 2) AS tip_percent, count(*) AS trip_count
+FROM curated WHERE tip_amount > 0
+GROUP BY 1 ORDER BY 1 DESC NULLS LAST LIMIT 20
+"""
+)
+
+DURATION_DISTRIBUTION_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + """
+SELECT date_sub('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS trip_duration_min, count(*) AS trip_count
+FROM curated WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+GROUP BY 1 ORDER BY 1
+"""
+)
+
+TOP_LOCATION_PAIRS_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + """
+SELECT PULocationID, DOLocationID, count(*) AS trip_count
+FROM curated GROUP BY 1, 2
+ORDER BY trip_count DESC, PULocationID ASC NULLS FIRST, DOLocationID ASC NULLS FIRST LIMIT 10
+"""
+)
+
+LOCATION_REVENUE_MATRIX_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + f"""
+SELECT PULocationID, DOLocationID, {_dollars("total_amount")} AS total_revenue, count(*) AS trip_count
+FROM curated GROUP BY 1, 2 HAVING count(*) > 50
+ORDER BY total_revenue DESC, PULocationID ASC NULLS FIRST, DOLocationID ASC NULLS FIRST LIMIT 100
+"""
+)
+
+TRIP_VOLUME_BY_DAY_SQL = (
+    CURATED_TRIPS_CTE_SQL + f"SELECT {DATE_SQL} AS trip_date, count(*) AS total_trips FROM curated GROUP BY 1 ORDER BY 1"
+)
+
+TRIP_VOLUME_BY_MONTH_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + "SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS trip_month, count(*) AS total_trips "
+    + "FROM curated GROUP BY 1 ORDER BY 1"
+)
+
+FARE_COMPONENTS_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + "SELECT payment_type, "
+    + ", ".join(
+        f"{_dollars(c)} AS {c}"
+        for c in (
+            "fare_amount",
+            "extra",
+            "mta_tax",
+            "tip_amount",
+            "tolls_amount",
+            "improvement_surcharge",
+            "congestion_surcharge",
+            "Airport_fee",
+            "cbd_congestion_fee",
+            "total_amount",
+        )
+    )
+    + " FROM curated GROUP BY 1 ORDER BY 1 NULLS FIRST"
+)
+
+LOCATION_STATS_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + f"""
+, ends AS (
+    SELECT 'pickup' AS role, PULocationID AS LocationID, total_amount FROM curated
+    UNION ALL
+    SELECT 'dropoff' AS role, DOLocationID AS LocationID, total_amount FROM curated
+)
+SELECT role, LocationID, count(*) AS trip_count, {_dollars("total_amount")} AS total_revenue
+FROM ends GROUP BY 1, 2 ORDER BY 1, 2
+"""
+)

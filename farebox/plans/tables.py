@@ -63,3 +63,60 @@ def lake_dir(spark: SparkSession, data_dir: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job that writes tables."""
     return run_dir(spark, job)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables registered as views under their own names.
+# The fragments below state the raw and curated tables; each job module adds
+# the SQL of its own result, used by the tests as an independent statement of
+# what the job returns.
+
+TRIP_COLUMN_LIST_SQL = (
+    "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, "
+    "store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, "
+    "tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee, cbd_congestion_fee"
+)
+
+# Rows of trip_records passing the eight curation rules of 2025.
+CURATED_TRIPS_CTE_SQL = f"""
+WITH curated AS (
+    SELECT {TRIP_COLUMN_LIST_SQL}
+    FROM trip_records
+    WHERE source_file LIKE 'yellow_tripdata_2025-%'
+      AND trip_distance > 0
+      AND passenger_count BETWEEN 1 AND 6
+      AND fare_amount > 0
+      AND total_amount < 500
+      AND tpep_pickup_datetime IS NOT NULL
+      AND tpep_dropoff_datetime IS NOT NULL
+      AND year(tpep_pickup_datetime) = 2025
+      AND year(tpep_dropoff_datetime) = 2025
+)
+"""
+
+# Both trip tables in the canonical layout, with the monthly file name.
+RAW_ALL_YEARS_CTE_SQL = r"""
+WITH feed AS (
+    SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+           CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance,
+           CAST(RatecodeID AS BIGINT) AS RatecodeID, store_and_fwd_flag,
+           CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+           payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+           total_amount, congestion_surcharge, Airport_fee, cbd_congestion_fee, source_file
+    FROM trip_records
+    UNION ALL
+    SELECT CAST(VendorID AS BIGINT), tpep_pickup_datetime, tpep_dropoff_datetime,
+           CAST(passenger_count AS DOUBLE), trip_distance, CAST(RatecodeID AS BIGINT), store_and_fwd_flag,
+           CAST(PULocationID AS BIGINT), CAST(DOLocationID AS BIGINT), payment_type, fare_amount, extra,
+           mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+           airport_fee, CAST(NULL AS DOUBLE), source_file
+    FROM trip_records_prior
+),
+raw_all AS (
+    SELECT * EXCLUDE (source_file),
+           CAST(regexp_extract(source_file, 'yellow_tripdata_(\d{4})-(\d{2})\.parquet', 1) AS INTEGER) AS year,
+           CAST(regexp_extract(source_file, 'yellow_tripdata_(\d{4})-(\d{2})\.parquet', 2) AS INTEGER) AS month,
+           source_file
+    FROM feed
+)
+"""

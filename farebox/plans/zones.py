@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.operators import enrich, features, quality, reports
-from farebox.plans.tables import curated_trips, fresh_dir, taxi_zones
+from farebox.plans.tables import CURATED_TRIPS_CTE_SQL, curated_trips, fresh_dir, taxi_zones
 from farebox.sources.lake import read_ml_ready, write_ml_ready
 
 
@@ -40,3 +40,77 @@ def zone_lookup_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_revenue_matrix(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Trips and revenue between pickup and dropoff boroughs."""
     return reports.borough_revenue_matrix(enrich_zones(spark, data_dir, year))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Curated trips with both ends looked up in the zone table.
+ENRICHED_CTE_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + """
+, enriched AS (
+    SELECT c.*, pz.Borough AS pickup_borough, pz.service_zone AS pickup_service_zone,
+           dz.Borough AS dropoff_borough, dz.service_zone AS dropoff_service_zone
+    FROM curated c
+    LEFT JOIN taxi_zones pz ON c.PULocationID = pz.LocationID
+    LEFT JOIN taxi_zones dz ON c.DOLocationID = dz.LocationID
+)
+"""
+)
+
+ENRICHED_TRIPS_SQL = ENRICHED_CTE_SQL + "SELECT * FROM enriched"
+
+ML_READY_SQL = (
+    ENRICHED_CTE_SQL
+    + """
+SELECT CAST(trip_distance AS DOUBLE) AS trip_distance,
+       CAST(round(passenger_count) AS BIGINT) AS passenger_count,
+       CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour,
+       date_sub('minute', tpep_pickup_datetime, tpep_dropoff_datetime) AS trip_duration_mins,
+       pickup_borough, dropoff_borough, pickup_service_zone, dropoff_service_zone, total_amount,
+       coalesce(trip_distance = 0 AND date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime) <= 60, false)
+           AS is_cancellation
+FROM enriched
+WHERE trip_distance >= 0 AND total_amount > 0 AND total_amount < 300
+  AND date_sub('minute', tpep_pickup_datetime, tpep_dropoff_datetime) BETWEEN 1 AND 120
+  AND pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL
+"""
+)
+
+UNMATCHED_ZONE_LOCATIONS_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + """
+, ends AS (
+    SELECT 'pickup' AS role, PULocationID AS LocationID FROM curated
+    UNION ALL
+    SELECT 'dropoff' AS role, DOLocationID AS LocationID FROM curated
+),
+counts AS (SELECT role, LocationID, count(*) AS trip_count FROM ends GROUP BY role, LocationID),
+lookup AS (SELECT LocationID, count(Borough) AS boroughs FROM taxi_zones GROUP BY LocationID)
+SELECT c.role, c.LocationID,
+       CASE WHEN l.LocationID IS NULL THEN 'missing' ELSE 'no_borough' END AS issue,
+       CAST(c.trip_count AS BIGINT) AS trip_count
+FROM counts c LEFT JOIN lookup l ON c.LocationID = l.LocationID
+WHERE l.LocationID IS NULL OR l.boroughs = 0
+"""
+)
+
+ZONE_LOOKUP_DUPLICATES_SQL = """
+SELECT LocationID, count(*) AS zone_rows, count(DISTINCT Borough) AS distinct_boroughs
+FROM taxi_zones
+WHERE LocationID IS NOT NULL
+GROUP BY LocationID
+HAVING count(*) >= 2
+ORDER BY LocationID
+"""
+
+BOROUGH_REVENUE_MATRIX_SQL = (
+    ENRICHED_CTE_SQL
+    + """
+SELECT pickup_borough, dropoff_borough, count(*) AS trip_count,
+       CAST(sum(CAST(round(total_amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS total_revenue
+FROM enriched
+GROUP BY pickup_borough, dropoff_borough
+ORDER BY total_revenue DESC
+"""
+)
