@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.models.encoding import category_levels, indicator_stage
+from farebox.models.encoding import category_levels, indicator_stage, spread
 
 ZONE_LABEL = "pickup_service_zone"
 ZONE_NUMERIC = ("trip_distance", "passenger_count", "pickup_hour")
@@ -35,12 +35,10 @@ def fit_zone_classifier(features: DataFrame, max_iter: int = 100) -> PipelineMod
     The training rows are persisted for the optimizer's passes and released
     afterwards.
     """
-    training = zone_training_rows(features).select(*ZONE_INPUTS, ZONE_LABEL)
-    levels = {c: category_levels(training, c) for c in ZONE_CATEGORIES}
-    coder, indicator_cols = indicator_stage(levels)
-    labels = StringIndexer(inputCol=ZONE_LABEL, outputCol="_label", stringOrderType="frequencyDesc").fit(training)
-    indexed = labels.transform(training).persist()
+    training = spread(zone_training_rows(features).select(*ZONE_INPUTS, ZONE_LABEL)).persist()
     try:
+        coder, indicator_cols = indicator_stage(category_levels(training, ZONE_CATEGORIES))
+        labels = StringIndexer(inputCol=ZONE_LABEL, outputCol="_label", stringOrderType="frequencyDesc").fit(training)
         pipeline = Pipeline(
             stages=[
                 coder,
@@ -56,9 +54,9 @@ def fit_zone_classifier(features: DataFrame, max_iter: int = 100) -> PipelineMod
                 IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=list(labels.labels)),
             ]
         )
-        return pipeline.fit(indexed)
+        return pipeline.fit(labels.transform(training))
     finally:
-        indexed.unpersist()
+        training.unpersist()
 
 
 def zone_labels(model: PipelineModel) -> list[str]:

@@ -34,34 +34,30 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFr
 def classification_metrics(scored: DataFrame, label: str, prediction: str, probs: str) -> DataFrame:
     """``accuracy``, ``weighted_f1`` and ``log_loss`` over rows with a known label.
 
-    Per-label counts come from a confusion matrix aggregated by Spark (labels x
-    labels rows); F1 is weighted by each label's row count.
+    One aggregation builds the confusion matrix (labels x labels rows) with the
+    summed log loss of each cell; every metric is derived from that small
+    table, whose shuffle Spark reuses for each reference.
     """
     labelled = scored.where(F.col(label).isNotNull())
     true_prob = F.filter(F.col(probs), lambda p: p["label"] == F.col(label))[0]["prob"]
-    overall = labelled.agg(
-        F.avg((F.col(prediction) == F.col(label)).cast("double")).alias("accuracy"),
-        F.avg(-F.ln(true_prob)).alias("log_loss"),
-        F.count(F.lit(1)).alias("n"),
+    cells = labelled.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
+        F.count(F.lit(1)).alias("k"), F.sum(-F.ln(true_prob)).alias("loss")
     )
-    pairs = labelled.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("k")
+    overall = cells.agg(
+        (F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("k")).otherwise(0)) / F.sum("k")).alias(
+            "accuracy"
+        ),
+        (F.sum("loss") / F.sum("k")).alias("log_loss"),
     )
-    actual = pairs.groupBy("actual").agg(F.sum("k").alias("support"))
-    predicted = pairs.groupBy("predicted").agg(F.sum("k").alias("predicted_n"))
-    hits = pairs.where(F.col("actual") == F.col("predicted")).select(F.col("actual"), F.col("k").alias("tp"))
-    per_label = (
-        actual.join(hits, "actual", "left")
-        .join(predicted, actual["actual"] == predicted["predicted"], "left")
-        .select(
-            "support",
-            F.coalesce("tp", F.lit(0)).alias("tp"),
-            F.coalesce("predicted_n", F.lit(0)).alias("predicted_n"),
-        )
+    support = cells.groupBy("actual").agg(
+        F.sum("k").alias("support"),
+        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("k")).otherwise(0)).alias("tp"),
     )
-    f1 = F.when(F.col("tp") == 0, F.lit(0.0)).otherwise(
-        2.0 * F.col("tp") / (F.col("support") + F.col("predicted_n"))
+    predicted = cells.groupBy(F.col("predicted").alias("actual")).agg(F.sum("k").alias("predicted_n"))
+    per_label = support.join(predicted, "actual", "left").select(
+        "support", "tp", F.coalesce("predicted_n", F.lit(0)).alias("predicted_n")
     )
+    f1 = F.when(F.col("tp") == 0, F.lit(0.0)).otherwise(2.0 * F.col("tp") / (F.col("support") + F.col("predicted_n")))
     weighted = per_label.agg((F.sum(f1 * F.col("support")) / F.sum("support")).alias("value")).select(
         F.lit("weighted_f1").alias("metric"), "value"
     )

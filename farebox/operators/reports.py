@@ -170,13 +170,21 @@ def from_payment_components(payments: DataFrame) -> DataFrame:
     ).orderBy(F.col("payment_type").asc_nulls_first())
 
 
-def vendor_performance(curated: DataFrame) -> DataFrame:
-    """Trips, rounded earnings and rounded mean earning per trip for each vendor."""
-    totals = curated.groupBy("VendorID").agg(
+def vendor_totals(curated: DataFrame) -> DataFrame:
+    """Per vendor: trips and the earnings sum (cents) and count."""
+    return curated.groupBy("VendorID").agg(
         row_count().alias("total_trips"),
         sum_cents("total_amount").alias("earning_cents"),
         F.count("total_amount").alias("earning_n"),
     )
+
+
+def vendor_performance(curated: DataFrame) -> DataFrame:
+    """Trips, rounded earnings and rounded mean earning per trip for each vendor."""
+    return from_vendor_totals(vendor_totals(curated))
+
+
+def from_vendor_totals(totals: DataFrame) -> DataFrame:
     return totals.select(
         "VendorID",
         "total_trips",
@@ -188,26 +196,35 @@ def vendor_performance(curated: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- distributions
 
 
+def tip_percent() -> Column:
+    """Tip as a percentage of the fare, rounded to 2 decimals; NULL for a zero fare."""
+    return round2(F.try_divide(F.col("tip_amount"), F.nullif(F.col("fare_amount"), F.lit(0.0))) * 100)
+
+
 def tip_percent_distribution(curated: DataFrame, n: int = 20) -> DataFrame:
     """Trip counts of the ``n`` highest tip percentages of the fare (tipped trips only)."""
-    pct = round2(F.try_divide(F.col("tip_amount"), F.nullif(F.col("fare_amount"), F.lit(0.0))) * 100)
-    return (
-        curated.where(F.col("tip_amount") > 0)
-        .groupBy(pct.alias("tip_percent"))
-        .agg(row_count().alias("trip_count"))
-        .orderBy(F.col("tip_percent").desc_nulls_last())
-        .limit(n)
+    totals = curated.where(F.col("tip_amount") > 0).groupBy(tip_percent().alias("tip_percent")).agg(
+        row_count().alias("trip_count")
     )
+    return from_tip_totals(totals, n)
+
+
+def from_tip_totals(totals: DataFrame, n: int = 20) -> DataFrame:
+    return totals.select("tip_percent", "trip_count").orderBy(F.col("tip_percent").desc_nulls_last()).limit(n)
 
 
 def duration_distribution(curated: DataFrame) -> DataFrame:
     """Trip counts by whole elapsed minutes, over trips whose dropoff follows the pickup."""
-    return (
+    totals = (
         curated.where(F.col(DROPOFF) > F.col(PICKUP))
         .groupBy(elapsed_minutes().alias("trip_duration_min"))
         .agg(row_count().alias("trip_count"))
-        .orderBy("trip_duration_min")
     )
+    return from_duration_totals(totals)
+
+
+def from_duration_totals(totals: DataFrame) -> DataFrame:
+    return totals.select("trip_duration_min", "trip_count").orderBy("trip_duration_min")
 
 
 # ---------------------------------------------------------------- locations
@@ -290,25 +307,120 @@ def borough_revenue_matrix(enriched: DataFrame) -> DataFrame:
     )
 
 
-def all_reports(curated: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard report from shared base aggregates.
-
-    The caller should persist ``curated`` (or pass a stored table); each base is
-    one aggregation over it and the reports are projections of the bases.
+# ---------------------------------------------------------------- one-pass dashboard
+
+# Grouping columns of the one-pass dashboard aggregate, in grouping_id() bit order.
+DASHBOARD_KEYS = (
+    "hour",
+    "trip_date",
+    "payment_type",
+    "VendorID",
+    "tipped",
+    "tip_percent",
+    "forward",
+    "trip_duration_min",
+    "PULocationID",
+    "DOLocationID",
+)
+
+# The grouping sets: one per report base.
+DASHBOARD_SETS = {
+    "hour": ("hour",),
+    "date": ("trip_date",),
+    "payment": ("payment_type",),
+    "vendor": ("VendorID",),
+    "tip": ("tipped", "tip_percent"),
+    "duration": ("forward", "trip_duration_min"),
+    "pair": ("PULocationID", "DOLocationID"),
+}
+
+
+def grouping_set_id(columns: tuple[str, ...]) -> int:
+    """``grouping_id()`` of a set: one bit per key, set when the key is not grouped."""
+    n = len(DASHBOARD_KEYS)
+    return sum(1 << (n - 1 - i) for i, key in enumerate(DASHBOARD_KEYS) if key not in columns)
+
+
+def dashboard_totals(curated: DataFrame) -> DataFrame:
+    """Every report base from a single scan, as grouping sets of one aggregation.
+
+    Each trip is expanded once per grouping set and combined inside its task,
+    so the curated table is read once and only small per-key totals are
+    shuffled. The ``_set`` column tells the sets apart.
     """
-    hourly = hourly_totals(curated)
-    daily = daily_totals(curated)
-    payments = payment_totals(curated)
-    pairs = pair_totals(curated)
+    keyed = curated.select(
+        hour_of().alias("hour"),
+        date_of().alias("trip_date"),
+        "payment_type",
+        "VendorID",
+        (F.col("tip_amount") > 0).alias("tipped"),
+        tip_percent().alias("tip_percent"),
+        (F.col(DROPOFF) > F.col(PICKUP)).alias("forward"),
+        elapsed_minutes().alias("trip_duration_min"),
+        "PULocationID",
+        "DOLocationID",
+        fare_per_mile().alias("_ratio"),
+        "trip_distance",
+        *CHARGE_COLUMNS,
+    )
+    return keyed.groupingSets([list(v) for v in DASHBOARD_SETS.values()], *DASHBOARD_KEYS).agg(
+        F.grouping_id().alias("_set"),
+        row_count().alias("trips"),
+        sum_cents("trip_distance").alias("distance_cents"),
+        F.count("trip_distance").alias("distance_n"),
+        F.sum("_ratio").alias("ratio_sum"),
+        F.count("_ratio").alias("ratio_n"),
+        F.count("total_amount").alias("total_n"),
+        *[sum_cents(c).alias(f"{c}_cents") for c in CHARGE_COLUMNS],
+    )
+
+
+def _set(totals: DataFrame, name: str) -> DataFrame:
+    return totals.where(F.col("_set") == grouping_set_id(DASHBOARD_SETS[name]))
+
+
+def _mean_ratio() -> Column:
+    return F.try_divide(F.col("ratio_sum"), F.col("ratio_n"))
+
+
+def reports_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
+    """The fourteen dashboard reports as projections of ``dashboard_totals``."""
+    hourly = _set(totals, "hour").select(
+        "hour",
+        "trips",
+        F.col("total_amount_cents").alias("revenue_cents"),
+        "distance_cents",
+        "distance_n",
+        _mean_ratio().alias("fare_per_mile"),
+    )
+    daily = _set(totals, "date").select(
+        "trip_date", F.col("trips").alias("total_trips"), _mean_ratio().alias("fare_per_mile")
+    )
+    payments = _set(totals, "payment").select(
+        "payment_type", F.col("trips").alias("num_trips"), *[f"{c}_cents" for c in CHARGE_COLUMNS]
+    )
+    vendors = _set(totals, "vendor").select(
+        "VendorID",
+        F.col("trips").alias("total_trips"),
+        F.col("total_amount_cents").alias("earning_cents"),
+        F.col("total_n").alias("earning_n"),
+    )
+    tips = _set(totals, "tip").where(F.col("tipped")).select("tip_percent", F.col("trips").alias("trip_count"))
+    durations = _set(totals, "duration").where(F.col("forward")).select(
+        "trip_duration_min", F.col("trips").alias("trip_count")
+    )
+    pairs = _set(totals, "pair").select(
+        "PULocationID", "DOLocationID", F.col("trips").alias("trip_count"), F.col("total_amount_cents").alias("revenue_cents")
+    )
     return {
         "fare_per_mile_by_hour": from_hourly_fare_per_mile(hourly),
         "fare_per_mile_by_day": from_daily_fare_per_mile(daily),
         "distance_by_hour": from_hourly_distance(hourly),
         "rush_hour": from_hourly_rush(hourly),
         "revenue_by_payment_type": from_payment_revenue(payments),
-        "vendor_performance": vendor_performance(curated),
-        "tip_percent_distribution": tip_percent_distribution(curated),
-        "duration_distribution": duration_distribution(curated),
+        "vendor_performance": from_vendor_totals(vendors),
+        "tip_percent_distribution": from_tip_totals(tips),
+        "duration_distribution": from_duration_totals(durations),
         "top_location_pairs": from_pairs_top(pairs),
         "location_revenue_matrix": from_pairs_matrix(pairs),
         "trip_volume_by_day": from_daily_volume(daily),
@@ -316,3 +428,13 @@ def all_reports(curated: DataFrame) -> dict[str, DataFrame]:
         "fare_components": from_payment_components(payments),
         "location_stats": from_pairs_location_stats(pairs),
     }
+
+
+def all_reports(curated: DataFrame) -> dict[str, DataFrame]:
+    """Every dashboard report from one pass over ``curated``.
+
+    The totals are small (one row per hour, date, payment type, vendor, tip
+    percentage, duration minute and location pair); persist them when more
+    than one report is computed.
+    """
+    return reports_from_totals(dashboard_totals(curated))

@@ -110,7 +110,9 @@ def refresh_month(
     for earlier in range(1, month):
         if earlier not in have and raw_zone.month_available(feed, year, earlier):
             raw_zone.land_month(spark, feed, raw, year, earlier)
-    landed = raw_zone.read_raw_zone(spark, raw, year).where(F.col("month") <= month)
+            have.add(earlier)
+    months = sorted(m for m in have | {month} if m <= month)
+    landed = raw_zone.read_raw_months(spark, raw, year, months)
     write_curated(curate(landed, year), curated_path)
     return read_curated(spark, curated_path)
 

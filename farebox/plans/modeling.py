@@ -72,14 +72,20 @@ def train_duration_model(spark: SparkSession, data_dir: str, year: int = DEFAULT
 
 def train_pickup_zone_classifier(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Fit the service-zone classifier, store it, return each training label's row count."""
-    feats = features_of(spark, data_dir, year)
-    model = classifier.fit_zone_classifier(feats)
-    _store(model, model_path(spark, data_dir, ZONE_MODEL))
-    return (
-        classifier.zone_training_rows(feats)
-        .groupBy(classifier.ZONE_LABEL)
-        .agg(F.count(F.lit(1)).alias("training_rows"))
-        .orderBy(classifier.ZONE_LABEL)
+    feats = features_of(spark, data_dir, year).persist()
+    try:
+        model = classifier.fit_zone_classifier(feats)
+        _store(model, model_path(spark, data_dir, ZONE_MODEL))
+        counts = (
+            classifier.zone_training_rows(feats)
+            .groupBy(classifier.ZONE_LABEL)
+            .agg(F.count(F.lit(1)).alias("training_rows"))
+            .collect()
+        )
+    finally:
+        feats.unpersist()
+    return spark.createDataFrame(
+        sorted((r[0], r[1]) for r in counts), "pickup_service_zone string, training_rows bigint"
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,48 +91,28 @@ REPORT_SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def refresh_reports(spark: SparkSession, curated_path: str, out: str) -> DataFrame:
+def refresh_reports(spark: SparkSession, curated_path: str, out: str, parallel: int = 4) -> DataFrame:
     """Write every dashboard report computed from the stored curated table.
 
-    Reports that share a grouping key are projections of one base aggregate,
-    and each base is computed once and kept (it is small: one row per hour,
-    date, payment type or location pair). Returns one row per report with its
-    folder and row count.
+    The curated table is read once: a grouping-sets aggregate totals every
+    report key in one pass, and those small totals are kept while the fourteen
+    reports are derived and written, several at a time. Returns one row per
+    report with its folder and row count.
     """
-    curated = read_curated(spark, curated_path)
-    bases = [
-        reports.hourly_totals(curated),
-        reports.daily_totals(curated),
-        reports.payment_totals(curated),
-        reports.pair_totals(curated),
-    ]
-    cached = [b.persist() for b in bases]
-    hourly, daily, payments, pairs = cached
+    totals = reports.dashboard_totals(read_curated(spark, curated_path)).persist()
     try:
-        outputs = {
-            "fare_per_mile_by_hour": reports.from_hourly_fare_per_mile(hourly),
-            "fare_per_mile_by_day": reports.from_daily_fare_per_mile(daily),
-            "distance_by_hour": reports.from_hourly_distance(hourly),
-            "rush_hour": reports.from_hourly_rush(hourly),
-            "revenue_by_payment_type": reports.from_payment_revenue(payments),
-            "vendor_performance": reports.vendor_performance(curated),
-            "tip_percent_distribution": reports.tip_percent_distribution(curated),
-            "duration_distribution": reports.duration_distribution(curated),
-            "top_location_pairs": reports.from_pairs_top(pairs),
-            "location_revenue_matrix": reports.from_pairs_matrix(pairs),
-            "trip_volume_by_day": reports.from_daily_volume(daily),
-            "trip_volume_by_month": reports.from_daily_monthly_volume(daily),
-            "fare_components": reports.from_payment_components(payments),
-            "location_stats": reports.from_pairs_location_stats(pairs),
-        }
-        summary = []
-        for name, frame in outputs.items():
+        outputs = reports.reports_from_totals(totals)
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+            name, frame = item
             path = f"{out.rstrip('/')}/{name}"
             frame.write.mode("overwrite").parquet(path)
-            summary.append((name, path, spark.read.parquet(path).count()))
+            return name, path, spark.read.parquet(path).count()
+
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            summary = list(pool.map(write, outputs.items()))
     finally:
-        for b in cached:
-            b.unpersist()
+        totals.unpersist()
     return spark.createDataFrame(summary, REPORT_SUMMARY_SCHEMA)
 
 

@@ -145,14 +145,28 @@ def land_month(spark: SparkSession, feed: DataFrame, raw: str, year: int = 2025,
 
 
 def landed_months(spark: SparkSession, raw: str, year: int) -> set[int]:
-    """Months of ``year`` present in the raw zone (reads file names, not rows)."""
+    """Months of ``year`` present in the raw zone.
+
+    Lists file paths with the ``binaryFile`` source and never reads their
+    contents, so the cost is a listing, not a scan.
+    """
+    pattern = f"{raw.rstrip('/')}/{FILE_PREFIX}{int(year):04d}-*.parquet"
     try:
-        files = read_raw_zone(spark, raw, year).select("month").distinct().collect()
+        paths = spark.read.format("binaryFile").load(pattern).select("path")
+        months = paths.select(F.regexp_extract("path", FILE_NAME_PATTERN, 2).cast("int").alias("m")).distinct().collect()
     except Exception as exc:  # an empty zone has nothing to list
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return set()
         raise
-    return {r["month"] for r in files if r["month"] is not None}
+    return {r["m"] for r in months if r["m"] is not None}
+
+
+def read_raw_months(spark: SparkSession, raw: str, year: int, months: list[int]) -> DataFrame:
+    """Read only the named months of ``year`` from the raw zone (other folders are not listed)."""
+    paths = [month_path(raw, year, m) for m in months]
+    df = spark.read.schema(TRIP_SCHEMA).parquet(*paths)
+    df = df.withColumn(SOURCE_FILE, F.regexp_extract(F.col("_metadata.file_path"), f"({FILE_NAME_PATTERN})", 1))
+    return with_file_year_month(df).select(*RAW_SCHEMA.fieldNames(), SOURCE_FILE)
 
 
 def is_month_file(name: str) -> bool:

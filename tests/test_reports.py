@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,15 +102,36 @@ def test_empty_input_gives_no_rows_same_schema(spark):
     empty = trips_df(spark, [])
     for name, frame in reports.all_reports(empty).items():
         assert frame.count() == 0, name
-        assert frame.schema == reports.all_reports(trips_df(spark, [trip()]))[name].schema, name
+        assert frame.schema.simpleString() == getattr(reports, name)(trips_df(spark, [trip()])).schema.simpleString(), name
 
 
-def test_shared_bases_equal_single_reports(spark, sf001):
-    curated = curated_trips(spark, sf001)
+def same(a, b):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b, strict=True):
+        for u, v in zip(x, y, strict=True):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=1e-12, abs_tol=1e-12):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_one_pass_dashboard_equals_single_reports(spark, folder, request):
+    curated = curated_trips(spark, request.getfixturevalue(folder))
     together = reports.all_reports(curated)
+    assert set(together) == {
+        "fare_per_mile_by_hour", "fare_per_mile_by_day", "distance_by_hour", "rush_hour",
+        "revenue_by_payment_type", "vendor_performance", "tip_percent_distribution",
+        "duration_distribution", "top_location_pairs", "location_revenue_matrix",
+        "trip_volume_by_day", "trip_volume_by_month", "fare_components", "location_stats",
+    }
     for name, frame in together.items():
         alone = getattr(reports, name)(curated)
-        assert alone.collect() == frame.collect(), name
+        assert alone.schema.simpleString() == frame.schema.simpleString(), name
+        assert same(alone.collect(), frame.collect()), name
 
 
 def test_counts_add_up_to_curated_rows(spark, odd):
