@@ -11,6 +11,7 @@ processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.operators.curate import curate_trips
@@ -27,26 +28,43 @@ def raw_month_stream(spark: SparkSession, raw: str, year: int = DEFAULT_YEAR, fi
     return reader.parquet(f"{raw.rstrip('/')}/{FILE_PREFIX}{int(year):04d}-*.parquet")
 
 
-def ingest_new_months(
+def start_ingest(
     spark: SparkSession,
     raw: str,
     out: str,
     checkpoint: str,
     year: int = DEFAULT_YEAR,
+    every: str | None = None,
     files_per_batch: int | None = None,
-) -> DataFrame:
-    """Curate every monthly file not yet ingested and append it to ``out``; return ``out``.
+) -> StreamingQuery:
+    """Start the incremental curation query and return its handle.
 
-    ``out`` is partitioned by ``pickup_date``; a late row lands under its own
-    pickup date, whichever month's file brought it.
+    With ``every`` (such as ``"1 hour"``) the query keeps running and checks
+    for new files at that interval; without it, it processes what has arrived
+    and stops.
     """
     curated = with_pickup_date(curate_trips(raw_month_stream(spark, raw, year, files_per_batch), year))
-    query = (
+    writer = (
         curated.writeStream.format("parquet")
         .partitionBy("pickup_date")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out)
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(out)
+
+
+def ingest_new_months(
+    spark: SparkSession,
+    raw: str,
+    out: str,
+    checkpoint: str,
+    year: int = DEFAULT_YEAR,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Curate every monthly file not yet ingested and append it to ``out``; return ``out``.
+
+    ``out`` is partitioned by ``pickup_date``; a late row lands under its own
+    pickup date, whichever month's file brought it.
+    """
+    start_ingest(spark, raw, out, checkpoint, year, files_per_batch=files_per_batch).awaitTermination()
     return read_curated(spark, out)

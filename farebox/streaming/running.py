@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from farebox.functions.money import dollars, rounded_mean, sum_cents
@@ -29,15 +30,50 @@ def _publish(out: str, finish: Callable[[DataFrame], DataFrame]) -> Callable[[Da
     return write
 
 
-def _run(totals: DataFrame, out: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame]) -> None:
-    query = (
+def _start(
+    totals: DataFrame, out: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame], every: str | None
+) -> StreamingQuery:
+    writer = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(_publish(out, finish))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _run(totals: DataFrame, out: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame]) -> None:
+    _start(totals, out, checkpoint, finish, None).awaitTermination()
+
+
+def daily_volume_totals(spark: SparkSession, raw: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Streaming per-date counts of curated trips."""
+    curated = curate_trips(raw_month_stream(spark, raw, year), year)
+    return curated.groupBy(date_of().alias("trip_date")).agg(F.count(F.lit(1)).alias("total_trips"))
+
+
+def hourly_totals(spark: SparkSession, raw: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Streaming per-hour trips, revenue and distance (cents) of curated trips."""
+    curated = curate_trips(raw_month_stream(spark, raw, year), year)
+    return curated.groupBy(hour_of().alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        sum_cents("total_amount").alias("revenue_cents"),
+        sum_cents("trip_distance").alias("distance_cents"),
+    )
+
+
+def start_trip_volume_by_day(
+    spark: SparkSession, raw: str, out: str, checkpoint: str, year: int = DEFAULT_YEAR, every: str = "1 hour"
+) -> StreamingQuery:
+    """Keep the per-date counts at ``out`` current, checking for files every ``every``."""
+    return _start(daily_volume_totals(spark, raw, year), out, checkpoint, _daily_finish, every)
+
+
+def start_rush_hour(
+    spark: SparkSession, raw: str, out: str, checkpoint: str, year: int = DEFAULT_YEAR, every: str = "1 hour"
+) -> StreamingQuery:
+    """Keep the per-hour report at ``out`` current, checking for files every ``every``."""
+    return _start(hourly_totals(spark, raw, year), out, checkpoint, _hourly_finish, every)
 
 
 def _daily_finish(batch: DataFrame) -> DataFrame:
@@ -48,9 +84,7 @@ def stream_trip_volume_by_day(
     spark: SparkSession, raw: str, out: str, checkpoint: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Bring the per-date curated trip counts up to date; return them ordered by date."""
-    curated = curate_trips(raw_month_stream(spark, raw, year), year)
-    totals = curated.groupBy(date_of().alias("trip_date")).agg(F.count(F.lit(1)).alias("total_trips"))
-    _run(totals, out, checkpoint, _daily_finish)
+    _run(daily_volume_totals(spark, raw, year), out, checkpoint, _daily_finish)
     return spark.read.parquet(out).orderBy("trip_date")
 
 
@@ -65,11 +99,5 @@ def _hourly_finish(batch: DataFrame) -> DataFrame:
 
 def stream_rush_hour(spark: SparkSession, raw: str, out: str, checkpoint: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Bring per-hour trips, revenue and mean distance up to date; return them ordered by hour."""
-    curated = curate_trips(raw_month_stream(spark, raw, year), year)
-    totals = curated.groupBy(hour_of().alias("hour")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        sum_cents("total_amount").alias("revenue_cents"),
-        sum_cents("trip_distance").alias("distance_cents"),
-    )
-    _run(totals, out, checkpoint, _hourly_finish)
+    _run(hourly_totals(spark, raw, year), out, checkpoint, _hourly_finish)
     return spark.read.parquet(out).orderBy("hour")
