@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.ordering import small_sorted
+
 from farebox.functions.time import date_of, elapsed_seconds, hour_of
 from farebox.operators.reports import fare_per_mile, row_count
 
@@ -33,7 +35,7 @@ def approx_duration_quantiles_by_hour(curated: DataFrame, accuracy: int = QUANTI
             F.col("_q")[1].cast("long").alias("p90_secs"),
             F.col("_q")[2].cast("long").alias("p99_secs"),
         )
-        .orderBy("hour")
+        .transform(small_sorted, "hour")
     )
 
 
@@ -46,7 +48,7 @@ def approx_fare_per_mile_median_by_hour(curated: DataFrame, accuracy: int = QUAN
             F.count(ratio).alias("ratios"),
             F.percentile_approx(ratio, 0.5, accuracy).alias("median_fare_per_mile"),
         )
-        .orderBy("hour")
+        .transform(small_sorted, "hour")
     )
 
 
@@ -59,5 +61,5 @@ def approx_distinct_pairs_by_day(curated: DataFrame, rsd: float = DISTINCT_RSD)
     return (
         curated.groupBy(date_of().alias("trip_date"))
         .agg(row_count().alias("trips"), F.approx_count_distinct(pair, rsd).alias("distinct_pairs"))
-        .orderBy("trip_date")
+        .transform(small_sorted, "trip_date")
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.ordering import small_sorted
+
 from farebox.functions.rules import DEFAULT_YEAR, reject_reason
 from farebox.functions.time import PICKUP
 from farebox.operators.enrich import checked_broadcast
@@ -27,7 +29,7 @@ def curation_rejects_by_rule(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
         counts.withColumn("total_rows", F.sum("rejected_rows").over(per_file).cast("long"))
         .where(F.col("reject_reason").isNotNull())
         .select(SOURCE_FILE, "reject_reason", "rejected_rows", "total_rows")
-        .orderBy(SOURCE_FILE, "reject_reason")
+        .transform(small_sorted, SOURCE_FILE, "reject_reason")
     )
 
 
@@ -73,7 +75,7 @@ def raw_file_audit(feed: DataFrame) -> DataFrame:
             "min_pickup",
             "max_pickup",
         )
-        .orderBy(SOURCE_FILE)
+        .transform(small_sorted, SOURCE_FILE)
     )
 
 
@@ -84,7 +86,7 @@ def zone_lookup_duplicates(zones: DataFrame) -> DataFrame:
         .groupBy("LocationID")
         .agg(F.count(F.lit(1)).alias("zone_rows"), F.countDistinct("Borough").alias("distinct_boroughs"))
         .where(F.col("zone_rows") >= 2)
-        .orderBy("LocationID")
+        .transform(small_sorted, "LocationID")
     )
 
 
@@ -111,5 +113,5 @@ def unmatched_zone_locations(curated: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         joined.select("role", "LocationID", issue.alias("issue"), "trip_count")
         .where(F.col("issue").isNotNull())
-        .orderBy("role", F.col("LocationID").asc_nulls_first())
+        .transform(small_sorted, "role", F.col("LocationID").asc_nulls_first())
     )

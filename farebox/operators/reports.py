@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.ordering import small_sorted
+
 from farebox.functions.money import dollars, rounded_mean, round2, sum_cents
 from farebox.functions.time import DROPOFF, PICKUP, date_of, elapsed_minutes, hour_of, month_start_of
 from farebox.schema import CHARGE_COLUMNS
@@ -78,7 +80,9 @@ def fare_per_mile_by_hour(curated: DataFrame) -> DataFrame:
 
 
 def from_hourly_fare_per_mile(hourly: DataFrame) -> DataFrame:
-    return hourly.select("hour", F.col("fare_per_mile").alias("abg_fare_per_mile")).orderBy("hour")
+    return hourly.select("hour", F.col("fare_per_mile").alias("abg_fare_per_mile")).transform(
+        small_sorted, "hour"
+    )
 
 
 def distance_by_hour(curated: DataFrame) -> DataFrame:
@@ -88,7 +92,7 @@ def distance_by_hour(curated: DataFrame) -> DataFrame:
 
 def from_hourly_distance(hourly: DataFrame) -> DataFrame:
     mean = F.try_divide(F.col("distance_cents"), F.col("distance_n") * F.lit(100))
-    return hourly.select("hour", mean.alias("avg_distance")).orderBy("hour")
+    return hourly.select("hour", mean.alias("avg_distance")).transform(small_sorted, "hour")
 
 
 def rush_hour(curated: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def from_hourly_rush(hourly: DataFrame) -> DataFrame:
         "trips",
         dollars("revenue_cents").alias("total_revenue"),
         rounded_mean("distance_cents", "distance_n").alias("avg_distance"),
-    ).orderBy("hour")
+    ).transform(small_sorted, "hour")
 
 
 # ---------------------------------------------------------------- date reports
@@ -114,7 +118,9 @@ def fare_per_mile_by_day(curated: DataFrame) -> DataFrame:
 
 
 def from_daily_fare_per_mile(daily: DataFrame) -> DataFrame:
-    return daily.select("trip_date", round2("fare_per_mile").alias("avg_fare_per_mile")).orderBy("trip_date")
+    return daily.select("trip_date", round2("fare_per_mile").alias("avg_fare_per_mile")).transform(
+        small_sorted, "trip_date"
+    )
 
 
 def trip_volume_by_day(curated: DataFrame) -> DataFrame:
@@ -123,13 +129,15 @@ def trip_volume_by_day(curated: DataFrame) -> DataFrame:
 
 
 def from_daily_volume(daily: DataFrame) -> DataFrame:
-    return daily.select("trip_date", "total_trips").orderBy("trip_date")
+    return daily.select("trip_date", "total_trips").transform(small_sorted, "trip_date")
 
 
 def trip_volume_by_month(curated: DataFrame) -> DataFrame:
     """Number of curated trips per pickup month (first day of the month, from the pickup time)."""
-    return curated.groupBy(month_start_of().alias("trip_month")).agg(row_count().alias("total_trips")).orderBy(
-        "trip_month"
+    return (
+        curated.groupBy(month_start_of().alias("trip_month"))
+        .agg(row_count().alias("total_trips"))
+        .transform(small_sorted, "trip_month")
     )
 
 
@@ -138,7 +146,7 @@ def from_daily_monthly_volume(daily: DataFrame) -> DataFrame:
     return (
         daily.groupBy(F.trunc("trip_date", "month").alias("trip_month"))
         .agg(F.sum("total_trips").cast("long").alias("total_trips"))
-        .orderBy("trip_month")
+        .transform(small_sorted, "trip_month")
     )
 
 
@@ -156,7 +164,7 @@ def from_payment_revenue(payments: DataFrame) -> DataFrame:
         "num_trips",
         dollars("total_amount_cents").alias("total_revenue"),
         dollars("tip_amount_cents").alias("ag_tip"),
-    ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("payment_type").asc_nulls_first())
+    ).transform(small_sorted, F.col("total_revenue").desc_nulls_last(), F.col("payment_type").asc_nulls_first())
 
 
 def fare_components(curated: DataFrame) -> DataFrame:
@@ -167,7 +175,7 @@ def fare_components(curated: DataFrame) -> DataFrame:
 def from_payment_components(payments: DataFrame) -> DataFrame:
     return payments.select(
         "payment_type", *[dollars(f"{c}_cents").alias(c) for c in CHARGE_COLUMNS]
-    ).orderBy(F.col("payment_type").asc_nulls_first())
+    ).transform(small_sorted, F.col("payment_type").asc_nulls_first())
 
 
 def vendor_totals(curated: DataFrame) -> DataFrame:
@@ -190,7 +198,7 @@ def from_vendor_totals(totals: DataFrame) -> DataFrame:
         "total_trips",
         dollars("earning_cents").alias("total_earning"),
         rounded_mean("earning_cents", "earning_n").alias("avg_earning_per_trip"),
-    ).orderBy(F.col("total_earning").desc_nulls_last(), F.col("VendorID").asc_nulls_first())
+    ).transform(small_sorted, F.col("total_earning").desc_nulls_last(), F.col("VendorID").asc_nulls_first())
 
 
 # ---------------------------------------------------------------- distributions
@@ -224,7 +232,7 @@ def duration_distribution(curated: DataFrame) -> DataFrame:
 
 
 def from_duration_totals(totals: DataFrame) -> DataFrame:
-    return totals.select("trip_duration_min", "trip_count").orderBy("trip_duration_min")
+    return totals.select("trip_duration_min", "trip_count").transform(small_sorted, "trip_duration_min")
 
 
 # ---------------------------------------------------------------- locations
@@ -289,7 +297,7 @@ def from_pairs_location_stats(pairs: DataFrame) -> DataFrame:
         ends.groupBy(F.col("end.role").alias("role"), F.col("end.LocationID").alias("LocationID"))
         .agg(F.sum("trip_count").cast("long").alias("trip_count"), F.sum("revenue_cents").alias("revenue_cents"))
         .select("role", "LocationID", "trip_count", dollars("revenue_cents").alias("total_revenue"))
-        .orderBy("role", F.col("LocationID").asc_nulls_first())
+        .transform(small_sorted, "role", F.col("LocationID").asc_nulls_first())
     )
 
 
@@ -299,7 +307,8 @@ def borough_revenue_matrix(enriched: DataFrame) -> DataFrame:
         enriched.groupBy("pickup_borough", "dropoff_borough")
         .agg(row_count().alias("trip_count"), sum_cents("total_amount").alias("revenue_cents"))
         .select("pickup_borough", "dropoff_borough", "trip_count", dollars("revenue_cents").alias("total_revenue"))
-        .orderBy(
+        .transform(
+            small_sorted,
             F.col("total_revenue").desc_nulls_last(),
             F.col("pickup_borough").asc_nulls_first(),
             F.col("dropoff_borough").asc_nulls_first(),
@@ -410,7 +419,10 @@ def reports_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
         "trip_duration_min", F.col("trips").alias("trip_count")
     )
     pairs = _set(totals, "pair").select(
-        "PULocationID", "DOLocationID", F.col("trips").alias("trip_count"), F.col("total_amount_cents").alias("revenue_cents")
+        "PULocationID",
+        "DOLocationID",
+        F.col("trips").alias("trip_count"),
+        F.col("total_amount_cents").alias("revenue_cents"),
     )
     return {
         "fare_per_mile_by_hour": from_hourly_fare_per_mile(hourly),

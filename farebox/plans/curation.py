@@ -30,7 +30,9 @@ def curate_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -
     return curated_trips(spark, data_dir, year)
 
 
-def build_curated_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, path: str | None = None) -> DataFrame:
+def build_curated_trips(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, path: str | None = None
+) -> DataFrame:
     """Write the curated table (partitioned by pickup date) and return it read back."""
     path = path or f"{fresh_dir(spark, 'curated')}/trips_curated"
     write_curated(curated_trips(spark, data_dir, year), path)
@@ -127,7 +129,8 @@ REJECTS_BY_RULE_SQL = (
     REJECT_REASON_CTE_SQL
     + """
 , per_file AS (SELECT source_file, count(*) AS total_rows FROM judged GROUP BY source_file)
-SELECT j.source_file, j.reject_reason, CAST(count(*) AS BIGINT) AS rejected_rows, CAST(p.total_rows AS BIGINT) AS total_rows
+SELECT j.source_file, j.reject_reason, CAST(count(*) AS BIGINT) AS rejected_rows,
+       CAST(p.total_rows AS BIGINT) AS total_rows
 FROM judged j JOIN per_file p ON j.source_file = p.source_file
 WHERE j.reject_reason IS NOT NULL
 GROUP BY j.source_file, j.reject_reason, p.total_rows

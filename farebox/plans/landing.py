@@ -42,7 +42,9 @@ def decode_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(ingest_requests(spark, data_dir))
 
 
-def land_month(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 1, raw: str | None = None) -> DataFrame:
+def land_month(
+    spark: SparkSession, data_dir: str, year: int = 2025, month: int = 1, raw: str | None = None
+) -> DataFrame:
     """Land one month from the trip feeds into a raw zone; return it read back."""
     raw = raw or f"{fresh_dir(spark, 'raw')}/raw"
     return raw_zone.land_month(spark, trip_feed(spark, data_dir), raw, year, month)
@@ -126,7 +128,8 @@ def monthly_refresh(spark: SparkSession, data_dir: str, month: int = 12, year: i
 # ---------------------------------------------------------------- reference SQL
 
 RAW_2025_SQL = (
-    RAW_ALL_YEARS_CTE_SQL + "SELECT * EXCLUDE (source_file) FROM raw_all WHERE source_file LIKE 'yellow_tripdata_2025-%'"
+    RAW_ALL_YEARS_CTE_SQL
+    + "SELECT * EXCLUDE (source_file) FROM raw_all WHERE source_file LIKE 'yellow_tripdata_2025-%'"
 )
 
 RAW_ALL_YEARS_SQL = RAW_ALL_YEARS_CTE_SQL + "SELECT * EXCLUDE (source_file) FROM raw_all"

@@ -161,7 +161,8 @@ FARE_PER_MILE_BY_DAY_SQL = (
 )
 
 DISTANCE_BY_HOUR_SQL = (
-    CURATED_TRIPS_CTE_SQL + f"SELECT {HOUR_SQL} AS hour, avg(trip_distance) AS avg_distance FROM curated GROUP BY 1 ORDER BY 1"
+    CURATED_TRIPS_CTE_SQL
+    + f"SELECT {HOUR_SQL} AS hour, avg(trip_distance) AS avg_distance FROM curated GROUP BY 1 ORDER BY 1"
 )
 
 RUSH_HOUR_SQL = (
@@ -228,7 +229,8 @@ ORDER BY total_revenue DESC, PULocationID ASC NULLS FIRST, DOLocationID ASC NULL
 )
 
 TRIP_VOLUME_BY_DAY_SQL = (
-    CURATED_TRIPS_CTE_SQL + f"SELECT {DATE_SQL} AS trip_date, count(*) AS total_trips FROM curated GROUP BY 1 ORDER BY 1"
+    CURATED_TRIPS_CTE_SQL
+    + f"SELECT {DATE_SQL} AS trip_date, count(*) AS total_trips FROM curated GROUP BY 1 ORDER BY 1"
 )
 
 TRIP_VOLUME_BY_MONTH_SQL = (

@@ -153,7 +153,8 @@ def landed_months(spark: SparkSession, raw: str, year: int) -> set[int]:
     pattern = f"{raw.rstrip('/')}/{FILE_PREFIX}{int(year):04d}-*.parquet"
     try:
         paths = spark.read.format("binaryFile").load(pattern).select("path")
-        months = paths.select(F.regexp_extract("path", FILE_NAME_PATTERN, 2).cast("int").alias("m")).distinct().collect()
+        month = F.regexp_extract("path", FILE_NAME_PATTERN, 2).cast("int").alias("m")
+        months = paths.select(month).distinct().collect()
     except Exception as exc:  # an empty zone has nothing to list
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return set()

@@ -20,7 +20,9 @@ from farebox.sources.lake import read_curated, with_pickup_date
 from farebox.sources.raw_zone import FILE_PREFIX
 
 
-def raw_month_stream(spark: SparkSession, raw: str, year: int = DEFAULT_YEAR, files_per_batch: int | None = None) -> DataFrame:
+def raw_month_stream(
+    spark: SparkSession, raw: str, year: int = DEFAULT_YEAR, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream of raw trip rows from the monthly files of ``year``, with a declared schema."""
     reader = spark.readStream.schema(TRIP_SCHEMA)
     if files_per_batch:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
+from farebox.operators.ordering import small_sorted
+
 from farebox.functions.money import dollars, rounded_mean, sum_cents
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.functions.time import date_of, hour_of
@@ -85,7 +87,7 @@ def stream_trip_volume_by_day(
 ) -> DataFrame:
     """Bring the per-date curated trip counts up to date; return them ordered by date."""
     _run(daily_volume_totals(spark, raw, year), out, checkpoint, _daily_finish)
-    return spark.read.parquet(out).orderBy("trip_date")
+    return spark.read.parquet(out).transform(small_sorted, "trip_date")
 
 
 def _hourly_finish(batch: DataFrame) -> DataFrame:
@@ -100,4 +102,4 @@ def _hourly_finish(batch: DataFrame) -> DataFrame:
 def stream_rush_hour(spark: SparkSession, raw: str, out: str, checkpoint: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Bring per-hour trips, revenue and mean distance up to date; return them ordered by hour."""
     _run(hourly_totals(spark, raw, year), out, checkpoint, _hourly_finish)
-    return spark.read.parquet(out).orderBy("hour")
+    return spark.read.parquet(out).transform(small_sorted, "hour")

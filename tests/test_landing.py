@@ -121,3 +121,21 @@ def test_land_requested_months_reports_each_month_once(spark, sf001):
     again = landing.land_requested_months(spark, sf001, raw=raw).collect()
     assert sorted(again) == sorted(rows)
     assert raw_zone.read_raw_zone(spark, raw, None).count() == sum(r["row_count"] for r in landed)
+
+
+def test_curated_table_rebuild_replaces_it(spark, sf001):
+    from farebox.plans.curation import build_curated_trips
+
+    path = scratch() + "/curated"
+    first = build_curated_trips(spark, sf001, path=path).count()
+    second = build_curated_trips(spark, sf001, path=path).count()
+    assert first == second == read_curated(spark, path).count()
+
+
+def test_date_range_is_inclusive(spark, sf001):
+    from farebox.plans.curation import curated_trips_for_dates
+
+    rows = curated_trips_for_dates(spark, sf001, "2025-03-01", "2025-03-07")
+    dates = {r[0] for r in rows.select("pickup_date").distinct().collect()}
+    assert min(d.isoformat() for d in dates) == "2025-03-01"
+    assert max(d.isoformat() for d in dates) == "2025-03-07"
