@@ -25,17 +25,21 @@ def with_pickup_date(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_COLUMNS, date_of().alias("pickup_date"))
 
 
-def write_curated(curated: DataFrame, path: str) -> None:
+def write_curated(curated: DataFrame, path: str, partitions: int | None = None) -> None:
     """Replace the curated table at ``path``, partitioned by date, clustered by location pair.
 
-    Rows are range-partitioned on (date, pickup, dropoff) so one busy date is
-    spread over several tasks instead of landing in one, then sorted within each
-    task; each task writes a few large files per date.
+    Rows are range-partitioned on (date, pickup, dropoff) so one busy date, or
+    one busy pickup zone within it, is spread over several tasks instead of
+    landing in one; rows are then sorted within each task, and each task writes
+    a few large files for its dates. ``partitions`` sets the number of write
+    tasks (size it so each handles a few hundred MB); by default adaptive
+    execution chooses it from the shuffle partitions setting.
     """
     rows = with_pickup_date(curated) if "pickup_date" not in curated.columns else curated
+    keys = ("pickup_date", *CLUSTER_COLUMNS)
+    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
     (
-        rows.repartitionByRange("pickup_date", *CLUSTER_COLUMNS)
-        .sortWithinPartitions("pickup_date", *CLUSTER_COLUMNS)
+        ranged.sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .partitionBy("pickup_date")
         .parquet(path)

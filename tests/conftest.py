@@ -41,4 +41,8 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return str(data_root() / "odd")
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    folder = data_root() / "odd"
+    if not folder.exists():
+        pytest.skip("no odd tables beside the scale folders")
+    return str(folder)
