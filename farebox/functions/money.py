@@ -48,7 +48,9 @@ def rounded_mean(sum_cents_name: str, count_name: str) -> Column:
 def round2(c: str | Column) -> Column:
     """Round a double to 2 decimals half away from zero, as ``round(x * 100) / 100``.
 
-    Scaling first rounds the double that was computed, not its shortest decimal
-    text, so 1.005 (stored as 1.00499...) gives 1.0.
+    The double product ``x * 100`` is rounded, not the shortest decimal text of
+    ``x``: 1.005 (stored as 1.00499...) gives 1.0, while 2.675 gives 2.68
+    because ``2.675 * 100`` is exactly 267.5. This is the arithmetic of common
+    SQL engines' ``round(x, 2)`` on doubles, so results agree across engines.
     """
     return F.round(_col(c) * 100) / F.lit(100)
