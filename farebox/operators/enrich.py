@@ -41,7 +41,7 @@ def enrich_zones(trips: DataFrame, zones: DataFrame, broadcast_limit: int = MAX_
     """
     lookup = checked_broadcast(zones.select("LocationID", "Borough", "service_zone"), broadcast_limit)
     pu, do = zone_side(lookup, "pickup"), zone_side(lookup, "dropoff")
-    keep = [c for c in trips.columns]
+    keep = list(trips.columns)
     joined = trips.join(pu, trips["PULocationID"] == pu["_pickup_LocationID"], "left").join(
         do, trips["DOLocationID"] == do["_dropoff_LocationID"], "left"
     )

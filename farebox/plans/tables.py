@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.operators.curate import curate_trips
@@ -54,9 +55,32 @@ def curated_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
     return curate_trips(raw_trips(spark, data_dir, year), year)
 
 
+def data_version(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = (TRIP_RECORDS, TAXI_ZONES)) -> str:
+    """Fingerprint of the input tables' files: paths, sizes and modification times.
+
+    Files are listed, never read, and the fingerprint is summed by Spark, so
+    only one row reaches the driver however many files a table has.
+    """
+    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables]
+    listing = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    row = listing.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.sum(F.xxhash64("path", "length", "modificationTime") % 1_000_000_007).alias("mix"),
+    ).first()
+    return f"{row['files']}-{row['bytes']}-{row['mix']}"
+
+
 def lake_dir(spark: SparkSession, data_dir: str) -> str:
-    """A stable lake folder for one data folder, under the shared folder (holds models)."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    """The lake folder for one version of a data folder's tables (holds models).
+
+    Stable while the tables are unchanged, so a stored model is found again;
+    new or rewritten input files give a new folder, so a model trained on
+    other data is never loaded.
+    """
+    where = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    source = f"{where}|{data_version(spark, data_dir)}"
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/farebox/lake-{MODEL_FORMAT}-{key}"
 
 
