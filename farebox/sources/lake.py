@@ -28,15 +28,16 @@ def with_pickup_date(trips: DataFrame) -> DataFrame:
 def write_curated(curated: DataFrame, path: str, partitions: int | None = None) -> None:
     """Replace the curated table at ``path``, partitioned by date, clustered by location pair.
 
-    Rows are range-partitioned on (date, pickup, dropoff) so one busy date, or
-    one busy pickup zone within it, is spread over several tasks instead of
-    landing in one; rows are then sorted within each task, and each task writes
-    a few large files for its dates. ``partitions`` sets the number of write
-    tasks (size it so each handles a few hundred MB); by default adaptive
-    execution chooses it from the shuffle partitions setting.
+    Rows are range-partitioned on (date, pickup zone, dropoff zone, pickup
+    time), so a busy date, a busy zone, or even one location pair holding a
+    large share of a day is split over several tasks by time instead of landing
+    in one. Rows are then sorted within each task, so every file is clustered by
+    location pair, and each task writes a few large files for its dates.
+    ``partitions`` sets the number of write tasks (size it so each handles a few
+    hundred MB); by default adaptive execution chooses it.
     """
     rows = with_pickup_date(curated) if "pickup_date" not in curated.columns else curated
-    keys = ("pickup_date", *CLUSTER_COLUMNS)
+    keys = ("pickup_date", *CLUSTER_COLUMNS, "tpep_pickup_datetime")
     ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
     (
         ranged.sortWithinPartitions(*keys)

@@ -67,3 +67,30 @@ def test_top_k_does_not_sort_everything(spark, sf001):
 def test_aggregations_are_partial_then_final(spark, sf001):
     text = plan(reports.location_revenue_matrix(curated_trips(spark, sf001)))
     assert text.count("HashAggregate") >= 2
+
+
+def test_hot_location_pair_is_split_across_write_tasks(spark):
+    import datetime as dt
+
+    from tests.rows import trip, trips_df
+
+    start = dt.datetime(2025, 6, 1, 0, 0)
+    rows = [
+        trip(
+            PULocationID=142,
+            DOLocationID=7,
+            tpep_pickup_datetime=start + dt.timedelta(seconds=20 * i),
+            tpep_dropoff_datetime=start + dt.timedelta(seconds=20 * i + 600),
+        )
+        for i in range(3000)
+    ] + [trip(PULocationID=3, DOLocationID=4)]
+    path = tempfile.mkdtemp(prefix="farebox-plan-") + "/curated"
+    write_curated(trips_df(spark, rows), path, partitions=4)
+    stored = spark.read.parquet(path).where("pickup_date = '2025-06-01'").select(
+        "_metadata.file_path", "PULocationID", "DOLocationID", "tpep_pickup_datetime"
+    )
+    files = stored.groupBy("file_path").count().collect()
+    assert len(files) >= 3 and max(r["count"] for r in files) < 3000
+    for f in files:
+        times = [r[0] for r in stored.where(stored.file_path == f["file_path"]).select("tpep_pickup_datetime").collect()]
+        assert times == sorted(times)
