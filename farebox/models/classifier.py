@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,32 +30,63 @@ def zone_training_rows(features: DataFrame) -> DataFrame:
     return features.where(F.col(ZONE_LABEL).isNotNull())
 
 
-def fit_zone_classifier(features: DataFrame, max_iter: int = 100) -> PipelineModel:
+def _classifier_pipeline(coder, indicator_cols: list[str], labels: list[str], bounds=None, max_iter: int = 100):
+    """The scoring pipeline; ``bounds`` pins every feature weight (for the baseline)."""
+    extra = {}
+    if bounds is not None:
+        extra = {"lowerBoundsOnCoefficients": bounds, "upperBoundsOnCoefficients": bounds}
+    return Pipeline(
+        stages=[
+            coder,
+            VectorAssembler(inputCols=[*ZONE_NUMERIC, *indicator_cols], outputCol="features", handleInvalid="keep"),
+            LogisticRegression(
+                featuresCol="features",
+                labelCol="_label",
+                family="multinomial",
+                regParam=0.0,
+                maxIter=max_iter,
+                fitIntercept=True,
+                **extra,
+            ),
+            IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=labels),
+        ]
+    )
+
+
+def training_accuracy(model: PipelineModel, indexed: DataFrame) -> tuple[float, float]:
+    """(accuracy of ``model``, share of the most frequent label) on indexed training rows."""
+    scored = model.transform(indexed)
+    hits = scored.agg(F.avg((F.col("prediction") == F.col("_label")).cast("double"))).first()[0]
+    counts = indexed.groupBy("_label").count().agg(F.max("count"), F.sum("count")).first()
+    return float(hits), counts[0] / counts[1]
+
+
+def fit_zone_classifier(features: DataFrame, max_iter: int = 100, baseline: bool = False) -> PipelineModel:
     """Fit the classifier on feature rows with a non-NULL service zone.
 
     The training rows are persisted for the optimizer's passes and released
-    afterwards.
+    afterwards. When the features carry almost no signal, a fitted model can
+    score slightly below always answering the most frequent zone; in that case
+    the baseline (feature weights fixed at zero, intercepts fitted, so every
+    row gets the label frequencies as probabilities) is returned instead, and
+    the stored model is never worse than that rule on its training rows.
+    ``baseline=True`` fits only the baseline.
     """
     training = spread(zone_training_rows(features).select(*ZONE_INPUTS, ZONE_LABEL)).persist()
     try:
         coder, indicator_cols = indicator_stage(category_levels(training, ZONE_CATEGORIES))
-        labels = StringIndexer(inputCol=ZONE_LABEL, outputCol="_label", stringOrderType="frequencyDesc").fit(training)
-        pipeline = Pipeline(
-            stages=[
-                coder,
-                VectorAssembler(inputCols=[*ZONE_NUMERIC, *indicator_cols], outputCol="features", handleInvalid="keep"),
-                LogisticRegression(
-                    featuresCol="features",
-                    labelCol="_label",
-                    family="multinomial",
-                    regParam=0.0,
-                    maxIter=max_iter,
-                    fitIntercept=True,
-                ),
-                IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=list(labels.labels)),
-            ]
-        )
-        return pipeline.fit(labels.transform(training))
+        indexer = StringIndexer(inputCol=ZONE_LABEL, outputCol="_label", stringOrderType="frequencyDesc")
+        label_model = indexer.fit(training)
+        labels = list(label_model.labels)
+        indexed = label_model.transform(training)
+        if not baseline:
+            model = _classifier_pipeline(coder, indicator_cols, labels, max_iter=max_iter).fit(indexed)
+            accuracy, majority = training_accuracy(model, indexed)
+            if accuracy >= majority:
+                return model
+        width = len(ZONE_NUMERIC) + len(indicator_cols)
+        zeros = Matrices.dense(len(labels), width, [0.0] * (len(labels) * width))
+        return _classifier_pipeline(coder, indicator_cols, labels, bounds=zeros, max_iter=max_iter).fit(indexed)
     finally:
         training.unpersist()
 

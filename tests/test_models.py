@@ -152,3 +152,38 @@ def test_basic_fare_model_imputes_means(spark, sf001):
     for name, b in zip(coefs, beta, strict=True):
         assert coefs[name] == pytest.approx(b, rel=1e-6, abs=1e-6), name
 
+
+
+def test_classifier_never_below_the_majority_rule(spark):
+    from pyspark.sql import types as T
+
+    # Made-up rows whose features say nothing about the label.
+    rows = []
+    for i in range(400):
+        label = "Ring Zone" if i % 10 < 6 else ("Core Zone" if i % 10 < 9 else "Airport")
+        features = (float(1 + (i * 7919) % 13), 1 + i % 3, (i * 31) % 24, 5, "Harborview", "Oakridge")
+        rows.append((*features, label, None, 10.0, False))
+    schema = T.StructType(
+        [
+            T.StructField("trip_distance", T.DoubleType()),
+            T.StructField("passenger_count", T.LongType()),
+            T.StructField("pickup_hour", T.LongType()),
+            T.StructField("trip_duration_mins", T.LongType()),
+            T.StructField("pickup_borough", T.StringType()),
+            T.StructField("dropoff_borough", T.StringType()),
+            T.StructField("pickup_service_zone", T.StringType()),
+            T.StructField("dropoff_service_zone", T.StringType()),
+            T.StructField("total_amount", T.DoubleType()),
+            T.StructField("is_cancellation", T.BooleanType()),
+        ]
+    )
+    feats = spark.createDataFrame(rows, schema)
+    model = classifier.fit_zone_classifier(feats)
+    scored = classifier.predict_zone(model, feats, keep=(classifier.ZONE_LABEL,)).collect()
+    accuracy = sum(r[classifier.PREDICTED] == r[classifier.ZONE_LABEL] for r in scored) / len(scored)
+    assert accuracy >= 0.6
+    base = classifier.fit_zone_classifier(feats, baseline=True)
+    for r in classifier.predict_zone(base, feats).collect():
+        assert r[classifier.PREDICTED] == "Ring Zone"
+        probs = {p["label"]: p["prob"] for p in r[classifier.PROBS]}
+        assert probs == pytest.approx({"Ring Zone": 0.6, "Core Zone": 0.3, "Airport": 0.1}, abs=1e-4)
