@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.rules import DEFAULT_YEAR
-from farebox.models import classifier, evaluate, linear
+from farebox.models import classifier, evaluate, linear, scoring
 from farebox.operators.curate import curate_trips_basic as curate_basic
 from farebox.plans.tables import fresh_dir, lake_dir, trip_feed
 from farebox.plans.zones import build_ml_ready
@@ -25,11 +25,9 @@ DURATION_MODEL = "duration_prediction_model"
 ZONE_MODEL = "pickup_zone_classifier"
 BASIC_FARE_MODEL = "fare_prediction_model_basic"
 
-FARE_VIEW = "predicted_fare_view"
-DURATION_VIEW = "predicted_duration_view"
-ZONE_VIEW = "predicted_pickup_zone_view"
-
-LINEAR_INPUTS = (*linear.NUMERIC_FEATURES, *linear.CATEGORY_FEATURES)
+FARE_VIEW = scoring.FARE_VIEW
+DURATION_VIEW = scoring.DURATION_VIEW
+ZONE_VIEW = scoring.ZONE_VIEW
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -103,25 +101,19 @@ def train_fare_model_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_fare(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Score every feature row with the stored fare model; publish ``predicted_fare_view``."""
     model = _stored(spark, data_dir, FARE_MODEL, train_fare_model)
-    scored = linear.predict(model, features_of(spark, data_dir, year), linear.FARE_LABEL, LINEAR_INPUTS)
-    scored.createOrReplaceTempView(FARE_VIEW)
-    return scored
+    return scoring.predict_fare(model, features_of(spark, data_dir, year))
 
 
 def predict_duration(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Score every feature row with the stored duration model; publish ``predicted_duration_view``."""
     model = _stored(spark, data_dir, DURATION_MODEL, train_duration_model)
-    scored = linear.predict(model, features_of(spark, data_dir, year), linear.DURATION_LABEL, LINEAR_INPUTS)
-    scored.createOrReplaceTempView(DURATION_VIEW)
-    return scored
+    return scoring.predict_duration(model, features_of(spark, data_dir, year))
 
 
 def predict_pickup_zone(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Score every feature row with the stored classifier; publish ``predicted_pickup_zone_view``."""
     model = _stored(spark, data_dir, ZONE_MODEL, train_pickup_zone_classifier)
-    scored = classifier.predict_zone(model, features_of(spark, data_dir, year))
-    scored.createOrReplaceTempView(ZONE_VIEW)
-    return scored
+    return scoring.predict_pickup_zone(model, features_of(spark, data_dir, year))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -174,9 +166,9 @@ def train_and_score_models(spark: SparkSession, data_dir: str, year: int = DEFAU
         linear.fit_linear_model(feats, linear.DURATION_LABEL), model_path(spark, data_dir, DURATION_MODEL)
     )
     zone = _store(classifier.fit_zone_classifier(feats), model_path(spark, data_dir, ZONE_MODEL))
-    linear.predict(fare, feats, linear.FARE_LABEL, LINEAR_INPUTS).createOrReplaceTempView(FARE_VIEW)
-    linear.predict(duration, feats, linear.DURATION_LABEL, LINEAR_INPUTS).createOrReplaceTempView(DURATION_VIEW)
-    classifier.predict_zone(zone, feats).createOrReplaceTempView(ZONE_VIEW)
+    scoring.predict_fare(fare, feats)
+    scoring.predict_duration(duration, feats)
+    scoring.predict_pickup_zone(zone, feats)
     parts = [
         evaluate.regression_metrics(fare.transform(feats), linear.FARE_LABEL, f"predicted_{linear.FARE_LABEL}")
         .select(F.lit(FARE_MODEL).alias("model"), F.lit(FARE_VIEW).alias("view"), "metric", "value"),

@@ -6,6 +6,12 @@ same checkpoint reads only files not yet committed and no file is appended
 twice. Each run processes what has arrived and stops (``availableNow``), which
 suits a job started once a month; the same query runs continuously with a
 processing-time trigger.
+
+The source tracks files, not months: landing a month again writes new part
+files, which the stream would read as new data. Corrections to a month that
+was already ingested therefore go through a batch rebuild of the curated
+table (``farebox.plans.landing.refresh_month``), and the stream gets a fresh
+output and checkpoint.
 """
 
 from __future__ import annotations
