@@ -316,6 +316,43 @@ def borough_revenue_matrix(enriched: DataFrame) -> DataFrame:
     )
 
 
+def hourly_revenue_by_borough(enriched: DataFrame) -> DataFrame:
+    """Trips, rounded revenue and rounded mean distance per pickup borough and pickup hour.
+
+    Reads zone-enriched trips, so a trip whose pickup id is listed twice in the
+    lookup counts once per listing, as in the borough matrix.
+    """
+    totals = enriched.groupBy("pickup_borough", hour_of().alias("hour")).agg(
+        row_count().alias("trip_count"),
+        sum_cents("total_amount").alias("revenue_cents"),
+        sum_cents("trip_distance").alias("distance_cents"),
+        F.count("trip_distance").alias("distance_n"),
+    )
+    return totals.select(
+        "pickup_borough",
+        "hour",
+        "trip_count",
+        dollars("revenue_cents").alias("total_revenue"),
+        rounded_mean("distance_cents", "distance_n").alias("avg_distance"),
+    ).transform(small_sorted, F.col("pickup_borough").asc_nulls_first(), "hour")
+
+
+def daily_revenue_by_payment_type(curated: DataFrame) -> DataFrame:
+    """Trips, rounded revenue and rounded tip total per pickup date and payment type."""
+    totals = curated.groupBy(date_of().alias("trip_date"), "payment_type").agg(
+        row_count().alias("num_trips"),
+        sum_cents("total_amount").alias("revenue_cents"),
+        sum_cents("tip_amount").alias("tip_cents"),
+    )
+    return totals.select(
+        "trip_date",
+        "payment_type",
+        "num_trips",
+        dollars("revenue_cents").alias("total_revenue"),
+        dollars("tip_cents").alias("tip_total"),
+    ).transform(small_sorted, "trip_date", F.col("payment_type").asc_nulls_first())
+
+
 # ---------------------------------------------------------------- one-pass dashboard
 
 # Grouping columns of the one-pass dashboard aggregate, in grouping_id() bit order.

@@ -70,6 +70,10 @@ def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.location_stats(curated_trips(spark, data_dir))
 
 
+def daily_revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_revenue_by_payment_type(curated_trips(spark, data_dir))
+
+
 def approx_duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_duration_quantiles_by_hour(curated_trips(spark, data_dir))
 
@@ -272,3 +276,12 @@ SELECT role, LocationID, count(*) AS trip_count, {_dollars("total_amount")} AS t
 FROM ends GROUP BY 1, 2 ORDER BY 1, 2
 """
 )
+
+DAILY_REVENUE_BY_PAYMENT_TYPE_SQL = (
+    CURATED_TRIPS_CTE_SQL
+    + f"""
+SELECT {DATE_SQL} AS trip_date, payment_type, count(*) AS num_trips, {_dollars("total_amount")} AS total_revenue,
+       {_dollars("tip_amount")} AS tip_total
+FROM curated GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
+"""
+)

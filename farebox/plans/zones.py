@@ -42,6 +42,11 @@ def borough_revenue_matrix(spark: SparkSession, data_dir: str, year: int = DEFAU
     return reports.borough_revenue_matrix(enrich_zones(spark, data_dir, year))
 
 
+def hourly_revenue_by_borough(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Trips, revenue and mean distance per pickup borough and hour of day."""
+    return reports.hourly_revenue_by_borough(enrich_zones(spark, data_dir, year))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # Curated trips with both ends looked up in the zone table.
@@ -114,3 +119,19 @@ GROUP BY pickup_borough, dropoff_borough
 ORDER BY total_revenue DESC
 """
 )
+
+HOURLY_REVENUE_BY_BOROUGH_SQL = (
+    ENRICHED_CTE_SQL
+    + """
+, totals AS (
+    SELECT pickup_borough, CAST(hour(tpep_pickup_datetime) AS BIGINT) AS hour, count(*) AS trip_count,
+           sum(CAST(round(total_amount * 100) AS BIGINT)) AS revenue_cents,
+           sum(CAST(round(trip_distance * 100) AS BIGINT)) AS distance_cents, count(trip_distance) AS distance_n
+    FROM enriched GROUP BY 1, 2
+)
+SELECT pickup_borough, hour, trip_count, CAST(revenue_cents AS DOUBLE) / 100 AS total_revenue,
+       CAST(CASE WHEN distance_cents < 0 THEN -((-2 * distance_cents + distance_n) // (2 * distance_n))
+                 ELSE (2 * distance_cents + distance_n) // (2 * distance_n) END AS DOUBLE) / 100 AS avg_distance
+FROM totals ORDER BY pickup_borough NULLS FIRST, hour
+"""
+)

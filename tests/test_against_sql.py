@@ -23,6 +23,7 @@ CASES = [
     ("unmatched_zone_locations", zones.unmatched_zone_locations, zones.UNMATCHED_ZONE_LOCATIONS_SQL, False),
     ("zone_lookup_duplicates", zones.zone_lookup_duplicates, zones.ZONE_LOOKUP_DUPLICATES_SQL, True),
     ("borough_revenue_matrix", zones.borough_revenue_matrix, zones.BOROUGH_REVENUE_MATRIX_SQL, False),
+    ("hourly_revenue_by_borough", zones.hourly_revenue_by_borough, zones.HOURLY_REVENUE_BY_BOROUGH_SQL, True),
     ("land_month", landing.land_month, landing.LANDED_JANUARY_2025_SQL, False),
     ("scan_raw", landing.scan_raw, landing.RAW_2025_SQL, False),
     ("scan_raw_all_years", landing.scan_raw_all_years, landing.RAW_ALL_YEARS_SQL, False),
@@ -42,6 +43,12 @@ CASES = [
     ("trip_volume_by_month", reports.trip_volume_by_month, reports.TRIP_VOLUME_BY_MONTH_SQL, True),
     ("fare_components", reports.fare_components, reports.FARE_COMPONENTS_SQL, True),
     ("location_stats", reports.location_stats, reports.LOCATION_STATS_SQL, False),
+    (
+        "daily_revenue_by_payment_type",
+        reports.daily_revenue_by_payment_type,
+        reports.DAILY_REVENUE_BY_PAYMENT_TYPE_SQL,
+        True,
+    ),
 ]
 
 
