@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.rules import DEFAULT_YEAR
@@ -24,7 +23,7 @@ from farebox.sources import raw_zone
 from farebox.sources.ingest import accepted_months
 from farebox.sources.ingest import decode_ingest_requests as decode
 from farebox.sources.lake import read_curated, write_curated
-from farebox.sources.layout import SOURCE_FILE, union_conformed
+from farebox.sources.layout import union_conformed
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -53,24 +52,21 @@ def land_month(
 def land_requested_months(spark: SparkSession, data_dir: str, raw: str | None = None) -> DataFrame:
     """Land every month asked for by an accepted message, once each; report landed or missing.
 
-    Which months exist is found in one aggregation over the feed; the loop then
-    runs one distributed copy per requested month (a handful per inbox).
+    One aggregation over the feed finds which requested files exist and their
+    row counts; the present months are then copied, several at a time.
     """
     raw = raw or f"{fresh_dir(spark, 'raw')}/raw"
     feed = trip_feed(spark, data_dir)
-    wanted = accepted_months(decode(ingest_requests(spark, data_dir))).collect()
-    names = sorted({r["file_name"] for r in wanted})
-    present = {
-        r[SOURCE_FILE]
-        for r in feed.where(F.col(SOURCE_FILE).isin(names)).groupBy(SOURCE_FILE).count().collect()
-    } if names else set()
-    rows = []
-    for r in sorted(wanted, key=lambda r: (r["year"], r["month"])):
-        if r["file_name"] in present:
-            landed = raw_zone.land_month(spark, feed, raw, r["year"], r["month"])
-            rows.append((r["year"], r["month"], r["file_name"], "landed", landed.count()))
-        else:
-            rows.append((r["year"], r["month"], r["file_name"], "missing", 0))
+    wanted = sorted(
+        (r["year"], r["month"], r["file_name"])
+        for r in accepted_months(decode(ingest_requests(spark, data_dir))).collect()
+    )
+    counts = raw_zone.feed_file_counts(feed, [name for _, _, name in wanted])
+    raw_zone.land_months(spark, feed, raw, [(y, m) for y, m, name in wanted if name in counts])
+    rows = [
+        (y, m, name, "landed", counts[name]) if name in counts else (y, m, name, "missing", 0)
+        for y, m, name in wanted
+    ]
     return spark.createDataFrame(rows, LANDING_SCHEMA)
 
 
@@ -105,15 +101,13 @@ def refresh_month(
     table stays.
     """
     year, month = raw_zone.validate_month(year, month)
-    if not raw_zone.month_available(feed, year, month):
+    available = raw_zone.months_in_feed(feed, year)
+    if month not in available:
         raise raw_zone.MonthNotAvailable(f"no source file {raw_zone.month_file_name(year, month)}")
-    raw_zone.land_month(spark, feed, raw, year, month)
     have = raw_zone.landed_months(spark, raw, year)
-    for earlier in range(1, month):
-        if earlier not in have and raw_zone.month_available(feed, year, earlier):
-            raw_zone.land_month(spark, feed, raw, year, earlier)
-            have.add(earlier)
-    months = sorted(m for m in have | {month} if m <= month)
+    backfill = [m for m in range(1, month) if m not in have and m in available]
+    raw_zone.land_months(spark, feed, raw, [(year, m) for m in [month, *backfill]])
+    months = sorted(m for m in have | {month, *backfill} if m <= month)
     landed = raw_zone.read_raw_months(spark, raw, year, months)
     write_curated(curate(landed, year), curated_path)
     return read_curated(spark, curated_path)

@@ -10,6 +10,7 @@ and ``month`` taken from each file's name, never from the trip times.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,15 +129,32 @@ def month_available(feed: DataFrame, year: int, month: int) -> bool:
     return len(feed_month(feed, year, month).select(SOURCE_FILE).head(1)) > 0
 
 
-def land_month(spark: SparkSession, feed: DataFrame, raw: str, year: int = 2025, month: int = 1) -> DataFrame:
+def feed_file_counts(feed: DataFrame, names: list[str]) -> dict[str, int]:
+    """Rows per monthly file for the named files that the feed holds (one aggregation)."""
+    if not names:
+        return {}
+    rows = feed.where(F.col(SOURCE_FILE).isin(names)).groupBy(SOURCE_FILE).count().collect()
+    return {r[SOURCE_FILE]: r["count"] for r in rows}
+
+
+def months_in_feed(feed: DataFrame, year: int) -> set[int]:
+    """Months of ``year`` for which the feed holds a file (reads only the file-name column)."""
+    files = with_file_year_month(feed_year(feed.select(SOURCE_FILE), year)).select("month").distinct().collect()
+    return {r["month"] for r in files if r["month"] is not None}
+
+
+def land_month(
+    spark: SparkSession, feed: DataFrame, raw: str, year: int = 2025, month: int = 1, check: bool = True
+) -> DataFrame:
     """Copy one month from the feed into the raw zone, conformed; return it read back.
 
     The month is validated and its presence checked before anything is written,
     so a missing month raises :class:`MonthNotAvailable` and leaves the zone as
-    it was. Landing the same month again replaces the earlier copy.
+    it was. Landing the same month again replaces the earlier copy. Callers
+    that already know the month is present may pass ``check=False``.
     """
     year, month = validate_month(year, month)
-    if not month_available(feed, year, month):
+    if check and not month_available(feed, year, month):
         raise MonthNotAvailable(f"no source file {month_file_name(year, month)}")
     path = month_path(raw, year, month)
     rows = conform_trips(feed_month(feed, year, month), keep=()).select(*TRIP_COLUMNS)
@@ -144,6 +162,20 @@ def land_month(spark: SparkSession, feed: DataFrame, raw: str, year: int = 2025,
     return spark.read.schema(TRIP_SCHEMA).parquet(path)
 
 
+def land_months(
+    spark: SparkSession, feed: DataFrame, raw: str, months: list[tuple[int, int]], parallel: int = 4
+) -> None:
+    """Land several months known to be in the feed, a few at a time.
+
+    Each month is its own distributed copy into its own folder, so the copies
+    run as concurrent Spark jobs.
+    """
+    for year, month in months:
+        validate_month(year, month)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(lambda ym: land_month(spark, feed, raw, ym[0], ym[1], check=False), months))
+
+
 def landed_months(spark: SparkSession, raw: str, year: int) -> set[int]:
     """Months of ``year`` present in the raw zone.
 
