@@ -33,12 +33,16 @@ def write_curated(curated: DataFrame, path: str, partitions: int | None = None)
     large share of a day is split over several tasks by time instead of landing
     in one. Rows are then sorted within each task, so every file is clustered by
     location pair, and each task writes a few large files for its dates.
-    ``partitions`` sets the number of write tasks (size it so each handles a few
-    hundred MB); by default adaptive execution chooses it.
+    ``partitions`` sets the number of write tasks and defaults to the session's
+    ``spark.sql.shuffle.partitions``; size either so each task writes a few
+    hundred MB. The count is fixed rather than left to adaptive coalescing,
+    which would merge a small table into one task that then writes every date
+    folder alone.
     """
     rows = with_pickup_date(curated) if "pickup_date" not in curated.columns else curated
     keys = ("pickup_date", *CLUSTER_COLUMNS, "tpep_pickup_datetime")
-    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
+    count = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(count, *keys)
     (
         ranged.sortWithinPartitions(*keys)
         .write.mode("overwrite")
