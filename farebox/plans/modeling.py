@@ -7,10 +7,11 @@ if none is stored yet) and publish the scores as temporary views.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.models import classifier, evaluate, linear, scoring
@@ -144,28 +145,23 @@ def _zone_metrics(scored: DataFrame) -> DataFrame:
     return evaluate.classification_metrics(scored, classifier.ZONE_LABEL, classifier.PREDICTED, classifier.PROBS)
 
 
-WORKLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.StringType(), False),
-        T.StructField("view", T.StringType(), False),
-        T.StructField("metric", T.StringType(), True),
-        T.StructField("value", T.DoubleType(), True),
-    ]
-)
-
-
 def train_and_score_models(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Rebuild the feature table, train all three models on it, publish their views.
 
-    Training and scoring read the stored feature table, not the raw files.
-    Returns the in-sample metrics of each model, one row per (model, metric).
+    Training and scoring read the stored feature table, not the raw files. The
+    three fits are independent, so they run as concurrent Spark jobs. Returns
+    the in-sample metrics of each model, one row per (model, metric).
     """
     feats = build_ml_ready(spark, data_dir, f"{fresh_dir(spark, 'features')}/trips_ml_ready", year)
-    fare = _store(linear.fit_linear_model(feats, linear.FARE_LABEL), model_path(spark, data_dir, FARE_MODEL))
-    duration = _store(
-        linear.fit_linear_model(feats, linear.DURATION_LABEL), model_path(spark, data_dir, DURATION_MODEL)
-    )
-    zone = _store(classifier.fit_zone_classifier(feats), model_path(spark, data_dir, ZONE_MODEL))
+    fits = {
+        FARE_MODEL: lambda: linear.fit_linear_model(feats, linear.FARE_LABEL),
+        DURATION_MODEL: lambda: linear.fit_linear_model(feats, linear.DURATION_LABEL),
+        ZONE_MODEL: lambda: classifier.fit_zone_classifier(feats),
+    }
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        futures = {name: pool.submit(fit) for name, fit in fits.items()}
+        models = {name: _store(f.result(), model_path(spark, data_dir, name)) for name, f in futures.items()}
+    fare, duration, zone = models[FARE_MODEL], models[DURATION_MODEL], models[ZONE_MODEL]
     scoring.predict_fare(fare, feats)
     scoring.predict_duration(duration, feats)
     scoring.predict_pickup_zone(zone, feats)
@@ -175,11 +171,8 @@ def train_and_score_models(spark: SparkSession, data_dir: str, year: int = DEFAU
         evaluate.regression_metrics(
             duration.transform(feats), linear.DURATION_LABEL, f"predicted_{linear.DURATION_LABEL}"
         ).select(F.lit(DURATION_MODEL).alias("model"), F.lit(DURATION_VIEW).alias("view"), "metric", "value"),
-    ]
-    zone_scored = classifier.predict_zone(zone, feats, keep=(classifier.ZONE_LABEL,))
-    parts.append(
-        _zone_metrics(zone_scored).select(
+        _zone_metrics(classifier.predict_zone(zone, feats, keep=(classifier.ZONE_LABEL,))).select(
             F.lit(ZONE_MODEL).alias("model"), F.lit(ZONE_VIEW).alias("view"), "metric", "value"
-        )
-    )
+        ),
+    ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
