@@ -16,7 +16,7 @@ SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField(
 
 
 def python_decode(body):
-    """Reference decoder written directly from the message rules."""
+    """Plain-Python decoder written directly from the message rules."""
     try:
         envelope = json.loads(body)
     except (TypeError, ValueError):

@@ -187,3 +187,37 @@ def test_classifier_never_below_the_majority_rule(spark):
         assert r[classifier.PREDICTED] == "Ring Zone"
         probs = {p["label"]: p["prob"] for p in r[classifier.PROBS]}
         assert probs == pytest.approx({"Ring Zone": 0.6, "Core Zone": 0.3, "Airport": 0.1}, abs=1e-4)
+
+
+def test_linear_model_recovers_a_noise_free_label(spark):
+    from pyspark.sql import types as T
+
+    offsets = {"Harborview": 4.0, "Oakridge": -1.5, "Stonebay": 0.0}
+    rows = []
+    for i in range(300):
+        borough = list(offsets)[i % 3]
+        dropoff = list(offsets)[(i // 3) % 3]
+        distance = 0.5 + (i * 37 % 101) / 10
+        label = 3 + 2 * distance + offsets[borough]
+        rows.append((distance, 1 + i % 4, i % 24, borough, dropoff, label))
+    schema = T.StructType(
+        [
+            T.StructField("trip_distance", T.DoubleType()),
+            T.StructField("passenger_count", T.LongType()),
+            T.StructField("pickup_hour", T.LongType()),
+            T.StructField("pickup_borough", T.StringType()),
+            T.StructField("dropoff_borough", T.StringType()),
+            T.StructField("total_amount", T.DoubleType()),
+        ]
+    )
+    feats = spark.createDataFrame(rows, schema)
+    model = linear.fit_linear_model(feats, linear.FARE_LABEL)
+    coefs = {r["term"]: r["coefficient"] for r in linear.coefficient_table(spark, model).collect()}
+    assert coefs["trip_distance"] == pytest.approx(2.0, abs=1e-8)
+    assert coefs["passenger_count"] == pytest.approx(0.0, abs=1e-8)
+    assert coefs["pickup_borough=Harborview"] == pytest.approx(4.0, abs=1e-8)
+    assert coefs["pickup_borough=Oakridge"] == pytest.approx(-1.5, abs=1e-8)
+    assert "pickup_borough=Stonebay" not in coefs
+    scored = linear.predict(model, feats, linear.FARE_LABEL, (*linear.NUMERIC_FEATURES, *linear.CATEGORY_FEATURES))
+    for pred, row in zip(scored.collect(), rows, strict=True):
+        assert pred[0] == pytest.approx(row[-1], abs=1e-8)
