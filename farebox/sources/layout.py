@@ -22,14 +22,16 @@ def conform_trips(df: DataFrame, keep: tuple[str, ...] = (SOURCE_FILE,)) -> Data
     """Select the canonical trip columns from ``df``, matching names regardless of case.
 
     Each column is cast to its canonical type; a column the input lacks becomes
-    NULL. Columns named in ``keep`` are carried through when present.
+    NULL. The casts are ``try_cast``: valid values convert unchanged, and a value
+    that cannot (such as a NaN rate code) becomes NULL instead of failing the
+    whole scan. Columns named in ``keep`` are carried through when present.
     """
     by_lower = {name.lower(): name for name in df.columns}
     cols = []
     for name, dtype in TRIP_FIELDS:
         found = by_lower.get(name.lower())
-        src = F.col(f"`{found}`") if found is not None else F.lit(None)
-        cols.append(src.cast(dtype).alias(name))
+        src = F.col(f"`{found}`").try_cast(dtype) if found is not None else F.lit(None).cast(dtype)
+        cols.append(src.alias(name))
     for extra in keep:
         found = by_lower.get(extra.lower())
         if found is not None:

@@ -79,3 +79,10 @@ def test_continuous_streams_pick_up_new_months(spark, sf001):
     expected = curate_trips(raw_trips(spark, sf001).where(F.col("month") <= 2))
     assert spark.read.parquet(out).count() == expected.count()
     assert spark.read.parquet(hourly_out).agg(F.sum("trips")).first()[0] == expected.count()
+
+
+def test_unconvertible_values_become_null_instead_of_failing(spark):
+    # Made-up older-layout row with a NaN rate code, as a broken meter might send.
+    old = spark.createDataFrame([(float("nan"), 3.0)], "RatecodeID double, trip_distance double")
+    row = conform_trips(old).first()
+    assert row["RatecodeID"] is None and row["trip_distance"] == 3.0
