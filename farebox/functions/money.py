@@ -16,8 +16,12 @@ def _col(c: str | Column) -> Column:
 
 
 def cents(c: str | Column) -> Column:
-    """A two-decimal amount as whole cents (bigint); NULL stays NULL."""
-    return F.round(_col(c) * 100).cast("long")
+    """A two-decimal amount as whole cents (bigint); NULL stays NULL.
+
+    An amount with no cent value (NaN, infinite, or beyond 64-bit cents) is
+    treated as missing rather than failing the aggregation it feeds.
+    """
+    return F.round(_col(c) * 100).try_cast("long")
 
 
 def sum_cents(c: str | Column) -> Column:

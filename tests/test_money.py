@@ -54,3 +54,9 @@ def test_round2_rounds_the_scaled_double_half_away_from_zero(spark):
     ]
     assert got == expected
     assert got[2] == 1.0 and got[3] == 2.68
+
+
+def test_amounts_without_a_cent_value_count_as_missing(spark):
+    df = spark.createDataFrame([(1, 1.25), (1, float("nan")), (1, float("inf")), (1, 1e300)], "g int, amount double")
+    row = df.groupBy("g").agg(sum_cents("amount").alias("s")).first()
+    assert row["s"] == 125
