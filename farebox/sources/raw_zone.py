@@ -52,10 +52,13 @@ def month_path(raw: str, year: int, month: int) -> str:
 
 
 def with_file_year_month(df: DataFrame, file_col: str = SOURCE_FILE) -> DataFrame:
-    """Add ``year`` and ``month`` (int) parsed from the monthly file name."""
+    """Add ``year`` and ``month`` (int) parsed from the monthly file name.
+
+    A name that is not a monthly file name gives NULL year and month.
+    """
     name = F.col(file_col)
-    return df.withColumn("year", F.regexp_extract(name, FILE_NAME_PATTERN, 1).cast("int")).withColumn(
-        "month", F.regexp_extract(name, FILE_NAME_PATTERN, 2).cast("int")
+    return df.withColumn("year", F.regexp_extract(name, FILE_NAME_PATTERN, 1).try_cast("int")).withColumn(
+        "month", F.regexp_extract(name, FILE_NAME_PATTERN, 2).try_cast("int")
     )
 
 
@@ -185,7 +188,7 @@ def landed_months(spark: SparkSession, raw: str, year: int) -> set[int]:
     pattern = f"{raw.rstrip('/')}/{FILE_PREFIX}{int(year):04d}-*.parquet"
     try:
         paths = spark.read.format("binaryFile").load(pattern).select("path")
-        month = F.regexp_extract("path", FILE_NAME_PATTERN, 2).cast("int").alias("m")
+        month = F.regexp_extract("path", FILE_NAME_PATTERN, 2).try_cast("int").alias("m")
         months = paths.select(month).distinct().collect()
     except Exception as exc:  # an empty zone has nothing to list
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):

@@ -139,3 +139,10 @@ def test_date_range_is_inclusive(spark, sf001):
     dates = {r[0] for r in rows.select("pickup_date").distinct().collect()}
     assert min(d.isoformat() for d in dates) == "2025-03-01"
     assert max(d.isoformat() for d in dates) == "2025-03-07"
+
+
+def test_odd_file_names_give_null_year_and_month(spark):
+    names = ["yellow_tripdata_2025-03.parquet", "yellow_tripdata_2025-3.parquet", "notes.txt"]
+    df = spark.createDataFrame([(n,) for n in names], "source_file string")
+    got = [(r["year"], r["month"]) for r in raw_zone.with_file_year_month(df).collect()]
+    assert got == [(2025, 3), (None, None), (None, None)]
