@@ -80,6 +80,7 @@ def fare_per_mile_by_hour(curated: DataFrame) -> DataFrame:
 
 
 def from_hourly_fare_per_mile(hourly: DataFrame) -> DataFrame:
+    """``fare_per_mile_by_hour`` from hourly totals."""
     return hourly.select("hour", F.col("fare_per_mile").alias("abg_fare_per_mile")).transform(
         small_sorted, "hour"
     )
@@ -91,6 +92,7 @@ def distance_by_hour(curated: DataFrame) -> DataFrame:
 
 
 def from_hourly_distance(hourly: DataFrame) -> DataFrame:
+    """``distance_by_hour`` from hourly totals."""
     mean = F.try_divide(F.col("distance_cents"), F.col("distance_n") * F.lit(100))
     return hourly.select("hour", mean.alias("avg_distance")).transform(small_sorted, "hour")
 
@@ -101,6 +103,7 @@ def rush_hour(curated: DataFrame) -> DataFrame:
 
 
 def from_hourly_rush(hourly: DataFrame) -> DataFrame:
+    """``rush_hour`` from hourly totals."""
     return hourly.select(
         "hour",
         "trips",
@@ -118,6 +121,7 @@ def fare_per_mile_by_day(curated: DataFrame) -> DataFrame:
 
 
 def from_daily_fare_per_mile(daily: DataFrame) -> DataFrame:
+    """``fare_per_mile_by_day`` from daily totals."""
     return daily.select("trip_date", round2("fare_per_mile").alias("avg_fare_per_mile")).transform(
         small_sorted, "trip_date"
     )
@@ -129,6 +133,7 @@ def trip_volume_by_day(curated: DataFrame) -> DataFrame:
 
 
 def from_daily_volume(daily: DataFrame) -> DataFrame:
+    """``trip_volume_by_day`` from daily totals."""
     return daily.select("trip_date", "total_trips").transform(small_sorted, "trip_date")
 
 
@@ -159,6 +164,7 @@ def revenue_by_payment_type(curated: DataFrame) -> DataFrame:
 
 
 def from_payment_revenue(payments: DataFrame) -> DataFrame:
+    """``revenue_by_payment_type`` from payment totals."""
     return payments.select(
         "payment_type",
         "num_trips",
@@ -173,6 +179,7 @@ def fare_components(curated: DataFrame) -> DataFrame:
 
 
 def from_payment_components(payments: DataFrame) -> DataFrame:
+    """``fare_components`` from payment totals."""
     return payments.select(
         "payment_type", *[dollars(f"{c}_cents").alias(c) for c in CHARGE_COLUMNS]
     ).transform(small_sorted, F.col("payment_type").asc_nulls_first())
@@ -193,6 +200,7 @@ def vendor_performance(curated: DataFrame) -> DataFrame:
 
 
 def from_vendor_totals(totals: DataFrame) -> DataFrame:
+    """``vendor_performance`` from vendor totals."""
     return totals.select(
         "VendorID",
         "total_trips",
@@ -218,6 +226,7 @@ def tip_percent_distribution(curated: DataFrame, n: int = 20) -> DataFrame:
 
 
 def from_tip_totals(totals: DataFrame, n: int = 20) -> DataFrame:
+    """``tip_percent_distribution`` from per-percentage trip counts."""
     return totals.select("tip_percent", "trip_count").orderBy(F.col("tip_percent").desc_nulls_last()).limit(n)
 
 
@@ -232,6 +241,7 @@ def duration_distribution(curated: DataFrame) -> DataFrame:
 
 
 def from_duration_totals(totals: DataFrame) -> DataFrame:
+    """``duration_distribution`` from per-minute trip counts."""
     return totals.select("trip_duration_min", "trip_count").transform(small_sorted, "trip_duration_min")
 
 
@@ -244,6 +254,7 @@ def top_location_pairs(curated: DataFrame, n: int = 10) -> DataFrame:
 
 
 def from_pairs_top(pairs: DataFrame, n: int = 10) -> DataFrame:
+    """``top_location_pairs`` from location-pair totals."""
     return (
         pairs.select("PULocationID", "DOLocationID", "trip_count")
         .orderBy(
@@ -261,6 +272,7 @@ def location_revenue_matrix(curated: DataFrame, more_than: int = 50, n: int = 10
 
 
 def from_pairs_matrix(pairs: DataFrame, more_than: int = 50, n: int = 100) -> DataFrame:
+    """``location_revenue_matrix`` from location-pair totals."""
     return (
         pairs.where(F.col("trip_count") > more_than)
         .orderBy(
@@ -283,6 +295,7 @@ def location_stats(curated: DataFrame) -> DataFrame:
 
 
 def from_pairs_location_stats(pairs: DataFrame) -> DataFrame:
+    """``location_stats`` rolled up from location-pair totals by each end."""
     ends = pairs.select(
         F.explode(
             F.array(

@@ -15,74 +15,92 @@ from farebox.sources.lake import read_curated, write_curated
 
 
 def fare_per_mile_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare per mile of curated trips per pickup hour (a mean of per-trip ratios, unrounded)."""
     return reports.fare_per_mile_by_hour(curated_trips(spark, data_dir))
 
 
 def fare_per_mile_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare per mile of curated trips per pickup date, rounded to cents."""
     return reports.fare_per_mile_by_day(curated_trips(spark, data_dir))
 
 
 def distance_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip distance of curated trips per pickup hour, unrounded."""
     return reports.distance_by_hour(curated_trips(spark, data_dir))
 
 
 def rush_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance per pickup hour, to compare volume and earnings across the day."""
     return reports.rush_hour(curated_trips(spark, data_dir))
 
 
 def revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and summed tips per payment type, largest revenue first."""
     return reports.revenue_by_payment_type(curated_trips(spark, data_dir))
 
 
 def vendor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, total and mean earnings per vendor, largest earnings first."""
     return reports.vendor_performance(curated_trips(spark, data_dir))
 
 
 def tip_percent_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip counts of the twenty highest tip percentages of the fare, over tipped trips."""
     return reports.tip_percent_distribution(curated_trips(spark, data_dir))
 
 
 def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip counts by whole minutes of duration, over trips whose dropoff follows the pickup."""
     return reports.duration_distribution(curated_trips(spark, data_dir))
 
 
 def top_location_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten directed pickup-dropoff location pairs with the most curated trips."""
     return reports.top_location_pairs(curated_trips(spark, data_dir))
 
 
 def location_revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and trips per location pair with more than fifty trips, top hundred by revenue."""
     return reports.location_revenue_matrix(curated_trips(spark, data_dir))
 
 
 def trip_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated trips per pickup date."""
     return reports.trip_volume_by_day(curated_trips(spark, data_dir))
 
 
 def trip_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated trips per pickup month, for the monthly trend."""
     return reports.trip_volume_by_month(curated_trips(spark, data_dir))
 
 
 def fare_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment type, the summed fare, surcharges, fees, tips, tolls and totals."""
     return reports.fare_components(curated_trips(spark, data_dir))
 
 
 def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per location, counted once as pickup and once as dropoff."""
     return reports.location_stats(curated_trips(spark, data_dir))
 
 
 def daily_revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and tips per pickup date and payment type, as a daily trend."""
     return reports.daily_revenue_by_payment_type(curated_trips(spark, data_dir))
 
 
 def approx_duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile trip duration in seconds per pickup hour."""
     return approx.approx_duration_quantiles_by_hour(curated_trips(spark, data_dir))
 
 
 def approx_fare_per_mile_median_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median fare per mile per pickup hour, a robust companion to the mean."""
     return approx.approx_fare_per_mile_median_by_hour(curated_trips(spark, data_dir))
 
 
 def approx_distinct_pairs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct pickup-dropoff location pairs served per pickup date."""
     return approx.approx_distinct_pairs_by_day(curated_trips(spark, data_dir))
 
 

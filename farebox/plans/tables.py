@@ -24,6 +24,7 @@ MODEL_FORMAT = "v1"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a data folder (``<data_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -38,10 +39,12 @@ def trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup: LocationID, Borough, Zone, service_zone (ids may repeat)."""
     return read_table(spark, data_dir, TAXI_ZONES)
 
 
 def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox of monthly ingest messages: request_id, received_at, body."""
     return read_table(spark, data_dir, INGEST_REQUESTS)
 
 
