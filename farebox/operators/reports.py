@@ -3,9 +3,10 @@
 Each report is one grouping of the curated table. Several reports share a
 grouping key, so each key has one *base* aggregate holding every measure its
 reports need, and a report is a projection of its base; Catalyst drops the
-measures a lone report does not use. ``run_all_reports`` computes each base
-once and derives the rest from it (monthly volume from daily counts, location
-stats from location-pair totals).
+measures a lone report does not use. ``dashboard_totals`` computes every base
+in one pass (grouping sets), and ``reports_from_totals`` derives all fourteen
+reports from it, with monthly volume rolled up from daily counts and location
+stats from location-pair totals.
 
 Money and distance sums are exact integer cents; rounding is half away from
 zero. Every grouping is a partial-then-final aggregate, so a hot key (one
@@ -19,12 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.ordering import small_sorted
-
 from farebox.functions.money import dollars, rounded_mean, round2, sum_cents
 from farebox.functions.time import DROPOFF, PICKUP, date_of, elapsed_minutes, hour_of, month_start_of
+from farebox.operators.ordering import small_sorted
 from farebox.schema import CHARGE_COLUMNS
 
+
 def row_count() -> Column:
     """``count(*)``: every row, repeated rows included."""
     return F.count(F.lit(1))
