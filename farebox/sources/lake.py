@@ -65,9 +65,43 @@ def read_curated_dates(
     return read_curated(spark, path).where(F.col("pickup_date").between(F.lit(start_d), F.lit(end_d)))
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Replace the quarantine table, partitioned by the rule each row broke."""
-    rejected.write.mode("overwrite").partitionBy("reject_reason").parquet(path)
+def write_quarantine(rejected: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Replace the quarantine table, partitioned by the rule each row broke.
+
+    Rows are range-partitioned on (reason, file, pickup time) first, so each
+    write task holds one or two reasons and writes a few large files, instead of
+    every input task writing a small file into every reason folder; a reason
+    that holds most rejects is split across tasks by file and time.
+    """
+    count = partitions or int(rejected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ("reject_reason", "source_file", "tpep_pickup_datetime")
+    keys = tuple(k for k in keys if k in rejected.columns)
+    (
+        rejected.repartitionByRange(count, *keys)
+        .sortWithinPartitions(*keys)
+        .write.mode("overwrite")
+        .partitionBy("reject_reason")
+        .parquet(path)
+    )
+
+
+def spread_by_date(rows: DataFrame, partitions: int | None = None, tasks_per_date: int | None = None) -> DataFrame:
+    """Group rows by ``pickup_date`` into a bounded number of write tasks per date.
+
+    Usable on streams (no sampling): rows are hash-partitioned on the date and a
+    salt drawn from (pickup, dropoff, pickup time), so each date is written by at
+    most ``tasks_per_date`` tasks and a busy date still spreads over several.
+    Defaults come from ``spark.sql.shuffle.partitions``. A batch frame is also
+    sorted by location pair within each task; a stream is not (streams allow no
+    sort), and its writer orders rows by date.
+    """
+    count = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_date = tasks_per_date or max(1, count // 32)
+    salt = F.pmod(F.xxhash64(*CLUSTER_COLUMNS, "tpep_pickup_datetime"), F.lit(per_date))
+    spread = rows.repartition(count, "pickup_date", salt)
+    if rows.isStreaming:
+        return spread
+    return spread.sortWithinPartitions("pickup_date", *CLUSTER_COLUMNS)
 
 
 def write_ml_ready(features: DataFrame, path: str) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.operators.curate import curate_trips
 from farebox.schema import TRIP_SCHEMA
-from farebox.sources.lake import read_curated, with_pickup_date
+from farebox.sources.lake import read_curated, spread_by_date, with_pickup_date
 from farebox.sources.raw_zone import FILE_PREFIX
 
 
@@ -51,7 +51,7 @@ def start_ingest(
     for new files at that interval; without it, it processes what has arrived
     and stops.
     """
-    curated = with_pickup_date(curate_trips(raw_month_stream(spark, raw, year, files_per_batch), year))
+    curated = spread_by_date(with_pickup_date(curate_trips(raw_month_stream(spark, raw, year, files_per_batch), year)))
     writer = (
         curated.writeStream.format("parquet")
         .partitionBy("pickup_date")

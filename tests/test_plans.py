@@ -94,3 +94,49 @@ def test_hot_location_pair_is_split_across_write_tasks(spark):
     for f in files:
         times = [r[0] for r in stored.where(stored.file_path == f["file_path"]).select("tpep_pickup_datetime").collect()]
         assert times == sorted(times)
+
+
+def test_quarantine_write_keeps_files_few(spark):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from farebox.operators.curate import rejected_trips
+    from farebox.sources.lake import write_quarantine
+    from tests.rows import trip, trips_df
+
+    rows = [trip(trip_distance=0.0)] * 40 + [trip(fare_amount=0.0)] * 40 + [trip(total_amount=900.0)] * 40
+    raw = trips_df(spark, rows, source_file="yellow_tripdata_2025-03.parquet").repartition(16)
+    path = tempfile.mkdtemp(prefix="farebox-plan-") + "/quarantine"
+    write_quarantine(rejected_trips(raw), path, partitions=4)
+    files = glob.glob(f"{path}/reject_reason=*/*.parquet")
+    assert len(files) <= 4 + 3
+    back = spark.read.parquet(path)
+    assert back.count() == 120
+    assert {r[0] for r in back.select("reject_reason").distinct().collect()} == {"distance", "fare", "total"}
+    assert back.where(F.col("source_file").isNull()).count() == 0
+
+
+def test_spread_by_date_bounds_tasks_per_date(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from farebox.sources.lake import spread_by_date, with_pickup_date
+    from tests.rows import trip, trips_df
+
+    start = dt.datetime(2025, 6, 1, 0, 0)
+    rows = [
+        trip(
+            PULocationID=i % 50,
+            tpep_pickup_datetime=start + dt.timedelta(hours=i % 48),
+            tpep_dropoff_datetime=start + dt.timedelta(hours=i % 48, minutes=9),
+        )
+        for i in range(2000)
+    ]
+    spread = spread_by_date(with_pickup_date(trips_df(spark, rows)), partitions=16, tasks_per_date=3)
+    tasks = spread.select("pickup_date", F.spark_partition_id().alias("task")).distinct()
+    per_date = {r[0]: r[1] for r in tasks.groupBy("pickup_date").count().collect()}
+    assert set(per_date) == {dt.date(2025, 6, 1), dt.date(2025, 6, 2)}
+    assert all(1 <= n <= 3 for n in per_date.values())
+    assert spread.count() == 2000
