@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.operators import approx, reports
 from farebox.plans.tables import CURATED_TRIPS_CTE_SQL, curated_trips, fresh_dir
-from farebox.sources.lake import read_curated, write_curated
+from farebox.sources.lake import read_curated, read_curated_dates, write_curated
 
 
 def fare_per_mile_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +113,27 @@ REPORT_SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def refresh_reports(spark: SparkSession, curated_path: str, out: str, parallel: int = 4) -> DataFrame:
+def refresh_reports(
+    spark: SparkSession,
+    curated_path: str,
+    out: str,
+    parallel: int = 4,
+    start_date: str | None = None,
+    end_date: str | None = None,
+) -> DataFrame:
     """Write every dashboard report computed from the stored curated table.
 
     The curated table is read once: a grouping-sets aggregate totals every
     report key in one pass, and those small totals are kept while the fourteen
-    reports are derived and written, several at a time. Returns one row per
-    report with its folder and row count.
+    reports are derived and written, several at a time. With ``start_date`` and
+    ``end_date`` (inclusive) the reports cover that window and only its date
+    folders are read. Returns one row per report with its folder and row count.
     """
-    totals = reports.dashboard_totals(read_curated(spark, curated_path)).persist()
+    if start_date or end_date:
+        curated = read_curated_dates(spark, curated_path, start_date or "0001-01-01", end_date or "9999-12-31")
+    else:
+        curated = read_curated(spark, curated_path)
+    totals = reports.dashboard_totals(curated).persist()
     try:
         outputs = reports.reports_from_totals(totals)
 

@@ -153,3 +153,22 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         a = getattr(reports, name)(curated).collect()
         b = getattr(reports, name)(shuffled).collect()
         assert a == b, name
+
+
+def test_report_refresh_over_a_date_window(spark, sf001):
+    import tempfile
+
+    from farebox.plans.reports import refresh_reports
+    from farebox.sources.lake import write_curated
+
+    base = tempfile.mkdtemp(prefix="farebox-window-")
+    curated = curated_trips(spark, sf001)
+    write_curated(curated, f"{base}/curated")
+    summary = refresh_reports(spark, f"{base}/curated", f"{base}/reports", start_date="2025-03-01", end_date="2025-03-31")
+    paths = {r["report"]: r["path"] for r in summary.collect()}
+    march = curated.where(F.to_date("tpep_pickup_datetime").between("2025-03-01", "2025-03-31"))
+    for name in ("rush_hour", "trip_volume_by_day", "vendor_performance", "location_stats"):
+        expected = getattr(reports, name)(march)
+        got = spark.read.parquet(paths[name])
+        assert got.count() == expected.count(), name
+        assert got.exceptAll(expected).count() == 0, name
