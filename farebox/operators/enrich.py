@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.schema import TRIP_COLUMNS
 
 # Largest lookup broadcast to every task; far above a city's zone count.
 MAX_BROADCAST_ZONE_ROWS = 200_000
@@ -47,8 +46,3 @@ def enrich_zones(trips: DataFrame, zones: DataFrame, broadcast_limit: int = MAX_
     )
     zone_cols = ["pickup_borough", "pickup_service_zone", "dropoff_borough", "dropoff_service_zone"]
     return joined.select(*keep, *zone_cols)
-
-
-def enrich_trip_columns(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """``enrich_zones`` restricted to the 20 trip columns plus the four zone columns."""
-    return enrich_zones(trips.select(*TRIP_COLUMNS), zones)

@@ -9,7 +9,6 @@ and ``month`` taken from each file's name, never from the trip times.
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -203,7 +202,3 @@ def read_raw_months(spark: SparkSession, raw: str, year: int, months: list[int])
     df = spark.read.schema(TRIP_SCHEMA).parquet(*paths)
     df = df.withColumn(SOURCE_FILE, F.regexp_extract(F.col("_metadata.file_path"), f"({FILE_NAME_PATTERN})", 1))
     return with_file_year_month(df).select(*RAW_SCHEMA.fieldNames(), SOURCE_FILE)
-
-
-def is_month_file(name: str) -> bool:
-    return re.fullmatch(FILE_NAME_PATTERN, name) is not None
