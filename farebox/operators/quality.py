@@ -37,36 +37,31 @@ def raw_file_audit(feed: DataFrame) -> DataFrame:
 
     Repeated rows are counted exactly: rows are grouped on every column (NULL
     equal to NULL) within their file, and each group adds its size minus one.
-    The per-row measures are folded into the same grouping so the file is read
-    once and each distinct row travels once through the shuffle.
+    That grouping carries only a count; year, month and the out-of-month test
+    derive from its keys afterwards, so the file is read once and each distinct
+    row travels once through the shuffle.
     """
     cols = [c for c in feed.columns if c != SOURCE_FILE]
-    with_ym = with_file_year_month(feed)
+    distinct_rows = with_file_year_month(
+        feed.groupBy(SOURCE_FILE, *cols).agg(F.count(F.lit(1)).alias("_copies"))
+    )
     pickup = F.col(PICKUP)
     in_file_month = (F.year(pickup) == F.col("year")) & (F.month(pickup) == F.col("month"))
     out_of_month = pickup.isNotNull() & ~F.coalesce(in_file_month, F.lit(False))
-    distinct_rows = with_ym.groupBy(SOURCE_FILE, *cols).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first("year").alias("year"),
-        F.first("month").alias("month"),
-        F.max(out_of_month.cast("int")).alias("_out"),
-    )
     return (
-        distinct_rows.groupBy(SOURCE_FILE)
+        distinct_rows.groupBy(SOURCE_FILE, "year", "month")
         .agg(
-            F.first("year").alias("year"),
-            F.first("month").alias("month"),
             F.sum("_copies").cast("long").alias("row_count"),
             F.sum(F.when(pickup.isNull(), F.col("_copies")).otherwise(0)).cast("long").alias("null_pickups"),
-            F.sum(F.col("_out") * F.col("_copies")).cast("long").alias("out_of_month_rows"),
+            F.sum(F.when(out_of_month, F.col("_copies")).otherwise(0)).cast("long").alias("out_of_month_rows"),
             F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows"),
             F.min(pickup).alias("min_pickup"),
             F.max(pickup).alias("max_pickup"),
         )
         .select(
             SOURCE_FILE,
-            F.col("year").cast("int"),
-            F.col("month").cast("int"),
+            "year",
+            "month",
             "row_count",
             "null_pickups",
             "out_of_month_rows",
