@@ -20,9 +20,9 @@ from farebox.plans.tables import (
     trip_feed,
     trip_records,
 )
-from farebox.sources.lake import read_curated, read_curated_dates, write_curated, write_quarantine
-from farebox.sources.raw_zone import feed_year, scan_raw_all_years, with_file_year_month
+from farebox.sources.lake import read_curated, read_curated_dates, read_quarantine, write_curated, write_quarantine
 from farebox.sources.layout import conform_trips
+from farebox.sources.raw_zone import feed_year, scan_raw_all_years, with_file_year_month
 
 
 def curate_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -67,8 +67,7 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str, year: int = DE
     feed = with_file_year_month(feed_year(conform_trips(trip_records(spark, data_dir)), year))
     write_curated(curate(feed, year), f"{base}/trips_curated")
     write_quarantine(rejected_trips(feed, year), f"{base}/trips_quarantine")
-    quarantine = spark.read.parquet(f"{base}/trips_quarantine")
-    return quarantine.select(*[c for c in quarantine.columns if c != "reject_reason"], "reject_reason")
+    return read_quarantine(spark, f"{base}/trips_quarantine")
 
 
 def curation_rejects_by_rule(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -13,9 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.functions.time import date_of
-from farebox.schema import CURATED_SCHEMA, FEATURE_SCHEMA, TRIP_COLUMNS
+from farebox.schema import CURATED_SCHEMA, FEATURE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 
 CLUSTER_COLUMNS = ("PULocationID", "DOLocationID")
 
@@ -85,6 +86,15 @@ def write_quarantine(rejected: DataFrame, path: str, partitions: int | None = No
     )
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine with its declared schema; an empty quarantine reads as no rows."""
+    schema = T.StructType(
+        TRIP_SCHEMA.fields
+        + [T.StructField("source_file", T.StringType(), True), T.StructField("reject_reason", T.StringType(), True)]
+    )
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def spread_by_date(rows: DataFrame, partitions: int | None = None, tasks_per_date: int | None = None) -> DataFrame:
     """Group rows by ``pickup_date`` into a bounded number of write tasks per date.
 

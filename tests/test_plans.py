@@ -140,3 +140,15 @@ def test_spread_by_date_bounds_tasks_per_date(spark):
     assert set(per_date) == {dt.date(2025, 6, 1), dt.date(2025, 6, 2)}
     assert all(1 <= n <= 3 for n in per_date.values())
     assert spread.count() == 2000
+
+
+def test_empty_quarantine_reads_as_no_rows(spark):
+    from farebox.operators.curate import rejected_trips
+    from farebox.sources.lake import read_quarantine, write_quarantine
+    from tests.rows import trip, trips_df
+
+    raw = trips_df(spark, [trip(), trip()], source_file="yellow_tripdata_2025-03.parquet")
+    path = tempfile.mkdtemp(prefix="farebox-plan-") + "/quarantine"
+    write_quarantine(rejected_trips(raw), path)
+    back = read_quarantine(spark, path)
+    assert back.count() == 0 and back.columns[-2:] == ["source_file", "reject_reason"]
