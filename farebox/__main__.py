@@ -28,14 +28,15 @@ def find_job(name: str):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="farebox", description="Run one trip-lake job.")
-    parser.add_argument("job")
+    parser.add_argument("job", help="job name from farebox.plans, e.g. rush_hour or build_curated_trips")
     parser.add_argument("data_dir", help="folder with trip_records, trip_records_prior, taxi_zones, ingest_requests")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default from the environment")
     args = parser.parse_args(argv)
+    job = find_job(args.job)
     spark = build_session(args.master)
-    result = find_job(args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
