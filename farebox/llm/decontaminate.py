@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.suffixes import ranges, suffix_array
 from farebox.llm.text_arrays import LETTER_OR_DIGIT, span_hashes, text_slices
 
 # Benchmark text sent to the workers at once; a larger benchmark is searched in several passes.
@@ -19,38 +20,6 @@ BENCHMARK_BYTES_PER_PASS = 32_000_000
 MATCHES = "doc_id long, n_words long, hits array<struct<first:long,last:long,item:string>>"
 
 
-def suffix_array(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word positions in the order of the suffixes starting there, compared over ``depth`` words.
-
-    Also returns each position's word rank and the words in rank order (ranks
-    start at 1). Suffixes are sorted by their first
-    three words, then only those still tied by twice as many words each time.
-    """
-    values, rank = np.unique(words, return_inverse=True)
-    rank = rank.astype(np.int64) + 1
-    bits = max(1, int(len(values)).bit_length())
-    reach = max(1, 63 // bits)
-    key, padded = np.zeros(len(words), dtype=np.int64), np.append(rank, np.zeros(reach, dtype=np.int64))
-    for i in range(reach):
-        key = (key << bits) | padded[i : i + len(words)]
-    order = np.argsort(key, kind="stable")
-    ranked = key[order]
-    new = np.ones(len(words), dtype=bool)
-    new[1:] = ranked[1:] != ranked[:-1]
-    while reach < depth and not new.all():
-        group = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        place = np.empty(len(words) + 1, dtype=np.int64)
-        place[order], place[-1] = group, -1
-        tied = np.flatnonzero(~new | ~np.append(new[1:], True))
-        later = place[np.minimum(order[tied] + reach, len(words))]
-        again = np.lexsort((later, group[tied]))
-        order[tied] = order[tied][again]
-        later, own = later[again], group[tied]
-        new[tied[1:]] |= (later[1:] != later[:-1]) | (own[1:] != own[:-1])
-        reach *= 2
-    return order, rank, values
-
-
 def find_suffixes(
     order: np.ndarray, words: np.ndarray, wanted: np.ndarray, first: np.ndarray, length: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -79,13 +48,6 @@ def find_suffixes(
     return low, high
 
 
-def ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the intervals [low, high), and the interval each comes from."""
-    sizes = np.maximum(high - low, 0)
-    source = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(source)) - (np.cumsum(sizes) - sizes)[source] + low[source], source
-
-
 def covered(doc: np.ndarray, item: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
     """Overlapping or touching matches of an item in a document joined: doc, item, first, last."""
     order = np.lexsort((first, item, doc))

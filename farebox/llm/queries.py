@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.llm import decontaminate, near_duplicates, packing
+from farebox.llm import decontaminate, near_duplicates, packing, repeated_passages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +32,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that occurred before, as sizes and a digest."""
+    return repeated_passages.without_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
