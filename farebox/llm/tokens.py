@@ -29,6 +29,10 @@ class TextEncoder:
         symbol = _byte_of_symbol()
         # The id of a byte-level BPE token is also its rank among the merges.
         ranks = {bytes(symbol[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.size = max(ranks.values(), default=-1) + 1
+        self.pieces = [b""] * self.size
+        for piece, i in ranks.items():
+            self.pieces[i] = piece
         self._encoding = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> list[int]:
