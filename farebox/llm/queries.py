@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import decontaminate, language_id, near_duplicates, packing, repeated_passages
+from farebox.llm import (
+    decontaminate,
+    language_id,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    ring_sharding,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +56,32 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     return language_id.identify_language(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards whose row counts differ by one at most."""
+    placed = ring_sharding.assign_shards(_table(spark, data_dir, "documents"), shards=8)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+# Which hosts and paths are taken or left without looking further.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by the rules or by the character models they train."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
