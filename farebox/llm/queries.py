@@ -12,9 +12,11 @@ from farebox.llm import (
     language_id,
     near_duplicates,
     packing,
+    quality,
     repeated_passages,
     ring_sharding,
     url_filter,
+    vector_search,
 )
 
 
@@ -85,3 +87,13 @@ URL_RULES = {
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked, by the rules or by the character models they train."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return vector_search.nearest_neighbours(_table(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fit for training every document is."""
+    return quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

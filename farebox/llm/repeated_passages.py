@@ -250,9 +250,10 @@ def _remove(length: int):
                 removed.append(len(data) - len(left[-1]))
                 spans.append(own)
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            columns = [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, kind)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, kind), pa.array(left, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "spans", "kept"],
+                [batch["doc_id"], *columns, pa.array(left, pa.binary()), batch["document"]],
+                ["doc_id", "n_bytes", "n_removed", "spans", "kept", "document"],
             )
 
     return remove
@@ -264,7 +265,8 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     Earlier means in a document with a smaller doc_id, or before it in the same
     one; strings overlap freely and are judged on the documents as given.
     Returns doc_id, n_bytes, n_removed, spans (start and end of each removed
-    stretch) and kept (the remaining UTF-8 bytes). Texts shorter than
+    stretch), kept (the remaining UTF-8 bytes) and document (all other columns
+    of the row). Texts shorter than
     ``length``, empty and null ones stay as they are.
 
     Windows are first grouped by an anchor that equal windows share. Runs of
@@ -272,7 +274,12 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     cut out, copies of the same piece are merged, and the rest is matched
     exactly on a Burrows-Wheeler transform.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    whole = documents.select(
+        F.col("doc_id").cast("long"),
+        F.col("text").cast("string"),
+        F.struct(*[c for c in documents.columns if c != "text"]).alias("document"),
+    )
+    documents = whole.select("doc_id", "text")
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     votes = documents.mapInArrow(_vote(buckets, length), "bucket int, known boolean, docs binary, runs binary")
     runs = stored(
@@ -294,11 +301,10 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
     )
-    return (
-        documents.join(repeats, "doc_id", "left")
-        .select("doc_id", "text", "repeats")
-        .mapInArrow(
-            _remove(length),
-            "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary",
-        )
+    joined = whole.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats", "document")
+    kind = joined.schema["document"].dataType.simpleString()
+    return joined.mapInArrow(
+        _remove(length),
+        "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary, "
+        f"document {kind}",
     )
