@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ from farebox.llm.text_arrays import LETTER_OR_DIGIT, span_hashes, text_slices
 # Benchmark text sent to the workers at once; a larger benchmark is searched in several passes.
 BENCHMARK_BYTES_PER_PASS = 32_000_000
 
-MATCHES = "doc_id long, n_words long, hits array<struct<first:long,last:long,item:string>>"
+_HITS = "array<struct<first:long,last:long,item:string>>"
+MATCHES = f"doc_id long, n_words long, hits {_HITS}"
+JUDGED = f"doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, matches {_HITS}"
 
 
 def find_suffixes(
@@ -68,8 +71,8 @@ def _benchmark_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *hashes]), np.array(starts, dtype=np.int64)
 
 
-def benchmark_matches(documents: DataFrame, items: list[tuple[str, str]], window: int) -> DataFrame:
-    """Per document, the stretches of words that some benchmark item contains verbatim.
+def benchmark_search(items: list[tuple[str, str]], window: int) -> Callable[[Iterable], Iterator[pa.RecordBatch]]:
+    """A search of document batches for the stretches of words that some benchmark item contains verbatim.
 
     Each slice of documents is one shard with a suffix array of its own. Every
     benchmark suffix is looked up in it; matches of at least ``window`` words
@@ -111,7 +114,7 @@ def benchmark_matches(documents: DataFrame, items: list[tuple[str, str]], window
                     ["doc_id", "n_words", "hits"],
                 )
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, MATCHES)
+    return search
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
@@ -127,21 +130,6 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     item) and contaminated. Null and empty texts have no words and match
     nothing; a repeated item or document is judged as often as it occurs.
     """
-    items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    total = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    passes = max(1, math.ceil(total / BENCHMARK_BYTES_PER_PASS))
-    found = None
-    for k in range(passes):
-        block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k) if passes > 1 else items
-        part = benchmark_matches(documents, [(r["item"], r["text"]) for r in block.collect()], window)
-        found = part if found is None else found.union(part)
-    if passes > 1:
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits")
-        )
-
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hit, count, digest = [], [], []
@@ -166,7 +154,22 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
                 ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "matches"],
             )
 
-    kind = "array<struct<first:long,last:long,item:string>>"
-    return found.mapInArrow(
-        judge, f"doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, matches {kind}"
-    ).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
+    items = benchmark.select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    total = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    passes = max(1, math.ceil(total / BENCHMARK_BYTES_PER_PASS))
+    searches = []
+    for k in range(passes):
+        block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k) if passes > 1 else items
+        searches.append(benchmark_search([(r["item"], r["text"]) for r in block.collect()], window))
+    if passes == 1:
+        judged = rows.mapInArrow(lambda batches: judge(searches[0](batches)), JUDGED)
+    else:
+        found = reduce(DataFrame.union, [rows.mapInArrow(search, MATCHES) for search in searches])
+        found = found.groupBy("doc_id").agg(
+            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits")
+        )
+        judged = found.mapInArrow(judge, JUDGED)
+    return judged.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))

@@ -17,7 +17,9 @@ from farebox.llm.text_arrays import mix, text_slices
 # Bytes hashed together to pick an anchor inside each window.
 ANCHOR_BYTES = 32
 # Bytes of pieces whose suffixes are sorted together.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
+# Bytes of text whose windows are taken apart together.
+SLICE_BYTES = 500_000
 # Occurrences above which an anchor's windows are dealt out one by one.
 BUSY = 5_000
 
@@ -63,7 +65,7 @@ def _vote(buckets: int, length: int):
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], limit=SLICE_BYTES):
                 anchor, doc, start, windows, inner = anchored_runs(part.data, part.offsets, length)
                 _, at, which, count = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
                 sure = (count[which] > 1) | inner
@@ -150,8 +152,8 @@ def _cut(length: int):
         for batch in batches:
             rows = []
             for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist(), strict=True):
-                data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                for run in runs:
+                data = text.as_buffer().to_pybytes() if runs and text.is_valid else b""
+                for run in runs or ():
                     start, windows = run["start"], run["windows"]
                     if run["busy"]:
                         for at in range(start, start + windows):
@@ -166,8 +168,8 @@ def _cut(length: int):
     return cut
 
 
-def repeated_windows(pieces: list[tuple], length: int) -> Iterator[tuple[int, int]]:
-    """Windows (doc_id, start) of some pieces that occur earlier in them."""
+def repeated_windows(pieces: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
+    """Windows of some pieces that occur earlier in them, in runs: doc_id, first start and number."""
     sizes = np.array([len(p[4]) + 1 for p in pieces])
     data = np.zeros(int(sizes.sum()), dtype=np.int16)  # 0 ends each piece
     ends = np.cumsum(sizes)
@@ -188,7 +190,13 @@ def repeated_windows(pieces: list[tuple], length: int) -> Iterator[tuple[int, in
     by_place = np.lexsort((start, doc, group))
     later = np.zeros(len(group), dtype=bool)
     later[1:] = group[by_place][1:] == group[by_place][:-1]
-    return zip(doc[by_place][later].tolist(), start[by_place][later].tolist(), strict=True)
+    doc, start = doc[by_place][later], start[by_place][later]
+    in_order = np.lexsort((start, doc))
+    doc, start = doc[in_order], start[in_order]
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+    first, last = start[new], start[np.append(new[1:], True)] if len(start) else start
+    return zip(doc[new].tolist(), first.tolist(), (last - first + 1).tolist(), strict=True)
 
 
 def _match(length: int):
@@ -206,7 +214,7 @@ def _match(length: int):
                 alone[p[0]] = alone.get(p[0], 0) + 1
             pieces = [p for p in pieces if alone[p[0]] > 1 or repeats_itself(p[4], p[3])]
             found = repeated_windows(pieces, length) if pieces else ()
-            return _pieces_batch(repeats + [(0, doc, start, 1, None) for doc, start in found])
+            return _pieces_batch(repeats + [(0, *run, None) for run in found])
 
         rows, size = [], 0
         for batch in batches:
@@ -279,9 +287,8 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         F.col("text").cast("string"),
         F.struct(*[c for c in documents.columns if c != "text"]).alias("document"),
     )
-    documents = whole.select("doc_id", "text")
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    votes = documents.mapInArrow(_vote(buckets, length), "bucket int, known boolean, docs binary, runs binary")
+    votes = whole.select("doc_id", "text").mapInArrow(_vote(buckets, length), "bucket int, known boolean, docs binary, runs binary")
     runs = stored(
         votes.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_count, RUNS), "repeated-anchors"
     )
@@ -291,7 +298,8 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("anchor", "start", "windows", F.coalesce("busy", F.lit(False)).alias("busy"))).alias("runs"))
     )
-    pieces = documents.join(by_document, "doc_id").select("doc_id", "text", "runs").mapInArrow(_cut(length), PIECES)
+    # Both joins take the same columns of all documents, so that Spark moves the texts only once.
+    pieces = whole.join(by_document, "doc_id", "left").mapInArrow(_cut(length), PIECES)
     keyed = pieces.withColumn("_to", F.when(F.col("piece").isNull(), F.col("doc_id")).otherwise(F.col("key")))
     repeats = (
         keyed.repartition("_to")

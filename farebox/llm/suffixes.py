@@ -40,14 +40,14 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 def repeated_rows(symbols: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Rows of a suffix array that share at least ``length`` symbols with the row before.
 
-    Works on the Burrows-Wheeler transform, level by level: the rows that share
+    ``symbols`` are small integers from 0. Works on the Burrows-Wheeler transform, level by level: the rows that share
     ``k`` symbols form intervals. Extending every interval backward by one
     symbol through the transform gives those of ``k + 1``, so common prefixes
     are settled in increasing order, and the search stops at ``length``.
     """
     rows = np.concatenate([[len(symbols)], order])  # the empty suffix comes first
-    before = np.where(rows > 0, symbols[rows - 1].astype(np.int32) + 1, 0)
-    after = np.argsort(before, kind="stable")  # the row of each row's suffix without its first symbol
+    before = np.where(rows > 0, symbols[rows - 1] + 1, 0).astype(np.int16)
+    after = np.argsort(before, kind="stable").astype(np.int32)  # the row of each row's suffix without its first symbol
     split = np.ones(len(rows), dtype=bool)
     first = before[after]
     split[1:] = first[1:] != first[:-1]
