@@ -1,6 +1,6 @@
 """Exact money arithmetic.
 
-Money and distances carry at most two decimals. Summing them as whole cents in
+Money carries at most two decimals. Summing it as whole cents in
 64-bit integers gives exact totals that do not depend on partitioning or file
 order (a double sum does); rounding is half away from zero.
 """
@@ -34,6 +34,19 @@ def dollars(cents_col: str | Column) -> Column:
     return _col(cents_col) / F.lit(100)
 
 
+def millionths(c: str | Column) -> Column:
+    """A measured amount as whole millionths (bigint); NULL if it has none (NaN, infinite or too large)."""
+    return F.round(_col(c) * 1_000_000).try_cast("long")
+
+
+def mean_parts(c: str | Column, name: str) -> tuple[Column, Column]:
+    """Aggregates ``<name>_sum`` and ``<name>_n`` whose :func:`rounded_mean` is the mean of a measured column.
+
+    The sum is in millionths, so the count is scaled to give a mean in hundredths.
+    """
+    return F.sum(millionths(c)).alias(f"{name}_sum"), (F.count(millionths(c)) * 10_000).alias(f"{name}_n")
+
+
 def rounded_mean(sum_cents_name: str, count_name: str) -> Column:
     """``sum / count`` rounded half away from zero to cents, as a double amount.
 

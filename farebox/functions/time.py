@@ -1,6 +1,7 @@
 """Time expressions over wall-clock ``timestamp_ntz`` trip times.
 
-Times are never converted between zones. Elapsed time is measured, not counted
+Times are never converted between zones, so a session zone with daylight saving
+changes nothing. Elapsed time is measured, not counted
 in clock boundaries: 10:00:50 to 10:01:10 is 0 whole minutes.
 """
 
@@ -19,12 +20,13 @@ def _col(c: str | Column) -> Column:
 
 def elapsed_seconds(start: str | Column = PICKUP, end: str | Column = DROPOFF) -> Column:
     """Whole seconds from ``start`` to ``end``, negative when ``end`` comes first."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return (_col(end) - _col(start)).cast("interval second").cast("long")
 
 
 def elapsed_minutes(start: str | Column = PICKUP, end: str | Column = DROPOFF) -> Column:
     """Whole elapsed minutes from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", _col(start), _col(end))
+    seconds = elapsed_seconds(start, end)
+    return ((seconds - seconds % 60) / 60).cast("long")
 
 
 def hour_of(ts: str | Column = PICKUP) -> Column:

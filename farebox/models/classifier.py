@@ -16,7 +16,7 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.models.encoding import category_levels, indicator_stage, spread
+from farebox.models.encoding import category_levels, indicator_stage
 
 ZONE_LABEL = "pickup_service_zone"
 ZONE_NUMERIC = ("trip_distance", "passenger_count", "pickup_hour")
@@ -65,14 +65,12 @@ def fit_zone_classifier(features: DataFrame, max_iter: int = 100, baseline: bool
     """Fit the classifier on feature rows with a non-NULL service zone.
 
     The training rows are persisted for the optimizer's passes and released
-    afterwards. When the features carry almost no signal, a fitted model can
-    score slightly below always answering the most frequent zone; in that case
-    the baseline (feature weights fixed at zero, intercepts fitted, so every
-    row gets the label frequencies as probabilities) is returned instead, and
-    the stored model is never worse than that rule on its training rows.
-    ``baseline=True`` fits only the baseline.
+    afterwards. A fit that scores below always answering the most frequent zone
+    raises an error with both accuracies. ``baseline=True`` fits that rule
+    instead: feature weights are zero, and every row gets the label frequencies
+    as probabilities.
     """
-    training = spread(zone_training_rows(features).select(*ZONE_INPUTS, ZONE_LABEL)).persist()
+    training = zone_training_rows(features).select(*ZONE_INPUTS, ZONE_LABEL).persist()
     try:
         coder, indicator_cols = indicator_stage(category_levels(training, ZONE_CATEGORIES))
         indexer = StringIndexer(inputCol=ZONE_LABEL, outputCol="_label", stringOrderType="frequencyDesc")
@@ -82,8 +80,9 @@ def fit_zone_classifier(features: DataFrame, max_iter: int = 100, baseline: bool
         if not baseline:
             model = _classifier_pipeline(coder, indicator_cols, labels, max_iter=max_iter).fit(indexed)
             accuracy, majority = training_accuracy(model, indexed)
-            if accuracy >= majority:
-                return model
+            if accuracy < majority:
+                raise ValueError(f"the classifier's accuracy is {accuracy:.6f}, below the majority share {majority:.6f}")
+            return model
         width = len(ZONE_NUMERIC) + len(indicator_cols)
         zeros = Matrices.dense(len(labels), width, [0.0] * (len(labels) * width))
         return _classifier_pipeline(coder, indicator_cols, labels, bounds=zeros, max_iter=max_iter).fit(indexed)

@@ -35,38 +35,34 @@ def classification_metrics(scored: DataFrame, label: str, prediction: str, probs
     """``accuracy``, ``weighted_f1`` and ``log_loss`` over rows with a known label.
 
     One aggregation builds the confusion matrix (labels x labels rows) with the
-    summed log loss of each cell; every metric is derived from that small
-    table, whose shuffle Spark reuses for each reference.
+    summed log loss of each cell; sums per label and all metrics follow from it
+    in the same branch, so the trips are scored once. A label that the model
+    gives no probability makes the log loss infinite.
     """
     labelled = scored.where(F.col(label).isNotNull())
-    true_prob = F.filter(F.col(probs), lambda p: p["label"] == F.col(label))[0]["prob"]
+    true_prob = F.get(F.filter(F.col(probs), lambda p: p["label"] == F.col(label)), F.lit(0))["prob"]
+    loss = F.when(true_prob > 0, -F.ln(true_prob)).otherwise(F.lit(float("inf")))
     cells = labelled.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("k"), F.sum(-F.ln(true_prob)).alias("loss")
+        F.count(F.lit(1)).alias("k"), F.sum(loss).alias("loss")
     )
-    overall = cells.agg(
-        (F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("k")).otherwise(0)) / F.sum("k")).alias(
-            "accuracy"
+    hit, none = F.when(F.col("actual") == F.col("predicted"), F.col("k")).otherwise(F.lit(0)), F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.col("actual").alias("label"), F.col("k").alias("n"), hit.alias("tp"), none.alias("called"), "loss"),
+        F.struct(
+            F.col("predicted").alias("label"), none.alias("n"), none.alias("tp"), F.col("k").alias("called"), F.lit(0.0).alias("loss")
         ),
-        (F.sum("loss") / F.sum("k")).alias("log_loss"),
     )
-    support = cells.groupBy("actual").agg(
-        F.sum("k").alias("support"),
-        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("k")).otherwise(0)).alias("tp"),
+    per_label = cells.select(F.inline(sides)).groupBy("label").agg(*[F.sum(c).alias(c) for c in ("n", "tp", "called", "loss")])
+    f1 = F.coalesce(F.try_divide(2.0 * F.col("tp"), F.col("n") + F.col("called")), F.lit(0.0))
+    totals = per_label.agg(
+        (F.sum("tp") / F.nullif(F.sum("n"), none)).alias("accuracy"),
+        (F.sum(f1 * F.col("n")) / F.nullif(F.sum("n"), none)).alias("weighted_f1"),
+        (F.sum("loss") / F.nullif(F.sum("n"), none)).alias("log_loss"),
     )
-    predicted = cells.groupBy(F.col("predicted").alias("actual")).agg(F.sum("k").alias("predicted_n"))
-    per_label = support.join(predicted, "actual", "left").select(
-        "support", "tp", F.coalesce("predicted_n", F.lit(0)).alias("predicted_n")
-    )
-    f1 = F.when(F.col("tp") == 0, F.lit(0.0)).otherwise(2.0 * F.col("tp") / (F.col("support") + F.col("predicted_n")))
-    weighted = per_label.agg((F.sum(f1 * F.col("support")) / F.sum("support")).alias("value")).select(
-        F.lit("weighted_f1").alias("metric"), "value"
-    )
-    head = overall.select(
-        F.explode(
+    return totals.select(
+        F.inline(
             F.array(
-                F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
-                F.struct(F.lit("log_loss").alias("metric"), F.col("log_loss").alias("value")),
+                *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("accuracy", "weighted_f1", "log_loss")]
             )
-        ).alias("m")
-    ).select("m.metric", "m.value")
-    return head.unionByName(weighted)
+        )
+    )

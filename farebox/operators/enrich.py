@@ -1,10 +1,9 @@
 """Zone enrichment: borough and service zone for both ends of a trip.
 
-The zone lookup is a dimension of a few hundred rows, so it is broadcast to
-every task and both lookups run inside the scan stage with no shuffle. The
-broadcast is guarded: the lookup is counted (reading at most one row past the
-limit) and, above the limit, the joins fall back to shuffle joins that adaptive
-execution can split when a hot location skews them.
+The zone lookup is a dimension of a few hundred rows, which Spark broadcasts by
+its size, so both lookups run inside the scan stage with no shuffle. A lookup too
+large for that is joined by a shuffle, which adaptive execution can split when a
+hot location skews it.
 """
 
 from __future__ import annotations
@@ -13,16 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Largest lookup broadcast to every task; far above a city's zone count.
-MAX_BROADCAST_ZONE_ROWS = 200_000
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ZONE_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
 def zone_side(zones: DataFrame, prefix: str) -> DataFrame:
     """The lookup renamed for one trip end: ``<prefix>_LocationID``, borough, service zone."""
     return zones.select(
@@ -32,13 +21,13 @@ def zone_side(zones: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def enrich_zones(trips: DataFrame, zones: DataFrame, broadcast_limit: int = MAX_BROADCAST_ZONE_ROWS) -> DataFrame:
+def enrich_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trip columns plus pickup/dropoff borough and service zone (two left joins).
 
     An unmatched or NULL id gives NULLs; an id listed k times in the lookup
     yields k rows, as an equi-join does. Zone text is copied exactly.
     """
-    lookup = checked_broadcast(zones.select("LocationID", "Borough", "service_zone"), broadcast_limit)
+    lookup = zones.select("LocationID", "Borough", "service_zone")
     pu, do = zone_side(lookup, "pickup"), zone_side(lookup, "dropoff")
     keep = list(trips.columns)
     joined = trips.join(pu, trips["PULocationID"] == pu["_pickup_LocationID"], "left").join(

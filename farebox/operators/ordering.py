@@ -10,7 +10,7 @@ def small_sorted(df: DataFrame, *order: str | Column) -> DataFrame:
 
     Reports have one row per hour, date, month, vendor, zone or minute, so a
     global ``orderBy`` (which samples the rows, then range-shuffles them) costs
-    more than the sort. ``coalesce(1)`` reaches back only to the last shuffle,
-    so the scan and partial aggregation before it keep their parallelism.
+    more than the sort. The rows are moved to one task only after the last
+    aggregation, which keeps its parallelism.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    return df.repartition(1).sortWithinPartitions(*order)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.rules import DEFAULT_YEAR, reject_reason
 from farebox.functions.time import PICKUP
-from farebox.operators.enrich import checked_broadcast
 from farebox.operators.ordering import small_sorted
 from farebox.sources.layout import SOURCE_FILE
 from farebox.sources.raw_zone import with_file_year_month
@@ -99,9 +98,7 @@ def unmatched_zone_locations(curated: DataFrame, zones: DataFrame) -> DataFrame:
         ).alias("end")
     ).select("end.role", "end.LocationID")
     counts = ends.groupBy("role", "LocationID").agg(F.count(F.lit(1)).alias("trip_count"))
-    lookup = checked_broadcast(
-        zones.groupBy("LocationID").agg(F.count("Borough").alias("_boroughs")).where(F.col("LocationID").isNotNull())
-    )
+    lookup = zones.groupBy("LocationID").agg(F.count("Borough").alias("_boroughs")).where(F.col("LocationID").isNotNull())
     joined = counts.join(lookup, "LocationID", "left")
     issue = F.when(F.col("_boroughs").isNull(), F.lit("missing")).when(F.col("_boroughs") == 0, F.lit("no_borough"))
     return (

@@ -8,7 +8,7 @@ in one pass (grouping sets), and ``reports_from_totals`` derives all fourteen
 reports from it, with monthly volume rolled up from daily counts and location
 stats from location-pair totals.
 
-Money and distance sums are exact integer cents; rounding is half away from
+Money sums are exact integer cents; rounding is half away from
 zero. Every grouping is a partial-then-final aggregate, so a hot key (one
 location holding a tenth of trips) is combined inside each task before the
 shuffle. Column names follow the source reports, including ``abg_fare_per_mile``
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.money import dollars, rounded_mean, round2, sum_cents
+from farebox.functions.money import dollars, mean_parts, rounded_mean, round2, sum_cents
 from farebox.functions.time import DROPOFF, PICKUP, date_of, elapsed_minutes, hour_of, month_start_of
 from farebox.operators.ordering import small_sorted
 from farebox.schema import CHARGE_COLUMNS
@@ -40,12 +40,12 @@ def fare_per_mile() -> Column:
 
 
 def hourly_totals(curated: DataFrame) -> DataFrame:
-    """Per pickup hour: trips, revenue and distance in cents, and fare-per-mile mean."""
+    """Per pickup hour: trips, revenue in cents, distance, and fare-per-mile mean."""
     return curated.groupBy(hour_of().alias("hour")).agg(
         row_count().alias("trips"),
         sum_cents("total_amount").alias("revenue_cents"),
-        sum_cents("trip_distance").alias("distance_cents"),
-        F.count("trip_distance").alias("distance_n"),
+        *mean_parts("trip_distance", "distance"),
+        F.avg("trip_distance").alias("mean_distance"),
         F.avg(fare_per_mile()).alias("fare_per_mile"),
     )
 
@@ -88,14 +88,13 @@ def from_hourly_fare_per_mile(hourly: DataFrame) -> DataFrame:
 
 
 def distance_by_hour(curated: DataFrame) -> DataFrame:
-    """Unrounded mean trip distance for each pickup hour (exact sum over count)."""
+    """Unrounded mean trip distance for each pickup hour."""
     return from_hourly_distance(hourly_totals(curated))
 
 
 def from_hourly_distance(hourly: DataFrame) -> DataFrame:
     """``distance_by_hour`` from hourly totals."""
-    mean = F.try_divide(F.col("distance_cents"), F.col("distance_n") * F.lit(100))
-    return hourly.select("hour", mean.alias("avg_distance")).transform(small_sorted, "hour")
+    return hourly.select("hour", F.col("mean_distance").alias("avg_distance")).transform(small_sorted, "hour")
 
 
 def rush_hour(curated: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def from_hourly_rush(hourly: DataFrame) -> DataFrame:
         "hour",
         "trips",
         dollars("revenue_cents").alias("total_revenue"),
-        rounded_mean("distance_cents", "distance_n").alias("avg_distance"),
+        rounded_mean("distance_sum", "distance_n").alias("avg_distance"),
     ).transform(small_sorted, "hour")
 
 
@@ -339,15 +338,14 @@ def hourly_revenue_by_borough(enriched: DataFrame) -> DataFrame:
     totals = enriched.groupBy("pickup_borough", hour_of().alias("hour")).agg(
         row_count().alias("trip_count"),
         sum_cents("total_amount").alias("revenue_cents"),
-        sum_cents("trip_distance").alias("distance_cents"),
-        F.count("trip_distance").alias("distance_n"),
+        *mean_parts("trip_distance", "distance"),
     )
     return totals.select(
         "pickup_borough",
         "hour",
         "trip_count",
         dollars("revenue_cents").alias("total_revenue"),
-        rounded_mean("distance_cents", "distance_n").alias("avg_distance"),
+        rounded_mean("distance_sum", "distance_n").alias("avg_distance"),
     ).transform(small_sorted, F.col("pickup_borough").asc_nulls_first(), "hour")
 
 
@@ -426,8 +424,8 @@ def dashboard_totals(curated: DataFrame) -> DataFrame:
     return keyed.groupingSets([list(v) for v in DASHBOARD_SETS.values()], *DASHBOARD_KEYS).agg(
         F.grouping_id().alias("_set"),
         row_count().alias("trips"),
-        sum_cents("trip_distance").alias("distance_cents"),
-        F.count("trip_distance").alias("distance_n"),
+        *mean_parts("trip_distance", "distance"),
+        F.avg("trip_distance").alias("mean_distance"),
         F.sum("_ratio").alias("ratio_sum"),
         F.count("_ratio").alias("ratio_n"),
         F.count("total_amount").alias("total_n"),
@@ -449,8 +447,9 @@ def reports_from_totals(totals: DataFrame) -> dict[str, DataFrame]:
         "hour",
         "trips",
         F.col("total_amount_cents").alias("revenue_cents"),
-        "distance_cents",
+        "distance_sum",
         "distance_n",
+        "mean_distance",
         _mean_ratio().alias("fare_per_mile"),
     )
     daily = _set(totals, "date").select(

@@ -2,13 +2,11 @@
 
 Jobs never pick a machine-local folder on their own: tables, models and stream
 checkpoints go under the folder the cluster names in ``spark.checkpoint.dir``.
-Only when that setting is absent (a laptop or a test run) is a fresh local
-folder created and registered as the checkpoint folder.
+When that setting is absent they go under the session's warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,8 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session, then any folder already set
-    with ``setCheckpointDir``; only if neither exists is a local folder made and
-    registered, which is what a single-machine run needs.
+    with ``setCheckpointDir``, then ``spark.sql.warehouse.dir``.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -49,9 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="farebox-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -18,9 +18,24 @@ DEFAULT_YEAR_TEXT = "2025"
 DEFAULT_MONTH_TEXT = "01"
 
 # Strict standard base64: groups of four alphabet characters, optional padding.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-YEAR_PATTERN = r"^[0-9]{4}$"
-MONTH_PATTERN = r"^[0-9]{1,2}$"
+BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+YEAR_PATTERN = r"^[0-9]{4}\z"
+MONTH_PATTERN = r"^[0-9]{1,2}\z"
+
+
+def is_json_object(text: str, path: str = ""):
+    """Whether column ``text`` is one JSON object and nothing else, or has one at ``path``.
+
+    The text is parsed as the first of two elements, since a parser stops at the
+    end of a value and would not see what follows it.
+    """
+    parsed = f"try_parse_json(concat('[', {text}, ',0]'))"
+    return F.expr(
+        f"coalesce(schema_of_variant(try_variant_get({parsed}, '$[0]{path}', 'variant')) LIKE 'OBJECT%'"
+        f" AND schema_of_variant(try_variant_get({parsed}, '$[0]', 'variant')) LIKE 'OBJECT%'"
+        f" AND try_variant_get({parsed}, '$[1]', 'int') = 0"
+        f" AND try_variant_get({parsed}, '$[2]', 'variant') IS NULL, false)"
+    )
 
 
 def _payload_value(keys: str, parsed: str, key: str, default: str):
@@ -38,15 +53,7 @@ def decode_ingest_requests(requests: DataFrame, body_col: str = "body", id_col:
     body = F.col(body_col)
     steps = (
         requests.select(F.col(id_col).alias("request_id"), body.alias("_body"))
-        .withColumn("_body_keys", F.json_object_keys("_body"))
-        .withColumn(
-            "_message",
-            F.when(F.array_contains("_body_keys", F.lit("message")), F.get_json_object("_body", "$.message")),
-        )
-        .withColumn(
-            "_data",
-            F.when(F.json_object_keys("_message").isNotNull(), F.get_json_object("_message", "$.data")),
-        )
+        .withColumn("_data", F.when(is_json_object("_body", ".message"), F.get_json_object("_body", "$.message.data")))
         .withColumn(
             "_payload",
             F.when(
@@ -54,7 +61,7 @@ def decode_ingest_requests(requests: DataFrame, body_col: str = "body", id_col:
                 F.expr("try_validate_utf8(cast(try_to_binary(_data, 'base64') as string))"),
             ),
         )
-        .withColumn("_payload_keys", F.json_object_keys("_payload"))
+        .withColumn("_payload_keys", F.when(is_json_object("_payload"), F.json_object_keys("_payload")))
         .withColumn("_parsed", F.from_json("_payload", "year string, month string"))
         .withColumn("_year_text", _payload_value("_payload_keys", "_parsed", "year", DEFAULT_YEAR_TEXT))
         .withColumn("_month_text", _payload_value("_payload_keys", "_parsed", "month", DEFAULT_MONTH_TEXT))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.functions.money import dollars, rounded_mean, sum_cents
+from farebox.functions.money import dollars, mean_parts, rounded_mean, sum_cents
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.functions.time import date_of, hour_of
 from farebox.operators.curate import curate_trips
@@ -54,12 +54,12 @@ def daily_volume_totals(spark: SparkSession, raw: str, year: int = DEFAULT_YEAR)
 
 
 def hourly_totals(spark: SparkSession, raw: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Streaming per-hour trips, revenue and distance (cents) of curated trips."""
+    """Streaming per-hour trips, revenue (cents) and distance of curated trips."""
     curated = curate_trips(raw_month_stream(spark, raw, year), year)
     return curated.groupBy(hour_of().alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"),
         sum_cents("total_amount").alias("revenue_cents"),
-        sum_cents("trip_distance").alias("distance_cents"),
+        *mean_parts("trip_distance", "distance"),
     )
 
 
@@ -94,7 +94,7 @@ def _hourly_finish(batch: DataFrame) -> DataFrame:
         "hour",
         F.col("trips").cast("long"),
         dollars("revenue_cents").alias("total_revenue"),
-        rounded_mean("distance_cents", "trips").alias("avg_distance"),
+        rounded_mean("distance_sum", "distance_n").alias("avg_distance"),
     )
 
 

@@ -77,3 +77,15 @@ def test_zone_text_copied_exactly(spark):
     zones = [(1, " harbor View ", "A", "core zone"), (2, "Oakridge", "B", "Ring Zone")]
     out = enrich_zones(trips_df(spark, [trip()]), zones_df(spark, zones)).first()
     assert out["pickup_borough"] == " harbor View " and out["pickup_service_zone"] == "core zone"
+
+
+def test_elapsed_time_ignores_daylight_saving_of_the_session_zone(spark):
+    from farebox.functions.time import elapsed_minutes
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        trip = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:00' AS a, timestamp_ntz'2025-03-09 03:10:00' AS b")
+        assert trip.select(elapsed_minutes("a", "b"), elapsed_minutes("b", "a")).first()[:] == (40, -40)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -61,6 +61,14 @@ def envelope(payload: str) -> str:
 
 # Made-up message bodies for the test, covering each way a message can fail.
 HANDMADE = [
+    # Made-up malformed messages: line ends in values, a message that is a string, text after the JSON, single quotes.
+    envelope('{"year": "2025\\n", "month": "01"}'),
+    envelope('{"year": "2025", "month": "03\\n"}'),
+    '{"message": "{\\"data\\": \\"e30=\\"}"}',
+    envelope("{}") + " trailing",
+    envelope("{}") + "] , [1",
+    envelope('{"year": "2025"} trailing'),
+    envelope("{'year': '2025'}"),
     envelope('{"year": "2025", "month": "02"}'),
     envelope('{"year": 2025, "month": 12}'),
     envelope('{"month": "9"}'),

@@ -60,3 +60,11 @@ def test_amounts_without_a_cent_value_count_as_missing(spark):
     df = spark.createDataFrame([(1, 1.25), (1, float("nan")), (1, float("inf")), (1, 1e300)], "g int, amount double")
     row = df.groupBy("g").agg(sum_cents("amount").alias("s")).first()
     assert row["s"] == 125
+
+
+def test_mean_of_a_measure_is_rounded_once_and_skips_nan(spark):
+    from farebox.functions.money import mean_parts
+
+    rows = spark.createDataFrame([(0.004,), (0.006,), (0.006,), (float("nan"),), (None,)], "miles double")
+    mean = rows.agg(*mean_parts("miles", "miles")).select(rounded_mean("miles_sum", "miles_n"))
+    assert mean.first()[0] == 0.01
