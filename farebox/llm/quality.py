@@ -74,7 +74,7 @@ def fit_labellers(votes: np.ndarray, counts: np.ndarray, steps: int = 50) -> np.
         weight = share.T * counts
         rate = (weight @ objects + 0.01) / (weight @ spoke + 1)
         likelihood = objects @ np.log(rate).T + (spoke & ~objects) @ np.log1p(-rate).T
-        likelihood += np.log((weight.sum(axis=1) + 0.01) / counts.sum())
+        likelihood += np.log((weight.sum(axis=1) + 0.01) / max(counts.sum(), 1))
         share = np.exp(likelihood - likelihood.max(axis=1, keepdims=True))
     return 1 - share[:, 0] / share.sum(axis=1)
 

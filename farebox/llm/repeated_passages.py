@@ -54,8 +54,11 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     windows = np.diff(np.append(first, len(start)))
     inner = windows > grams
     short = np.flatnonzero(~inner)
-    at, run = ranges(start[first[short]], start[first[short]] + windows[short] + grams - 1)
-    inner[short] = np.bincount(run, gram[at] == value[first[short]][run], len(short)) > 1
+    if len(short):
+        reach = windows[short] + grams - 1
+        at, _ = ranges(start[first[short]], start[first[short]] + reach)
+        again = gram[at] == np.repeat(value[first[short]], reach)
+        inner[short] = np.add.reduceat(again, np.cumsum(reach) - reach, dtype=np.int32) > 1
     return mix(value[first]), doc[first], start[first] - offsets[doc[first]], windows, inner
 
 

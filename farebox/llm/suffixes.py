@@ -19,7 +19,7 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     key, padded = np.zeros(len(symbols), dtype=np.int64), np.append(rank, np.zeros(reach, dtype=np.int64))
     for i in range(reach):
         key = (key << bits) | padded[i : i + len(symbols)]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     ranked = key[order]
     new = np.ones(len(symbols), dtype=bool)
     new[1:] = ranked[1:] != ranked[:-1]
@@ -29,7 +29,7 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         place[order], place[-1] = group, -1
         tied = np.flatnonzero(~new | ~np.append(new[1:], True))
         later = place[np.minimum(order[tied] + reach, len(symbols))]
-        again = np.lexsort((later, group[tied]))
+        again = np.argsort(group[tied] * (len(symbols) + 2) + later + 1)
         order[tied] = order[tied][again]
         later, own = later[again], group[tied]
         new[tied[1:]] |= (later[1:] != later[:-1]) | (own[1:] != own[:-1])

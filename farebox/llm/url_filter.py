@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from farebox.llm.tables import stored
 
@@ -79,7 +78,7 @@ def log_ratios(windows: DataFrame) -> DataFrame:
 
 
 def best_threshold(scores: DataFrame) -> float:
-    """The score, to a hundredth, that best separates ``accepted`` from other URLs (0 if either is missing).
+    """The score that best separates ``accepted`` from other URLs (0 if either is missing).
 
     Both kinds weigh the same, whatever their numbers; among equals the threshold nearest to 0 wins.
     """
@@ -89,7 +88,9 @@ def best_threshold(scores: DataFrame) -> float:
     below = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     everywhere = Window.partitionBy()
     share = {c: F.coalesce(F.sum(c).over(below), F.lit(0)) / F.nullif(F.sum(c).over(everywhere), F.lit(0)) for c in ("good", "bad")}
-    best = bins.select("at", (share["bad"] - share["good"]).alias("gain")).where("gain IS NOT NULL")
+    # Halfway between the scores on either side.
+    middle = F.coalesce((F.col("at") + F.lag("at").over(Window.orderBy("at"))) / 2, "at").alias("at")
+    best = bins.select(middle, (share["bad"] - share["good"]).alias("gain")).where("gain IS NOT NULL")
     found = best.orderBy(F.desc("gain"), F.abs("at"), "at").first()
     return found["at"] if found else 0.0
 
