@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
@@ -24,6 +24,8 @@ ZONE_CATEGORIES = ("dropoff_borough",)
 ZONE_INPUTS = (*ZONE_NUMERIC, *ZONE_CATEGORIES)
 PREDICTED = f"predicted_{ZONE_LABEL}"
 PROBS = f"{PREDICTED}_probs"
+# Trips that a training row stands for.
+TRIPS = "_trips"
 
 
 def zone_training_rows(features: DataFrame) -> DataFrame:
@@ -42,6 +44,7 @@ def _classifier_pipeline(coder, indicator_cols: list[str], labels: list[str], bo
             LogisticRegression(
                 featuresCol="features",
                 labelCol="_label",
+                weightCol=TRIPS,
                 family="multinomial",
                 regParam=0.0,
                 maxIter=max_iter,
@@ -56,27 +59,28 @@ def _classifier_pipeline(coder, indicator_cols: list[str], labels: list[str], bo
 def training_accuracy(model: PipelineModel, indexed: DataFrame) -> tuple[float, float]:
     """(accuracy of ``model``, share of the most frequent label) on indexed training rows."""
     scored = model.transform(indexed)
-    hits = scored.agg(F.avg((F.col("prediction") == F.col("_label")).cast("double"))).first()[0]
-    counts = indexed.groupBy("_label").count().agg(F.max("count"), F.sum("count")).first()
-    return float(hits), counts[0] / counts[1]
+    hits = scored.agg(F.sum(F.when(F.col("prediction") == F.col("_label"), F.col(TRIPS)).otherwise(0))).first()[0]
+    counts = indexed.groupBy("_label").agg(F.sum(TRIPS).alias("n")).agg(F.max("n"), F.sum("n")).first()
+    return hits / counts[1], counts[0] / counts[1]
 
 
 def fit_zone_classifier(features: DataFrame, max_iter: int = 100, baseline: bool = False) -> PipelineModel:
     """Fit the classifier on feature rows with a non-NULL service zone.
 
-    The training rows are persisted for the optimizer's passes and released
-    afterwards. A fit that scores below always answering the most frequent zone
+    Equal rows are counted and train as one row with that weight, so the
+    optimizer's passes read far fewer rows than there are trips; they are
+    persisted for it and released afterwards. A fit that scores below always answering the most frequent zone
     raises an error with both accuracies. ``baseline=True`` fits that rule
     instead: feature weights are zero, and every row gets the label frequencies
     as probabilities.
     """
-    training = zone_training_rows(features).select(*ZONE_INPUTS, ZONE_LABEL).persist()
+    rows = zone_training_rows(features).groupBy(*ZONE_INPUTS, ZONE_LABEL)
+    training = rows.agg(F.count(F.lit(1)).cast("double").alias(TRIPS)).persist()
     try:
         coder, indicator_cols = indicator_stage(category_levels(training, ZONE_CATEGORIES))
-        indexer = StringIndexer(inputCol=ZONE_LABEL, outputCol="_label", stringOrderType="frequencyDesc")
-        label_model = indexer.fit(training)
-        labels = list(label_model.labels)
-        indexed = label_model.transform(training)
+        frequent_first = training.groupBy(ZONE_LABEL).agg(F.sum(TRIPS).alias("n")).orderBy(F.desc("n"), ZONE_LABEL)
+        labels = [r[ZONE_LABEL] for r in frequent_first.collect()]
+        indexed = StringIndexerModel.from_labels(labels, inputCol=ZONE_LABEL, outputCol="_label").transform(training)
         if not baseline:
             model = _classifier_pipeline(coder, indicator_cols, labels, max_iter=max_iter).fit(indexed)
             accuracy, majority = training_accuracy(model, indexed)

@@ -31,6 +31,21 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFr
     ).select("m.metric", "m.value")
 
 
+def regression_metrics_by(scored: DataFrame, by: str, label: str, prediction: str) -> DataFrame:
+    """Per value of ``by``: its rows, ``mae``, ``rmse`` and ``r2``.
+
+    ``r2`` compares with the group's own mean and is NULL where all labels are equal.
+    """
+    err = F.col(prediction) - F.col(label)
+    varies = F.min(label) < F.max(label)
+    return scored.groupBy(by).agg(
+        F.count(F.lit(1)).alias("feature_rows"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.when(varies, 1 - F.avg(err * err) / F.nullif(F.var_pop(label), F.lit(0.0))).alias("r2"),
+    )
+
+
 def classification_metrics(scored: DataFrame, label: str, prediction: str, probs: str) -> DataFrame:
     """``accuracy``, ``weighted_f1`` and ``log_loss`` over rows with a known label.
 

@@ -15,12 +15,12 @@ MAX_TOTAL = 300
 CANCELLATION_MAX_SECS = 60
 
 
-def derive_features(enriched: DataFrame) -> DataFrame:
+def derive_features(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ten feature columns of each enriched trip, before any filter.
 
     Passenger counts are rounded half away from zero before the integer cast
     (2.5 riders become 3); ``is_cancellation`` flags zero-distance trips of at
-    most a minute.
+    most a minute. Trip columns named in ``keep`` follow.
     """
     minutes = elapsed_minutes()
     return enriched.select(
@@ -38,6 +38,7 @@ def derive_features(enriched: DataFrame) -> DataFrame:
                 (F.col("trip_distance") == 0) & (elapsed_seconds() <= CANCELLATION_MAX_SECS), F.lit(False)
             )
         ).alias("is_cancellation"),
+        *keep,
     )
 
 
@@ -47,13 +48,15 @@ def ml_ready_features(
     min_duration: int = MIN_DURATION_MINS,
     max_duration: int = MAX_DURATION_MINS,
     max_total: float = MAX_TOTAL,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Features of plausible curated trips whose boroughs are known at both ends.
 
     Keeps distance >= 0, 0 < total < 300, duration 1 to 120 minutes and
-    non-NULL boroughs; NULL service zones stay. Repeated trips stay.
+    non-NULL boroughs; NULL service zones stay. Repeated trips stay. Trip
+    columns named in ``keep`` follow the features.
     """
-    features = derive_features(enrich_zones(trips, zones))
+    features = derive_features(enrich_zones(trips, zones), keep)
     return features.where(
         (F.col("trip_distance") >= 0)
         & (F.col("total_amount") > 0)
@@ -61,4 +64,4 @@ def ml_ready_features(
         & F.col("trip_duration_mins").between(min_duration, max_duration)
         & F.col("pickup_borough").isNotNull()
         & F.col("dropoff_borough").isNotNull()
-    ).select(*FEATURE_COLUMNS)
+    ).select(*FEATURE_COLUMNS, *keep)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.rules import DEFAULT_YEAR, reject_reason
@@ -31,32 +31,42 @@ def curation_rejects_by_rule(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
     )
 
 
-def raw_file_audit(feed: DataFrame) -> DataFrame:
+def raw_file_audit(feed: DataFrame, row_hash: Column | None = None) -> DataFrame:
     """Per monthly file: rows, missing pickups, out-of-month rows, repeated rows, pickup span.
 
-    Repeated rows are counted exactly: rows are grouped on every column (NULL
-    equal to NULL) within their file, and each group adds its size minus one.
-    That grouping carries only a count; year, month and the out-of-month test
-    derive from its keys afterwards, so the file is read once and each distinct
-    row travels once through the shuffle.
+    Repeated rows are counted exactly, with NULL equal to NULL: equal rows share
+    a hash, so hashes are counted first, and only rows whose hash occurs more
+    than once in their file are compared on all columns. So the shuffle of all
+    rows carries no more than a hash. ``row_hash`` replaces the hash of all columns.
     """
     cols = [c for c in feed.columns if c != SOURCE_FILE]
-    distinct_rows = with_file_year_month(
-        feed.groupBy(SOURCE_FILE, *cols).agg(F.count(F.lit(1)).alias("_copies"))
+    hashed = feed.withColumn("_hash", F.xxhash64(*cols) if row_hash is None else row_hash)
+    counts = hashed.groupBy(F.col(SOURCE_FILE).alias("_in"), F.col("_hash").alias("_same")).count()
+    suspects = counts.where("count > 1").select("_in", "_same")
+    on = F.col(SOURCE_FILE).eqNullSafe(F.col("_in")) & (F.col("_hash") == F.col("_same"))
+    repeats = (
+        hashed.join(suspects, on, "left_semi")
+        .groupBy(SOURCE_FILE, *cols)
+        .agg((F.count(F.lit(1)) - 1).alias("_more"))
+        .groupBy(F.col(SOURCE_FILE).alias("_file"))
+        .agg(F.sum("_more").alias("_more"))
     )
     pickup = F.col(PICKUP)
     in_file_month = (F.year(pickup) == F.col("year")) & (F.month(pickup) == F.col("month"))
     out_of_month = pickup.isNotNull() & ~F.coalesce(in_file_month, F.lit(False))
-    return (
-        distinct_rows.groupBy(SOURCE_FILE, "year", "month")
+    files = (
+        with_file_year_month(feed)
+        .groupBy(SOURCE_FILE, "year", "month")
         .agg(
-            F.sum("_copies").cast("long").alias("row_count"),
-            F.sum(F.when(pickup.isNull(), F.col("_copies")).otherwise(0)).cast("long").alias("null_pickups"),
-            F.sum(F.when(out_of_month, F.col("_copies")).otherwise(0)).cast("long").alias("out_of_month_rows"),
-            F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(pickup.isNull()).alias("null_pickups"),
+            F.count_if(out_of_month).alias("out_of_month_rows"),
             F.min(pickup).alias("min_pickup"),
             F.max(pickup).alias("max_pickup"),
         )
+    )
+    return (
+        files.join(repeats, F.col(SOURCE_FILE).eqNullSafe(F.col("_file")), "left")
         .select(
             SOURCE_FILE,
             "year",
@@ -64,7 +74,7 @@ def raw_file_audit(feed: DataFrame) -> DataFrame:
             "row_count",
             "null_pickups",
             "out_of_month_rows",
-            "repeated_rows",
+            F.coalesce("_more", F.lit(0)).cast("long").alias("repeated_rows"),
             "min_pickup",
             "max_pickup",
         )

@@ -15,12 +15,23 @@ from farebox.plans.tables import (
     CURATED_TRIPS_CTE_SQL,
     RAW_ALL_YEARS_CTE_SQL,
     TRIP_COLUMN_LIST_SQL,
+    TRIP_RECORDS,
     curated_trips,
     fresh_dir,
+    lake_dir,
+    table_path,
     trip_feed,
     trip_records,
 )
-from farebox.sources.lake import read_curated, read_curated_dates, read_quarantine, write_curated, write_quarantine
+from farebox.sources.lake import (
+    is_complete,
+    read_curated,
+    read_curated_dates,
+    read_quarantine,
+    write_curated,
+    write_quarantine,
+    write_tasks,
+)
 from farebox.sources.layout import conform_trips
 from farebox.sources.raw_zone import feed_year, scan_raw_all_years, with_file_year_month
 
@@ -35,10 +46,18 @@ def build_curated_trips(
 ) -> DataFrame:
     """Write the curated table (partitioned by pickup date) and return it read back."""
     path = path or f"{fresh_dir(spark, 'curated')}/trips_curated"
-    write_curated(curated_trips(spark, data_dir, year), path)
+    write_curated(curated_trips(spark, data_dir, year), path, write_tasks(spark, table_path(data_dir, TRIP_RECORDS)))
     return read_curated(spark, path)
 
 
+def stored_curated(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> str:
+    """Folder of the lake's curated table, which is built first if these trips have none yet."""
+    path = f"{lake_dir(spark, data_dir)}/trips_curated-{year}"
+    if not is_complete(spark, path):
+        build_curated_trips(spark, data_dir, year, path)
+    return path
+
+
 def curated_trips_for_dates(
     spark: SparkSession,
     data_dir: str,
@@ -46,10 +65,8 @@ def curated_trips_for_dates(
     end_date: dt.date | str = "2025-03-07",
     year: int = DEFAULT_YEAR,
 ) -> DataFrame:
-    """Build the curated table, then read only the date folders in ``[start, end]``."""
-    path = f"{fresh_dir(spark, 'curated')}/trips_curated"
-    write_curated(curated_trips(spark, data_dir, year), path)
-    return read_curated_dates(spark, path, start_date, end_date)
+    """The stored curated trips of the date folders in ``[start, end]``; no other folder is read."""
+    return read_curated_dates(spark, stored_curated(spark, data_dir, year), start_date, end_date)
 
 
 def curate_trips_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +82,21 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str, year: int = DE
     """
     base = fresh_dir(spark, "quarantine")
     feed = with_file_year_month(feed_year(conform_trips(trip_records(spark, data_dir)), year))
-    write_curated(curate(feed, year), f"{base}/trips_curated")
-    write_quarantine(rejected_trips(feed, year), f"{base}/trips_quarantine")
+    tasks = write_tasks(spark, table_path(data_dir, TRIP_RECORDS))
+    write_curated(curate(feed, year), f"{base}/trips_curated", tasks)
+    write_quarantine(rejected_trips(feed, year), f"{base}/trips_quarantine", tasks)
     return read_quarantine(spark, f"{base}/trips_quarantine")
 
 
+def stored_quarantine(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The lake's quarantine table, which is written first if these trips have none yet."""
+    path = f"{lake_dir(spark, data_dir)}/trips_quarantine-{year}"
+    if not is_complete(spark, path):
+        feed = feed_year(conform_trips(trip_records(spark, data_dir)), year)
+        write_quarantine(rejected_trips(feed, year), path, write_tasks(spark, table_path(data_dir, TRIP_RECORDS)))
+    return read_quarantine(spark, path)
+
+
 def curation_rejects_by_rule(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Rejected rows per monthly file and broken rule, with each file's total rows."""
     return rejects_by_rule(conform_trips(trip_records(spark, data_dir)), year)

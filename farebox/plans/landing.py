@@ -22,7 +22,7 @@ from farebox.plans.tables import (
 from farebox.sources import raw_zone
 from farebox.sources.ingest import accepted_months
 from farebox.sources.ingest import decode_ingest_requests as decode
-from farebox.sources.lake import read_curated, write_curated
+from farebox.sources.lake import read_curated, write_curated, write_tasks
 from farebox.sources.layout import union_conformed
 
 LANDING_SCHEMA = T.StructType(
@@ -109,7 +109,8 @@ def refresh_month(
     raw_zone.land_months(spark, feed, raw, [(year, m) for m in [month, *backfill]])
     months = sorted(m for m in have | {month, *backfill} if m <= month)
     landed = raw_zone.read_raw_months(spark, raw, year, months)
-    write_curated(curate(landed, year), curated_path)
+    tasks = write_tasks(spark, *[raw_zone.month_path(raw, year, m) for m in months])
+    write_curated(curate(landed, year), curated_path, tasks)
     return read_curated(spark, curated_path)
 
 

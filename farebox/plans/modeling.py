@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.models import classifier, evaluate, linear, scoring
 from farebox.operators.curate import curate_trips_basic as curate_basic
+from farebox.operators.ordering import small_sorted
 from farebox.plans.tables import fresh_dir, lake_dir, trip_feed
 from farebox.plans.zones import build_ml_ready
 from farebox.plans.zones import ml_ready_features as features_of
+from farebox.sources.lake import is_complete
 from farebox.sources.raw_zone import scan_raw_all_years
 
 FARE_MODEL = "fare_prediction_model"
@@ -31,8 +33,9 @@ DURATION_VIEW = scoring.DURATION_VIEW
 ZONE_VIEW = scoring.ZONE_VIEW
 
 
-def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{lake_dir(spark, data_dir)}/models/{name}"
+def model_path(spark: SparkSession, data_dir: str, name: str, year: int | None = None) -> str:
+    """Folder of a stored model; those trained on one year's trips have one for each year."""
+    return f"{lake_dir(spark, data_dir)}/models/{name}" + (f"-{year}" if year else "")
 
 
 def _store(model: PipelineModel, path: str) -> PipelineModel:
@@ -40,15 +43,11 @@ def _store(model: PipelineModel, path: str) -> PipelineModel:
     return model
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str, train) -> PipelineModel:
+def _stored(spark: SparkSession, data_dir: str, name: str, train, year: int) -> PipelineModel:
     """Load a stored model, training and storing it first if none exists."""
-    path = model_path(spark, data_dir, name)
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc) and "FileNotFound" not in str(exc):
-            raise
-    train(spark, data_dir)
+    path = model_path(spark, data_dir, name, year)
+    if not is_complete(spark, f"{path}/metadata"):
+        train(spark, data_dir, year)
     return PipelineModel.load(path)
 
 
@@ -58,33 +57,26 @@ def _stored(spark: SparkSession, data_dir: str, name: str, train) -> PipelineMod
 def train_fare_model(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Fit the total-amount model on the feature table, store it, return its coefficients."""
     model = linear.fit_linear_model(features_of(spark, data_dir, year), linear.FARE_LABEL)
-    _store(model, model_path(spark, data_dir, FARE_MODEL))
+    _store(model, model_path(spark, data_dir, FARE_MODEL, year))
     return linear.coefficient_table(spark, model)
 
 
 def train_duration_model(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Fit the duration model on the feature table, store it, return its coefficients."""
     model = linear.fit_linear_model(features_of(spark, data_dir, year), linear.DURATION_LABEL)
-    _store(model, model_path(spark, data_dir, DURATION_MODEL))
+    _store(model, model_path(spark, data_dir, DURATION_MODEL, year))
     return linear.coefficient_table(spark, model)
 
 
 def train_pickup_zone_classifier(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Fit the service-zone classifier, store it, return each training label's row count."""
-    feats = features_of(spark, data_dir, year).persist()
-    try:
-        model = classifier.fit_zone_classifier(feats)
-        _store(model, model_path(spark, data_dir, ZONE_MODEL))
-        counts = (
-            classifier.zone_training_rows(feats)
-            .groupBy(classifier.ZONE_LABEL)
-            .agg(F.count(F.lit(1)).alias("training_rows"))
-            .collect()
-        )
-    finally:
-        feats.unpersist()
-    return spark.createDataFrame(
-        sorted((r[0], r[1]) for r in counts), "pickup_service_zone string, training_rows bigint"
+    feats = features_of(spark, data_dir, year)
+    _store(classifier.fit_zone_classifier(feats), model_path(spark, data_dir, ZONE_MODEL, year))
+    labelled = classifier.zone_training_rows(feats)
+    return (
+        labelled.groupBy(classifier.ZONE_LABEL)
+        .agg(F.count(F.lit(1)).alias("training_rows"))
+        .transform(small_sorted, classifier.ZONE_LABEL)
     )
 
 
@@ -99,21 +91,26 @@ def train_fare_model_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
+def stored_fare_model(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> PipelineModel:
+    """The stored fare model, trained first if there is none."""
+    return _stored(spark, data_dir, FARE_MODEL, train_fare_model, year)
+
+
 def predict_fare(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Score every feature row with the stored fare model; publish ``predicted_fare_view``."""
-    model = _stored(spark, data_dir, FARE_MODEL, train_fare_model)
+    model = stored_fare_model(spark, data_dir, year)
     return scoring.predict_fare(model, features_of(spark, data_dir, year))
 
 
 def predict_duration(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Score every feature row with the stored duration model; publish ``predicted_duration_view``."""
-    model = _stored(spark, data_dir, DURATION_MODEL, train_duration_model)
+    model = _stored(spark, data_dir, DURATION_MODEL, train_duration_model, year)
     return scoring.predict_duration(model, features_of(spark, data_dir, year))
 
 
 def predict_pickup_zone(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Score every feature row with the stored classifier; publish ``predicted_pickup_zone_view``."""
-    model = _stored(spark, data_dir, ZONE_MODEL, train_pickup_zone_classifier)
+    model = _stored(spark, data_dir, ZONE_MODEL, train_pickup_zone_classifier, year)
     return scoring.predict_pickup_zone(model, features_of(spark, data_dir, year))
 
 
@@ -122,21 +119,21 @@ def predict_pickup_zone(spark: SparkSession, data_dir: str, year: int = DEFAULT_
 
 def evaluate_fare_model(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """MAE, RMSE and R² of the stored fare model over the feature table."""
-    model = _stored(spark, data_dir, FARE_MODEL, train_fare_model)
+    model = stored_fare_model(spark, data_dir, year)
     scored = model.transform(features_of(spark, data_dir, year))
     return evaluate.regression_metrics(scored, linear.FARE_LABEL, f"predicted_{linear.FARE_LABEL}")
 
 
 def evaluate_duration_model(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """MAE, RMSE and R² of the stored duration model over the feature table."""
-    model = _stored(spark, data_dir, DURATION_MODEL, train_duration_model)
+    model = _stored(spark, data_dir, DURATION_MODEL, train_duration_model, year)
     scored = model.transform(features_of(spark, data_dir, year))
     return evaluate.regression_metrics(scored, linear.DURATION_LABEL, f"predicted_{linear.DURATION_LABEL}")
 
 
 def evaluate_pickup_zone_classifier(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Accuracy, weighted F1 and log loss of the stored classifier on labelled rows."""
-    model = _stored(spark, data_dir, ZONE_MODEL, train_pickup_zone_classifier)
+    model = _stored(spark, data_dir, ZONE_MODEL, train_pickup_zone_classifier, year)
     scored = classifier.predict_zone(model, features_of(spark, data_dir, year), keep=(classifier.ZONE_LABEL,))
     return _zone_metrics(scored)
 
@@ -160,7 +157,7 @@ def train_and_score_models(spark: SparkSession, data_dir: str, year: int = DEFAU
     }
     with ThreadPoolExecutor(max_workers=len(fits)) as pool:
         futures = {name: pool.submit(fit) for name, fit in fits.items()}
-        models = {name: _store(f.result(), model_path(spark, data_dir, name)) for name, f in futures.items()}
+        models = {name: _store(f.result(), model_path(spark, data_dir, name, year)) for name, f in futures.items()}
     fare, duration, zone = models[FARE_MODEL], models[DURATION_MODEL], models[ZONE_MODEL]
     scoring.predict_fare(fare, feats)
     scoring.predict_duration(duration, feats)

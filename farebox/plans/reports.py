@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.operators import approx, reports
-from farebox.plans.tables import CURATED_TRIPS_CTE_SQL, curated_trips, fresh_dir
-from farebox.sources.lake import read_curated, read_curated_dates, write_curated
+from farebox.plans.tables import CURATED_TRIPS_CTE_SQL, TRIP_RECORDS, curated_trips, fresh_dir, table_path
+from farebox.sources.lake import read_curated, read_curated_dates, write_curated, write_tasks
 
 
 def fare_per_mile_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,9 @@ def run_all_reports(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
     """Build the curated table once, then refresh every dashboard report from it."""
     base = fresh_dir(spark, "reports")
     curated_path = f"{base}/trips_curated"
-    write_curated(curated_trips(spark, data_dir, year), curated_path)
+    write_curated(
+        curated_trips(spark, data_dir, year), curated_path, write_tasks(spark, table_path(data_dir, TRIP_RECORDS))
+    )
     return refresh_reports(spark, curated_path, f"{base}/reports").orderBy(F.col("report"))
 
 

@@ -23,9 +23,13 @@ INGEST_REQUESTS = "ingest_requests"
 MODEL_FORMAT = "v1"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a data folder (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def data_version(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = (
     Files are listed, never read, and the fingerprint is summed by Spark, so
     only one row reaches the driver however many files a table has.
     """
-    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables]
+    paths = [table_path(data_dir, t) for t in tables]
     listing = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
     row = listing.agg(
         F.count(F.lit(1)).alias("files"),
@@ -75,7 +79,7 @@ def data_version(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = (
 
 
 def lake_dir(spark: SparkSession, data_dir: str) -> str:
-    """The lake folder for one version of a data folder's tables (holds models).
+    """The lake folder for one version of a data folder's tables (holds models and stored tables).
 
     Stable while the tables are unchanged, so a stored model is found again;
     new or rewritten input files give a new folder, so a model trained on

@@ -10,7 +10,9 @@ only some dates would drop rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,29 @@ from farebox.functions.time import date_of
 from farebox.schema import CURATED_SCHEMA, FEATURE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 
 CLUSTER_COLUMNS = ("PULocationID", "DOLocationID")
+BYTES_PER_WRITE_TASK = 256 * 1024 * 1024
+
+
+def write_tasks(spark: SparkSession, *inputs: str) -> int:
+    """How many tasks should write a table made from the files under ``inputs``.
+
+    One for every 256 MB of input, and at least ``spark.sql.shuffle.partitions``.
+    Files are listed, not read.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(inputs))
+    size = listing.agg(F.sum("length")).first()[0] or 0
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BYTES_PER_WRITE_TASK))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end, by the marker that Spark leaves last."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
 def with_pickup_date(trips: DataFrame) -> DataFrame:
@@ -35,8 +60,8 @@ def write_curated(curated: DataFrame, path: str, partitions: int | None = None)
     in one. Rows are then sorted within each task, so every file is clustered by
     location pair, and each task writes a few large files for its dates.
     ``partitions`` sets the number of write tasks and defaults to the session's
-    ``spark.sql.shuffle.partitions``; size either so each task writes a few
-    hundred MB. The count is fixed rather than left to adaptive coalescing,
+    ``spark.sql.shuffle.partitions``; :func:`write_tasks` gives a number that
+    grows with the input. The count is fixed rather than left to adaptive coalescing,
     which would merge a small table into one task that then writes every date
     folder alone.
     """

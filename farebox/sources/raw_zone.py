@@ -202,3 +202,31 @@ def read_raw_months(spark: SparkSession, raw: str, year: int, months: list[int])
     df = spark.read.schema(TRIP_SCHEMA).parquet(*paths)
     df = df.withColumn(SOURCE_FILE, F.regexp_extract(F.col("_metadata.file_path"), f"({FILE_NAME_PATTERN})", 1))
     return with_file_year_month(df).select(*RAW_SCHEMA.fieldNames(), SOURCE_FILE)
+
+
+def month_inventory(spark: SparkSession, raw: str) -> DataFrame:
+    """Per landed month: its name, number of data files, their bytes and rows.
+
+    Sizes come from a listing and rows from the files' footers; no column is read.
+    """
+    months = f"{raw.rstrip('/')}/{FILE_PREFIX}*.parquet"
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(months)
+    files = listing.groupBy(F.regexp_extract("path", f"({FILE_NAME_PATTERN})", 1).alias(SOURCE_FILE)).agg(
+        F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("total_bytes")
+    )
+    path = F.col("_metadata.file_path")
+    rows = (
+        spark.read.schema(TRIP_SCHEMA)
+        .parquet(months)
+        .groupBy(F.regexp_extract(path, f"({FILE_NAME_PATTERN})", 1).alias(SOURCE_FILE))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    found = with_file_year_month(files.join(rows, SOURCE_FILE, "left"))
+    return found.select(
+        "year",
+        "month",
+        F.col(SOURCE_FILE).alias("file_name"),
+        "file_count",
+        "total_bytes",
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+    )

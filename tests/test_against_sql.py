@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import curation, landing, reports, zones
+from farebox.plans import curation, landing, monitoring, reports, zones
 from tests.oracle import assert_rows_match
 
 CASES = [
@@ -49,6 +49,11 @@ CASES = [
         reports.DAILY_REVENUE_BY_PAYMENT_TYPE_SQL,
         True,
     ),
+    ("report_for_dates", monitoring.report_for_dates, monitoring.REVENUE_OF_FIRST_MARCH_WEEK_SQL, True),
+    ("quarantine_summary_by_month", monitoring.quarantine_summary_by_month, monitoring.QUARANTINE_BY_MONTH_SQL, False),
+    ("deduplicate_curated_trips", monitoring.deduplicate_curated_trips, monitoring.TRIPS_ONCE_SQL, False),
+    ("year_over_year_by_month", monitoring.year_over_year_by_month, monitoring.YEAR_OVER_YEAR_SQL, True),
+    ("publish_checked_months", monitoring.publish_checked_months, monitoring.CHECKED_MONTHS_SQL, False),
 ]
 
 

@@ -42,6 +42,12 @@ def test_audit_counts_repeats_with_nulls_equal(spark):
     assert april["row_count"] == 1 and april["out_of_month_rows"] == 1 and april["repeated_rows"] == 0
 
 
+def test_audit_compares_rows_that_share_a_hash(spark):
+    rows = [trip(), trip(), trip(tip_amount=3.0), trip(tip_amount=None)]
+    out = raw_file_audit(trips_df(spark, rows, source_file=MARCH), row_hash=F.lit(7)).first()
+    assert (out["row_count"], out["repeated_rows"]) == (4, 1)
+
+
 def test_rejects_and_kept_rows_add_up_per_file(spark, odd):
     feed = conform_trips(trip_records(spark, odd))
     rejects = {
