@@ -4,7 +4,7 @@
 
 ``JOB`` is a job name from ``farebox.plans`` (for example ``rush_hour`` or
 ``build_curated_trips``). The result is shown, or written as Parquet to
-``--out``, replacing what is there.
+``--out``, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import importlib
 
 from farebox.session import build_session
 
-JOB_MODULES = ("curation", "landing", "zones", "reports", "modeling")
+JOB_MODULES = ("curation", "landing", "zones", "reports", "modeling", "monitoring")
 
 
 def find_job(name: str):
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = job(spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
