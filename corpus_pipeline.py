@@ -36,10 +36,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def passages_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 100 bytes and more that occurred before; a character cut in two goes whole."""
-    left = without_repeats(docs)
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(text, "�", "")).otherwise(text)
-    left = left.select("document.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    left = without_repeats(docs, whole_characters=True)
+    left = left.select("document.*", F.col("kept").cast("string").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
     return left.select(*docs.columns)
 
 

@@ -237,7 +237,16 @@ def _match(length: int):
     return match
 
 
-def _remove(length: int):
+def widen(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """A stretch of UTF-8 bytes that takes in the characters it begins and ends within."""
+    while 0 < start < len(data) and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def _remove(length: int, whole_characters: bool):
     """What is left of each document without its repeated windows."""
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,8 +261,13 @@ def _remove(length: int):
                     start, last = start[order], np.maximum.accumulate((start + windows + length - 1)[order])
                     new = np.append(True, start[1:] > last[:-1])
                     for a, b in zip(start[new].tolist(), last[np.append(new[1:], True)].tolist(), strict=True):
-                        kept.append(data[end:a])
-                        own.append({"start": a, "end": b})
+                        if whole_characters:
+                            a, b = widen(data, a, b)
+                        if own and a <= end:
+                            own[-1]["end"] = b
+                        else:
+                            kept.append(data[end:a])
+                            own.append({"start": a, "end": b})
                         end = b
                 kept.append(data[end:])
                 sizes.append(len(data))
@@ -270,15 +284,16 @@ def _remove(length: int):
     return remove
 
 
-def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or before it in the same
     one; strings overlap freely and are judged on the documents as given.
     Returns doc_id, n_bytes, n_removed, spans (start and end of each removed
     stretch), kept (the remaining UTF-8 bytes) and document (all other columns
-    of the row). Texts shorter than
-    ``length``, empty and null ones stay as they are.
+    of the row). Texts shorter than ``length`` and empty ones stay as they are;
+    null counts as empty. With ``whole_characters``, a character of which a byte
+    goes is removed whole, so that what remains is valid text.
 
     Windows are first grouped by an anchor that equal windows share. Runs of
     windows whose anchor occurs once in the corpus are unique. The others are
@@ -315,7 +330,7 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     joined = whole.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats", "document")
     kind = joined.schema["document"].dataType.simpleString()
     return joined.mapInArrow(
-        _remove(length),
+        _remove(length, whole_characters),
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary, "
         f"document {kind}",
     )
