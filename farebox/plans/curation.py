@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.functions.rules import DEFAULT_YEAR
+from farebox.functions.rules import DEFAULT_YEAR, passes_curation
+from farebox.functions.time import date_of
 from farebox.operators.curate import curate_trips as curate
 from farebox.operators.curate import curate_trips_basic as curate_basic
 from farebox.operators.curate import rejected_trips
@@ -23,17 +24,28 @@ from farebox.plans.tables import (
     trip_feed,
     trip_records,
 )
+from farebox.schema import TRIP_COLUMNS
 from farebox.sources.lake import (
     is_complete,
     read_curated,
     read_curated_dates,
+    read_deliveries,
     read_quarantine,
+    replace_delivery,
     write_curated,
     write_quarantine,
     write_tasks,
 )
-from farebox.sources.layout import conform_trips
-from farebox.sources.raw_zone import feed_year, scan_raw_all_years, with_file_year_month
+from farebox.sources.layout import SOURCE_FILE, conform_trips
+from farebox.sources.raw_zone import (
+    MonthNotAvailable,
+    feed_month,
+    feed_year,
+    month_available,
+    month_file_name,
+    scan_raw_all_years,
+    with_file_year_month,
+)
 
 
 def curate_trips(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -69,6 +81,27 @@ def curated_trips_for_dates(
     return read_curated_dates(spark, stored_curated(spark, data_dir, year), start_date, end_date)
 
 
+def build_deliveries(feed: DataFrame, path: str, year: int = DEFAULT_YEAR, partitions: int | None = None) -> None:
+    """Write the curated table of a trip feed so that each trip keeps its monthly file's name."""
+    kept = feed_year(conform_trips(feed), year).where(passes_curation(year))
+    write_curated(kept.select(*TRIP_COLUMNS, date_of().alias("pickup_date"), SOURCE_FILE), path, partitions)
+
+
+def replace_corrected_month(
+    spark: SparkSession, feed: DataFrame, path: str, month: int, year: int = DEFAULT_YEAR, partitions: int | None = None
+) -> DataFrame:
+    """Replace a month's faulty trips in the table of :func:`build_deliveries` by those of its corrected file.
+
+    ``feed`` holds the corrected file. A feed without it raises an error and
+    leaves the table as it was. Returns the table read back.
+    """
+    if not month_available(feed, year, month):
+        raise MonthNotAvailable(f"no source file {month_file_name(year, month)}")
+    corrected = curate(conform_trips(feed_month(feed, year, month)), year)
+    replace_delivery(spark, path, month_file_name(year, month), corrected, partitions)
+    return read_deliveries(spark, path)
+
+
 def curate_trips_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The looser curation over the raw files of every year."""
     return curate_basic(scan_raw_all_years(trip_feed(spark, data_dir), view=None))

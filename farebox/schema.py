@@ -45,6 +45,9 @@ RAW_SCHEMA = T.StructType(
 # Curated table: the trip columns plus the pickup date it is partitioned by.
 CURATED_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("pickup_date", T.DateType(), True)])
 
+# Curated table that also keeps the monthly file each trip arrived in.
+DELIVERED_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("source_file", T.StringType(), True)])
+
 # The charge columns of a trip, summed by the fare-components report.
 CHARGE_COLUMNS: tuple[str, ...] = (
     "fare_amount",

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.time import date_of
-from farebox.schema import CURATED_SCHEMA, FEATURE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from farebox.schema import CURATED_SCHEMA, DELIVERED_SCHEMA, FEATURE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from farebox.session import run_dir
 
 CLUSTER_COLUMNS = ("PULocationID", "DOLocationID")
 BYTES_PER_WRITE_TASK = 256 * 1024 * 1024
@@ -51,7 +52,9 @@ def with_pickup_date(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_COLUMNS, date_of().alias("pickup_date"))
 
 
-def write_curated(curated: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_curated(
+    curated: DataFrame, path: str, partitions: int | None = None, only_dates_given: bool = False
+) -> None:
     """Replace the curated table at ``path``, partitioned by date, clustered by location pair.
 
     Rows are range-partitioned on (date, pickup zone, dropoff zone, pickup
@@ -63,7 +66,7 @@ def write_curated(curated: DataFrame, path: str, partitions: int | None = None)
     ``spark.sql.shuffle.partitions``; :func:`write_tasks` gives a number that
     grows with the input. The count is fixed rather than left to adaptive coalescing,
     which would merge a small table into one task that then writes every date
-    folder alone.
+    folder alone. With ``only_dates_given``, dates that ``curated`` lacks stay as they are.
     """
     rows = with_pickup_date(curated) if "pickup_date" not in curated.columns else curated
     keys = ("pickup_date", *CLUSTER_COLUMNS, "tpep_pickup_datetime")
@@ -72,6 +75,7 @@ def write_curated(curated: DataFrame, path: str, partitions: int | None = None)
     (
         ranged.sortWithinPartitions(*keys)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if only_dates_given else "static")
         .partitionBy("pickup_date")
         .parquet(path)
     )
@@ -91,6 +95,40 @@ def read_curated_dates(
     return read_curated(spark, path).where(F.col("pickup_date").between(F.lit(start_d), F.lit(end_d)))
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """A curated table that also names the monthly file of each trip."""
+    return spark.read.schema(DELIVERED_SCHEMA).parquet(path).select(*DELIVERED_SCHEMA.fieldNames())
+
+
+def replace_delivery(
+    spark: SparkSession, path: str, file_name: str, corrected: DataFrame, partitions: int | None = None
+) -> None:
+    """Put ``corrected`` (curated trips) in the place of all trips that ``file_name`` brought to the table at ``path``.
+
+    Only dates on which the old or the new trips lie are rewritten; trips of
+    other files on those dates are kept. What the dates will hold is written
+    aside first, as a table can't be read while it is replaced. Doing it again
+    gives the same table.
+    """
+    table = read_deliveries(spark, path)
+    old = F.col("source_file") == file_name
+    new = with_pickup_date(corrected).withColumn("source_file", F.lit(file_name))
+
+    def dates(rows: DataFrame) -> set[dt.date]:
+        return {r["pickup_date"] for r in rows.select("pickup_date").distinct().collect()}
+
+    before = dates(table.where(old))
+    kept = table.where(F.col("pickup_date").isin(sorted(before | dates(new))) & ~old)
+    aside = run_dir(spark, "corrected-dates")
+    kept.unionByName(new).write.parquet(aside)
+    rows = read_deliveries(spark, aside)
+    write_curated(rows, path, partitions, only_dates_given=True)
+    # A date without rows isn't among those written, so its folder is emptied by itself.
+    nothing = rows.drop("pickup_date").limit(0)
+    for date in sorted(before - dates(rows)):
+        nothing.write.mode("overwrite").parquet(f"{path}/pickup_date={date}")
+
+
 def write_quarantine(rejected: DataFrame, path: str, partitions: int | None = None) -> None:
     """Replace the quarantine table, partitioned by the rule each row broke.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.schema import RAW_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from farebox.session import run_dir
 from farebox.sources.layout import SOURCE_FILE, conform_trips
 
 FILE_PREFIX = "yellow_tripdata_"
@@ -170,10 +171,14 @@ def land_months(
     """Land several months known to be in the feed, a few at a time.
 
     Each month is its own distributed copy into its own folder, so the copies
-    run as concurrent Spark jobs.
+    run as concurrent Spark jobs. The feed is read once, to sort its rows by
+    file; each copy then reads only its own month.
     """
-    for year, month in months:
-        validate_month(year, month)
+    names = [month_file_name(year, month) for year, month in months]
+    if len(names) > 1:
+        by_file = run_dir(spark, "feed-by-file")
+        feed.where(F.col(SOURCE_FILE).isin(names)).write.partitionBy(SOURCE_FILE).parquet(by_file)
+        feed = spark.read.schema(feed.schema).parquet(by_file)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(lambda ym: land_month(spark, feed, raw, ym[0], ym[1], check=False), months))
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators.curate import curate_trips, curate_trips_basic, rejected_trips, with_reject_reason
-from farebox.sources.raw_zone import with_file_year_month
+from farebox.plans.curation import build_deliveries, replace_corrected_month
+from farebox.sources.raw_zone import MonthNotAvailable, with_file_year_month
 from tests.rows import trip, trips_df
 
 
@@ -103,3 +105,27 @@ def test_basic_curation_is_looser(spark):
     assert len(out) == 2
     assert out[0]["year"] == 2024 and out[0]["month"] == 2
     assert "VendorID" not in out[0].asDict() and "pulocationid" in out[0].asDict()
+
+
+def test_a_corrected_file_replaces_only_its_own_trips(spark, tmp_path):
+    march, april = "yellow_tripdata_2025-03.parquet", "yellow_tripdata_2025-04.parquet"
+
+    def on(day, **changes):
+        start = dt.datetime(2025, 3, day, 9)
+        return trip(tpep_pickup_datetime=start, tpep_dropoff_datetime=start + dt.timedelta(minutes=5), **changes)
+
+    others = [on(3, source_file=april), on(3, source_file=april), on(9, source_file=april)]
+    faulty = [on(3), on(4, VendorID=1)]
+    correct = [on(2), on(2), on(3, VendorID=6), on(5, trip_distance=0.0)]
+    path = str(tmp_path / "table")
+    build_deliveries(trips_df(spark, others + faulty, march), path)
+    untouched = sorted((tmp_path / "table" / "pickup_date=2025-03-09").iterdir())
+    feed = trips_df(spark, correct, march)
+    for _ in range(2):
+        rows = replace_corrected_month(spark, feed, path, 3).collect()
+        assert sorted((r.pickup_date.day, r.VendorID, r.source_file) for r in rows) == [
+            (2, 2, march), (2, 2, march), (3, 2, april), (3, 2, april), (3, 6, march), (9, 2, april),
+        ]
+    assert sorted((tmp_path / "table" / "pickup_date=2025-03-09").iterdir()) == untouched
+    with pytest.raises(MonthNotAvailable):
+        replace_corrected_month(spark, feed, path, 5)
