@@ -42,13 +42,14 @@ class CollisionIndex:
         within the radius or the windows hold everything.
         """
         n = len(self.ids)
-        at = np.clip(query @ self.lines, -self.span / 3, self.span / 3) + self.shift
+        at = query @ self.lines + self.shift
         first = np.arange(PROJECTIONS) * n
-        low = high = np.searchsorted(self.sorted, at)
+        # A query far from all vectors may lie among another line's places.
+        low = high = np.clip(np.searchsorted(self.sorted, at), first, first + n)
         counts, distance = np.zeros(n, dtype=np.int32), np.full(n, np.nan)
         radius = self.radius
         while True:
-            reach = min(radius * WINDOW / 2, self.span / 3)
+            reach = radius * WINDOW / 2
             wider = (np.searchsorted(self.sorted, at - reach), np.searchsorted(self.sorted, at + reach, side="right"))
             wider = (np.clip(wider[0], first, low), np.clip(wider[1], high, first + n))
             new, _ = ranges(np.append(wider[0], high), np.append(low, wider[1]))

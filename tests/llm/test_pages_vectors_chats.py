@@ -9,7 +9,7 @@ import numpy as np
 
 from farebox.llm.chat_tree import escape, format_conversations, read_back, unescape
 from farebox.llm.url_filter import judge_urls
-from farebox.llm.vector_search import nearest_neighbours
+from farebox.llm.vector_search import CollisionIndex, nearest_neighbours
 
 
 def test_longest_rule_decides_and_the_models_judge_the_rest(spark):
@@ -41,6 +41,22 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 90 and {r.query_id for r in found} == set(range(0, 900, 100))
 
 
+def test_queries_far_from_all_vectors_find_the_nearest():
+    rng = np.random.default_rng(4)
+    data = rng.standard_normal((2000, 384))
+    index, hits = CollisionIndex(np.arange(2000), data), 0
+    for query in 40 * rng.standard_normal((20, 384)):
+        best = np.argsort(((data - query) ** 2).sum(axis=1))[:10]
+        hits += len(set(index.nearest(-1, query, 10)[0].tolist()) & set(best.tolist()))
+    assert hits >= 0.9 * 200
+
+
+def test_fewer_candidates_than_asked_for_are_all_found(spark):
+    v = [0.6, 0.8] + [0.0] * 14
+    rows = spark.createDataFrame([(0, v), (1, [-x for x in v])], "vec_id long, embedding array<double>")
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in nearest_neighbours(rows).collect()] == [(0, 1, 1, 2.0)]
+
+
 def test_conversations_read_back_and_share_their_beginnings(spark):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # Made-up turns, some with control strings.
