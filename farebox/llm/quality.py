@@ -13,8 +13,8 @@ from farebox.llm.language_id import LETTERS
 from farebox.llm.tables import stored
 from farebox.llm.text_arrays import Texts, byte_class, span_hashes, text_slices
 
-# Insults that make a text unfit.
-INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
+# A word is an insult if at least this share of the judged texts that have it are toxic.
+INSULT_SHARE = 0.8
 # Judged documents at most that the scorer is fitted on.
 TRAINING_ROWS = 20_000
 # Words share this many features; each heuristic has one more of its own.
@@ -25,18 +25,51 @@ SYMBOLS = byte_class((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 ODD_SYMBOLS = np.isin(np.arange(256), list(b"#$%&*|!@^~=<>{}[]\\"))
 HEURISTICS = ("repeats words", "full of symbols", "odd symbols", "shouts", "insults", "without words")
 
-_insult_bytes = np.frombuffer("".join(INSULTS).encode(), np.uint8)
-_insult_ends = np.cumsum([len(w) for w in INSULTS])
-INSULT_HASHES = span_hashes(_insult_bytes, np.append(0, _insult_ends[:-1]), _insult_ends)
 
+def lower_words(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text number and hash of every word, and each text's number of words."""
+    lower = Texts(part.first, part.last, np.where(CAPITALS[part.data], part.data + 32, part.data), part.offsets)
+    start, end, first = lower.words(LETTERS)
+    sizes = np.diff(first)
+    return np.repeat(np.arange(part.last - part.first), sizes), span_hashes(lower.data, start, end), sizes
+
+
+def learn_insults(judged: DataFrame) -> np.ndarray:
+    """Hashes of the words that mark toxic texts, from all judged ones (text, toxic as 0 or 1).
 
-def features_of(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    A word counts if it is in toxic texts so much more often than toxic texts
+    are common that chance would hardly do so for any word (Chernoff's bound).
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch["toxic"].to_numpy()
+            for part in text_slices(batch["text"]):
+                doc, word, _ = lower_words(part)
+                order = np.lexsort((doc, word))
+                doc, word = doc[order], word[order]
+                new = np.ones(len(doc), dtype=bool)
+                new[1:] = (doc[1:] != doc[:-1]) | (word[1:] != word[:-1])
+                found, which = np.unique(word[new], return_inverse=True)
+                bad = np.bincount(which, toxic[part.first + doc[new]], len(found)).astype(np.int64)
+                columns = [pa.array(found.view(np.int64)), pa.array(np.bincount(which, minlength=len(found))), pa.array(bad)]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "n", "bad"])
+
+    total = judged.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")).first()
+    if not total["bad"] or total["bad"] == total["n"]:
+        return np.zeros(0, np.uint64)
+    counted = judged.select("text", "toxic").mapInArrow(count, "word long, n long, bad long")
+    counted = stored(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")), "judged-words")
+    usual, share = total["bad"] / total["n"], F.col("bad") / F.col("n")
+    surprise = share * F.log(share / usual) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    telling = (share >= max(INSULT_SHARE, usual)) & (F.col("n") * surprise > float(np.log(max(counted.count(), 2))))
+    return counted.where(telling).select("word").toPandas()["word"].to_numpy(dtype=np.int64).view(np.uint64)
+
+
+def features_of(part: Texts, insults: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct word features, as text numbers and features, and the heuristics that object to it."""
     rows = part.last - part.first
-    lower = Texts(part.first, part.last, np.where(CAPITALS[part.data], part.data + 32, part.data), part.offsets)
-    start, end, first = lower.words(LETTERS)
-    words, sizes = span_hashes(lower.data, start, end), np.diff(first)
-    doc = np.repeat(np.arange(rows), sizes)
+    doc, words, sizes = lower_words(part)
     pairs = np.unique((doc << 18) | (words & np.uint64(FEATURES - 1)).astype(np.int64))
     distinct = np.bincount(pairs >> 18, minlength=rows)
 
@@ -50,7 +83,7 @@ def features_of(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             share(SYMBOLS) > 0.08,
             share(ODD_SYMBOLS) > 0.02,
             share(CAPITALS) > 0.3,
-            np.bincount(doc, np.isin(words, INSULT_HASHES), rows) > 0,
+            np.bincount(doc, np.isin(words, insults), rows) > 0,
             sizes == 0,
         ],
         axis=1,
@@ -99,7 +132,8 @@ def fit_scorer(row: np.ndarray, feature: np.ndarray, fit: np.ndarray, steps: int
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document (doc_id, text) by how fit for training it is: doc_id, score (0 to 1), kept and objections.
 
-    Heuristic labellers look at all texts; people who judged some of them
+    Heuristic labellers look at all texts, one of them for words that mark the
+    texts judged toxic, in whatever language; people who judged some of them
     (``labels``: doc_id, quality and toxic as 0 or 1) are one more labeller that
     mostly abstains. Expectation-maximisation weighs the labellers by how they
     agree. The resulting probabilities are the labels of a linear scorer over
@@ -108,18 +142,21 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     empty texts count as texts without words.
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    judged = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("people"),
+        F.coalesce(F.max((F.col("toxic") == 1).cast("int")), F.lit(0)).alias("toxic"),
+    )
+    # People judge few enough texts to send their ids to all workers.
+    insults = learn_insults(rows.join(F.broadcast(judged), "doc_id"))
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [features_of(part)[2] @ (1 << np.arange(len(HEURISTICS))) for part in text_slices(batch["text"])]
+            bits = [features_of(part, insults)[2] @ (1 << np.arange(len(HEURISTICS))) for part in text_slices(batch["text"])]
             objections = pa.array(np.concatenate([np.zeros(0, np.int64), *bits]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], objections], ["doc_id", "objections"])
 
-    judged = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("people")
-    )
     voted = stored(rows.mapInArrow(vote, "doc_id long, objections long"), "quality-votes")
-    voted = voted.join(judged, "doc_id", "left").withColumn("people", F.coalesce("people", F.lit(-1)).cast("long"))
+    voted = voted.join(judged.drop("toxic"), "doc_id", "left").withColumn("people", F.coalesce("people", F.lit(-1)).cast("long"))
     patterns = voted.groupBy("objections", "people").count().toPandas()  # three for each set of heuristics at most
     votes = (patterns["objections"].to_numpy()[:, None] >> np.arange(len(HEURISTICS))) & 1
     votes = np.column_stack([votes, patterns["people"]])
@@ -129,7 +166,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                doc, feature, _ = features_of(part)
+                doc, feature, _ = features_of(part, insults)
                 ends = np.searchsorted(doc, np.arange(part.last - part.first + 1)).astype(np.int32)
                 found = pa.ListArray.from_arrays(pa.array(ends), pa.array(feature))
                 known = [batch[c].slice(part.first, part.last - part.first) for c in ("objections", "people")]
@@ -150,7 +187,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             sums, reasons = [np.zeros(0)], []
             for part in text_slices(batch["text"]):
-                doc, feature, objections = features_of(part)
+                doc, feature, objections = features_of(part, insults)
                 own = np.bincount(doc, weights[feature], part.last - part.first)
                 sums.append(own + objections @ weights[FEATURES:-1] + weights[-1])
                 reasons.extend([h for h, o in zip(HEURISTICS, row, strict=True) if o] for row in objections.tolist())

@@ -154,6 +154,15 @@ def test_quality_learns_from_labellers_that_agree(spark):
     assert np.mean([r.kept == bool(r.doc_id % 4) for r in rows]) > 0.95
 
 
+def test_quality_learns_insults_of_any_language_from_judged_texts(spark):
+    rng = random.Random(10)
+    # Made-up texts: one word marks the toxic ones, and some harmless ones speak of a clown.
+    docs = {i: words(rng, 80) + (" du blödmann" if i % 4 == 0 else " the clown" if i % 4 == 1 else "") for i in range(400)}
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(0, 400, 3)], "doc_id long, quality int, toxic int")
+    rows = [r for r in score_quality(frame(spark, docs), labels).collect() if r.doc_id % 3]
+    assert np.mean([r.kept == bool(r.doc_id % 4) for r in rows]) > 0.95
+
+
 def test_empty_tables_give_no_rows(spark, tokenizer_file):
     none = frame(spark, {})
     benchmark = spark.createDataFrame([], "item_id long, text string")
