@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.decontaminate import contamination
-from farebox.llm.language_id import UNKNOWN, identify_language
+from farebox.llm.language_id import identify_language
 from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.packing import pack_documents
 from farebox.llm.queries import tokenizer_file
@@ -25,8 +25,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter of any language."""
-    return _without(docs, identify_language(docs, tokenizer_file()).where(F.col("lang_pred") == UNKNOWN))
+    """Drop texts without a letter of any language; others stay even if no document tells its language."""
+    return _without(docs, identify_language(docs, tokenizer_file()).where("NOT lettered"))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

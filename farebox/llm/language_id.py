@@ -117,7 +117,7 @@ def learn_pieces(documents: DataFrame, tokenizer_file: str) -> tuple[list[str],
 
 
 def identify_language(documents: DataFrame, tokenizer_file: str, held_out_one_in: int = 5) -> DataFrame:
-    """Predict the language of each document's whole text: doc_id, held_out, lang_pred and score.
+    """Predict the language of each document's whole text: doc_id, held_out, lang_pred, score and lettered.
 
     Learns from the rows with a language whose ``crc32(doc_id) % held_out_one_in``
     isn't 0; the others are held out, to measure accuracy on. A word's
@@ -125,7 +125,8 @@ def identify_language(documents: DataFrame, tokenizer_file: str, held_out_one_in
     a public tokenizer's vocabulary; a text's is the product over its words.
     The score is the posterior of the predicted language, all being equally
     likely beforehand. A text that is null or has no letter, and every text if
-    no row has a language, is ``und`` with score 0. Ties go to the first language by name.
+    no row has a language, is ``und`` with score 0; ``lettered`` tells whether it has
+    a letter. Ties go to the first language by name.
     """
     rows = documents.select(
         F.col("doc_id").cast("long"),
@@ -167,11 +168,12 @@ def identify_language(documents: DataFrame, tokenizer_file: str, held_out_one_in
 
     lettered = rows.select("doc_id", "held_out", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     if not langs:
-        return rows.select("doc_id", "held_out", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return lettered.select("doc_id", "held_out", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), "lettered")
     predicted = lettered.mapInArrow(predict, "doc_id long, held_out boolean, lang_pred string, score double, lettered boolean")
     return predicted.select(
         "doc_id",
         "held_out",
         F.when(F.col("lettered"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"),
+        "lettered",
     )

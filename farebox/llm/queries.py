@@ -57,7 +57,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
-    return language_id.identify_language(_table(spark, data_dir, "documents"), tokenizer_file())
+    found = language_id.identify_language(_table(spark, data_dir, "documents"), tokenizer_file())
+    return found.drop("lettered")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,12 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     assert {r.doc_id for r in packed} == set(left[3])
 
 
+def test_documents_stay_if_none_tells_its_language(spark):
+    texts = {1: "some words", 2: None, 3: "12 34 !", 4: "quelques mots"}
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in texts.items()], DOCUMENT)
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder(spark, tmp_path / "data", {}, [])).count() == 0
 
