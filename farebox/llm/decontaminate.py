@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.suffixes import ranges, suffix_array
+from farebox.llm.tables import stored
 from farebox.llm.text_arrays import LETTER_OR_DIGIT, span_hashes, text_slices
 
 # Benchmark text sent to the workers at once; a larger benchmark is searched in several passes.
@@ -167,9 +168,13 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     if passes == 1:
         judged = rows.mapInArrow(lambda batches: judge(searches[0](batches)), JUDGED)
     else:
-        found = reduce(DataFrame.union, [rows.mapInArrow(search, MATCHES) for search in searches])
-        found = found.groupBy("doc_id").agg(
+        # Several rows may share a doc_id, so passes are merged by row; stored, all passes see the same numbers.
+        numbered = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+        by_row = numbered.select(F.col("row").alias("doc_id"), "text")
+        found = reduce(DataFrame.union, [by_row.mapInArrow(search, MATCHES) for search in searches])
+        found = found.groupBy(F.col("doc_id").alias("row")).agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits")
         )
+        found = found.join(numbered.select("row", "doc_id"), "row").select("doc_id", "n_words", "hits")
         judged = found.mapInArrow(judge, JUDGED)
     return judged.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.llm import repeated_passages
+from farebox.llm import decontaminate, repeated_passages
 from farebox.llm.decontaminate import contamination
 from farebox.llm.language_id import identify_language
 from farebox.llm.near_duplicates import near_duplicates
@@ -107,6 +107,17 @@ def test_contamination_counts_words_inside_benchmark_windows(spark):
     assert rows[5].items_sha256 == hashlib.sha256(b"1").hexdigest()
 
 
+@pytest.mark.parametrize("pass_bytes", [32_000_000, 100])
+def test_documents_that_share_an_id_are_judged_apart(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES_PER_PASS", pass_bytes)
+    rng = random.Random(6)
+    items = [words(rng, 20) for _ in range(4)]
+    docs = spark.createDataFrame([(1, items[0]), (1, "a b c"), (None, items[1] + " x"), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [(r.doc_id or 0, r.n_words, r.n_hit) for r in contamination(docs, benchmark).collect()]
+    assert sorted(found) == [(0, 0, 0), (0, 21, 20), (1, 3, 0), (1, 20, 20)]
+
+
 def test_packing_fills_sequences_without_gaps(spark, texts, tokenizer_file):
     rows = pack_documents(frame(spark, texts), tokenizer_file, sequence_length=256).collect()
     by_sequence = {}
