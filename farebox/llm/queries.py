@@ -13,8 +13,11 @@ from farebox.llm import (
     near_duplicates,
     packing,
     quality,
+    quality_rules,
     repeated_passages,
+    resampling,
     ring_sharding,
+    source_audit,
     url_filter,
     vector_search,
 )
@@ -98,3 +101,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fit for training every document is."""
     return quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn because they resemble the benchmark texts, and how much every other one does."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_by_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document judged by fixed limits and by a classifier that learns from the judged ones."""
+    judged = quality_rules.apply_quality_rules(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "probability")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_audit.audit_sources(_table(spark, data_dir, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.session import run_dir
@@ -42,3 +42,19 @@ def rank_within(df: DataFrame, by: str, tie: str, n_rows: int) -> DataFrame:
         .withColumn("rank", (F.col("_own") + F.col("_shift")).cast("long"))
         .drop("_own", "_shift", "_piece")
     )
+
+
+def ranked_by(df: DataFrame, order: list[Column], job: str) -> DataFrame:
+    """Add ``rank``: numbers from 1 over the whole table in the given order.
+
+    Rows are dealt to ranges, numbered in each and shifted by the sizes of the
+    ranges before it, so that no task sees the whole table.
+    """
+    dealt = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), job)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = dealt.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_shift"))
+    own = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    # One row for each range.
+    return dealt.withColumn("_own", own).join(F.broadcast(shifts), "_range").select(
+        *df.columns, (F.col("_own") + F.col("_shift")).cast("long").alias("rank")
+    )
