@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from farebox.llm.suffixes import ranges, suffix_array
 from farebox.llm.tables import stored
-from farebox.llm.text_arrays import LETTER_OR_DIGIT, span_hashes, text_slices
+from farebox.llm.text_arrays import LETTER_OR_DIGIT, mix, span_hashes, text_slices
 
 # Benchmark text sent to the workers at once; a larger benchmark is searched in several passes.
 BENCHMARK_BYTES_PER_PASS = 32_000_000
 
-_HITS = "array<struct<first:long,last:long,item:string>>"
-MATCHES = f"doc_id long, n_words long, hits {_HITS}"
-JUDGED = f"doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, matches {_HITS}"
+_MATCHES = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("item", pa.string())]))
+MATCHES = "doc_id long, n_words long, hits array<struct<first:long,last:long,item:long>>"
+JUDGED = (
+    "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, "
+    "matches array<struct<first:long,last:long,item:string>>"
+)
 
 
 def find_suffixes(
@@ -72,19 +75,29 @@ def _benchmark_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *hashes]), np.array(starts, dtype=np.int64)
 
 
-def benchmark_search(items: list[tuple[str, str]], window: int) -> Callable[[Iterable], Iterator[pa.RecordBatch]]:
-    """A search of document batches for the stretches of words that some benchmark item contains verbatim.
+def distinct_texts(items: list[tuple[str, str]]) -> tuple[list[str], list[list[str]]]:
+    """Each text once, with the ids of all items that have it."""
+    named: dict[str, set[str]] = {}
+    for name, text in items:
+        named.setdefault(text, set()).add(name)
+    return list(named), [sorted(names) for names in named.values()]
+
+
+def benchmark_search(texts: list[str], first_number: int, window: int) -> Callable[[Iterable], Iterator[pa.RecordBatch]]:
+    """A search of document batches for the stretches of words that some benchmark text contains verbatim.
 
     Each slice of documents is one shard with a suffix array of its own. Every
     benchmark suffix is looked up in it; matches of at least ``window`` words
-    (or of a whole shorter item) are kept with their place and item.
+    (or of a whole shorter text) are kept with their place and the text's number.
     """
-    wanted, starts = _benchmark_words([text for _, text in items])
+    wanted, starts = _benchmark_words(texts)
     sizes = np.diff(starts)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     need = np.minimum(sizes, window)[owner]
     whole = np.flatnonzero(np.arange(len(wanted)) + need <= starts[1:][owner])
-    names = pa.array([name for name, _ in items], pa.string())
+    # A text that repeats a stretch is searched for it once.
+    stretch = span_hashes(wanted, whole, whole + need[whole]) + mix(owner[whole].astype(np.uint64))
+    whole = np.sort(whole[np.unique(stretch, return_index=True)[1]])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +116,7 @@ def benchmark_search(items: list[tuple[str, str]], window: int) -> Callable[[Ite
                 doc = np.searchsorted(opens, order[place], side="right") - 1
                 hits = covered(doc, owner[whole[suffix]], order[place] - opens[doc], need[whole[suffix]])
                 spans = pa.StructArray.from_arrays(
-                    [pa.array(hits[2]), pa.array(hits[3]), names.take(pa.array(hits[1]))], ["first", "last", "item"]
+                    [pa.array(hits[2]), pa.array(hits[3]), pa.array(first_number + hits[1])], ["first", "last", "item"]
                 )
                 bounds = np.searchsorted(hits[0], np.arange(len(docs) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -128,18 +141,23 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
 
     Returns doc_id, n_words, n_hit, n_items, items_sha256 (of the matching item
     ids, sorted as strings and joined by commas), matches (first word, end,
-    item) and contaminated. Null and empty texts have no words and match
-    nothing; a repeated item or document is judged as often as it occurs.
+    item) and contaminated. Items with equal texts are searched as one: matches
+    name the first of them by id, n_items and the digest take in all. Null and
+    empty texts have no words and match nothing; a repeated document is judged
+    as often as it occurs.
     """
+    members: list[list[str]] = []  # the item ids of each distinct benchmark text
+
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hit, count, digest = [], [], []
+            hit, count, digest, named = [], [], [], []
             for matches in batch["hits"].to_pylist():
                 end = covered = 0
                 for m in sorted(matches, key=lambda m: m["first"]):
                     covered += max(0, m["last"] - max(end, m["first"]))
                     end = max(end, m["last"])
-                ids = sorted({m["item"] for m in matches})
+                ids = sorted({name for number in {m["item"] for m in matches} for name in members[number]})
+                named.append([{**m, "item": members[m["item"]][0]} for m in matches])
                 hit.append(covered)
                 count.append(len(ids))
                 digest.append(hashlib.sha256(",".join(ids).encode()).hexdigest())
@@ -150,7 +168,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
                     pa.array(hit, pa.int64()),
                     pa.array(count, pa.int64()),
                     pa.array(digest, pa.string()),
-                    batch["hits"],
+                    pa.array(named, _MATCHES),
                 ],
                 ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "matches"],
             )
@@ -161,17 +179,22 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     total = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     passes = max(1, math.ceil(total / BENCHMARK_BYTES_PER_PASS))
-    searches = []
-    for k in range(passes):
-        block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k) if passes > 1 else items
-        searches.append(benchmark_search([(r["item"], r["text"]) for r in block.collect()], window))
+
+    def search(k: int) -> Callable[[Iterable], Iterator[pa.RecordBatch]]:
+        block = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k) if passes > 1 else items
+        texts, names = distinct_texts([(r["item"], r["text"]) for r in block.collect()])
+        members.extend(names)
+        return benchmark_search(texts, len(members) - len(names), window)
+
     if passes == 1:
-        judged = rows.mapInArrow(lambda batches: judge(searches[0](batches)), JUDGED)
+        only = search(0)
+        judged = rows.mapInArrow(lambda batches: judge(only(batches)), JUDGED)
     else:
         # Several rows may share a doc_id, so passes are merged by row; stored, all passes see the same numbers.
         numbered = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
         by_row = numbered.select(F.col("row").alias("doc_id"), "text")
-        found = reduce(DataFrame.union, [by_row.mapInArrow(search, MATCHES) for search in searches])
+        # Each pass is done before the next part of the benchmark is read.
+        found = reduce(DataFrame.union, [stored(by_row.mapInArrow(search(k), MATCHES), "benchmark-pass") for k in range(passes)])
         found = found.groupBy(F.col("doc_id").alias("row")).agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits")
         )

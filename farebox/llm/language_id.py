@@ -16,20 +16,21 @@ from farebox.llm.tokens import encoder
 # Lower-case ASCII letters and all characters outside ASCII.
 LETTERS = byte_class((0x61, 0x7A), (0x80, 0xFF))
 UNKNOWN = "und"
-# Longer pieces of the vocabulary aren't used; longer words are scored in parts.
-PIECE_BYTES, WORD_BYTES = 8, 31
+# Words up to this length are scored side by side, longer ones one by one.
+WORD_BYTES, WORDS_AT_ONCE = 31, 20_000
 SMOOTHING, LEAST_PROBABILITY = 0.1, 1e-9
 
 
-class PieceIndex:
-    """Finds vocabulary pieces of at most eight bytes by their bytes, for many strings at once."""
+class KeyIndex:
+    """Finds 64-bit keys among known ones, for many at once."""
 
-    def __init__(self, pieces: list[bytes]):
-        self.keys = np.array([int.from_bytes(p, "little") for p in pieces] + [0], dtype=np.uint64)
-        self.tables, left = [], np.arange(len(pieces), dtype=np.int32)
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.append(keys, np.uint64(0))
+        self.missing = len(keys)
+        self.tables, left = [], np.arange(len(keys), dtype=np.int32)
         factor = 0x9E3779B97F4A7C15
         while len(left):  # each table holds what collided in those before
-            table = np.full(1 << 19, len(pieces), dtype=np.int32)
+            table = np.full(1 << 19, len(keys), dtype=np.int32)
             at = (self.keys[left] * np.uint64(factor)) >> np.uint64(45)
             table[at] = left
             self.tables.append((np.uint64(factor), table))
@@ -37,39 +38,109 @@ class PieceIndex:
             factor = factor * 0xD6E8FEB86659FD93 % 2**64 | 1
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key's piece, or the number of pieces if it is none."""
-        factor, table = self.tables[0]
-        found = table[(keys * factor) >> np.uint64(45)]
-        for factor, table in self.tables[1:]:
-            other = np.flatnonzero(self.keys[found] != keys)
+        """The number of each key, or ``missing``."""
+        found = np.full(len(keys), self.missing, dtype=np.int32)
+        for factor, table in self.tables:
+            other = np.flatnonzero(self.keys[found] != keys) if factor != self.tables[0][0] else slice(None)
             found[other] = table[(keys[other] * factor) >> np.uint64(45)]
-        found[self.keys[found] != keys] = len(self.keys) - 1
+        found[self.keys[found] != keys] = self.missing
         return found
 
 
-def word_likelihoods(letters: np.ndarray, sizes: np.ndarray, index: PieceIndex, pieces: np.ndarray) -> np.ndarray:
+class Pieces:
+    """A vocabulary's pieces and their probability by language: short ones are found by their bytes, others by a hash."""
+
+    def __init__(self, spelled: list[bytes], probabilities: np.ndarray):
+        sizes = np.array([len(p) for p in spelled])
+        self.probabilities = np.vstack([probabilities, np.zeros((1, probabilities.shape[1]))])
+        self.short, self.long = np.flatnonzero(sizes <= 8), np.flatnonzero(sizes > 8)
+        self.missing = len(spelled)
+        self.short_numbers, self.long_numbers = np.append(self.short, self.missing), np.append(self.long, self.missing)
+        self.short_index = KeyIndex(np.array([int.from_bytes(spelled[i], "little") for i in self.short], dtype=np.uint64))
+        data = np.frombuffer(b"".join(spelled[i] for i in self.long), dtype=np.uint8)
+        ends = np.cumsum(sizes[self.long])
+        self.long_index = KeyIndex(span_hashes(data, ends - sizes[self.long], ends))
+        begins = {spelled[i][:8] for i in self.long}
+        self.begins = KeyIndex(np.array([int.from_bytes(b, "little") for b in sorted(begins)], dtype=np.uint64))
+        self.long_sizes = np.unique(sizes[self.long])
+
+    def find_short(self, keys: np.ndarray, size: int) -> np.ndarray:
+        """Numbers of the pieces of ``size`` bytes with which some eight-byte keys begin."""
+        return self.short_numbers[self.short_index.find(keys & np.uint64((1 << 8 * size) - 1))]
+
+    def find_long(self, data: np.ndarray, keys: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pieces of over eight bytes from ``start`` on and up to ``stop`` at most: which start, size and number."""
+        known = np.flatnonzero((start + 8 < stop) & (self.begins.find(keys) != self.begins.missing))
+        which, size = np.repeat(known, len(self.long_sizes)), np.tile(self.long_sizes, len(known))
+        fits = start[which] + size <= stop[which]
+        which, size = which[fits], size[fits]
+        number = self.long_numbers[self.long_index.find(span_hashes(data, start[which], start[which] + size))]
+        found = number != self.missing
+        return which[found], size[found], number[found]
+
+
+def _keys(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number; ``data`` ends in seven more bytes."""
+    return np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+
+
+def word_likelihoods(letters: np.ndarray, sizes: np.ndarray, pieces: Pieces) -> np.ndarray:
     """Log-probability of each word in each language, over all ways to cut it into pieces.
 
     ``letters`` has a word's bytes and eight zeros at least in each row; words
-    come longest first. ``pieces`` has a piece's probabilities in each row, and
-    zeros in the last. The forward algorithm runs over all words together.
+    come longest first. The forward algorithm runs over all words together.
     """
-    at = np.ndarray((len(letters), letters.shape[1] - 7), "<u8", letters, strides=(letters.shape[1], 1))
-    total = np.zeros((len(letters), pieces.shape[1]))
-    forward = [np.ones((len(letters), pieces.shape[1]))]
-    for end in range(1, int(sizes.max(initial=0)) + 1):
+    languages, width = pieces.probabilities.shape[1], letters.shape[1]
+    longest = int(sizes.max(initial=0))
+    total = np.zeros((len(letters), languages))
+    forward = np.zeros((longest + 1, len(letters), languages))
+    forward[0] = 1
+    flat = np.append(letters.ravel(), np.zeros(7, np.uint8))
+    keys = _keys(flat)
+    row, start = np.divmod(np.flatnonzero(np.arange(width) + 8 < sizes[:, None]), width)
+    which, size, number = pieces.find_long(flat, keys[row * width + start], row * width + start, row * width + sizes[row])
+    row, start, end = row[which], start[which], start[which] + size
+    by_end = np.argsort(end, kind="stable")
+    row, start, number = row[by_end], start[by_end], number[by_end]
+    bounds = np.searchsorted(end[by_end], np.arange(longest + 2))
+    at = keys.reshape(len(letters), width)
+    for end in range(1, longest + 1):
         active = int(np.searchsorted(-sizes, -end, side="right"))
-        now = np.zeros((active, pieces.shape[1]))
-        for size in range(1, min(PIECE_BYTES, end) + 1):
-            found = index.find(at[:active, end - size] & np.uint64((1 << 8 * size) - 1))
-            known = np.flatnonzero(found < len(pieces) - 1)
-            now[known] += forward[end - size][known] * pieces[found[known]]
-        forward.append(now)
+        now = forward[end]
+        for size in range(1, min(8, end) + 1):
+            found = pieces.find_short(at[:active, end - size], size)
+            known = np.flatnonzero(found != pieces.missing)
+            now[known] += forward[end - size][known] * pieces.probabilities[found[known]]
+        own = slice(bounds[end], bounds[end + 1])
+        np.add.at(now, row[own], forward[start[own], row[own]] * pieces.probabilities[number[own]])
         done = int(np.searchsorted(-sizes, -end, side="left"))
-        total[done:active] = now[done:]
+        total[done:active] = now[done:active]
     return np.log(np.maximum(total, 1e-300))
 
 
+def long_word_likelihood(word: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """The same for one word of any length; sums are kept as logarithms, so that they don't vanish."""
+    data = np.concatenate([word, np.zeros(8, np.uint8)])
+    n, keys = len(word), _keys(data)[: len(word)]
+    starts, ends, numbers = [], [], []
+    for size in range(1, min(8, n) + 1):
+        found = pieces.find_short(keys[: n - size + 1], size)
+        known = np.flatnonzero(found != pieces.missing)
+        starts.append(known)
+        ends.append(known + size)
+        numbers.append(found[known])
+    which, size, number = pieces.find_long(data, keys, np.arange(n), np.full(n, n))
+    start, end, number = (np.concatenate(x) for x in ([*starts, which], [*ends, which + size], [*numbers, number]))
+    by_end = np.argsort(end, kind="stable")
+    start, piece = start[by_end], np.log(pieces.probabilities[number[by_end]])
+    bounds = np.searchsorted(end[by_end], np.arange(1, n + 2)).tolist()
+    forward = np.full((n + 1, piece.shape[1]), -np.inf)
+    forward[0] = 0
+    for at, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
+        forward[at + 1] = np.logaddexp.reduce(forward[start[a:b]] + piece[a:b], axis=0)
+    return forward[n]
+
+
 def _training_rows(documents: DataFrame) -> DataFrame:
     return documents.where("NOT held_out AND lang IS NOT NULL AND text IS NOT NULL")
 
@@ -89,7 +160,8 @@ def learn_pieces(documents: DataFrame, tokenizer_file: str) -> tuple[list[str],
                 data = np.where(LETTERS[data], data, np.uint8(32)).tobytes()
                 bounds = part.offsets.tolist()
                 for lang, a, b in zip(batch["lang"][part.first : part.last].to_pylist(), bounds, bounds[1:], strict=False):
-                    ids = np.frombuffer(encode.encode(" " + data[a:b].decode()), np.uint32)
+                    words = b" ".join(data[a:b].split()).decode()
+                    ids = np.frombuffer(encode.encode(" " + words), np.uint32)
                     own = counts.setdefault(lang, np.zeros(encode.size, dtype=np.int64))
                     own += np.bincount(ids, minlength=encode.size)
         for lang, own in counts.items():
@@ -106,7 +178,7 @@ def learn_pieces(documents: DataFrame, tokenizer_file: str) -> tuple[list[str],
         .toPandas()
     )
     spelled = encoder(tokenizer_file).pieces
-    usable = [i for i, p in enumerate(spelled) if 0 < len(p) <= PIECE_BYTES and LETTERS[np.frombuffer(p[-1:], np.uint8)[0]]]
+    usable = [i for i, p in enumerate(spelled) if p and LETTERS[np.frombuffer(p[-1:], np.uint8)[0]]]
     usable = [i for i in usable if LETTERS[np.frombuffer(spelled[i].removeprefix(b" "), np.uint8)].all()]
     usable.append(spelled.index(b" "))
     langs = sorted(counted["lang"].unique())
@@ -135,27 +207,28 @@ def identify_language(documents: DataFrame, tokenizer_file: str, held_out_one_in
         (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % held_out_one_in == 0).alias("held_out"),
     )
     langs, spelled, probabilities = learn_pieces(rows, tokenizer_file)
-    pieces = np.vstack([probabilities, np.zeros((1, len(langs)))])
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PieceIndex(spelled)
+        pieces = Pieces(spelled, probabilities)
         for batch in batches:
             names, scores = [], []
             for part in text_slices(batch["text"], lower=True):
                 start, end, first = part.words(LETTERS)
-                nth, word = ranges(np.zeros(len(start), np.int64), -(-(end - start) // WORD_BYTES))
-                doc = np.repeat(np.arange(part.last - part.first), np.diff(first))[word]
-                start = start[word] + nth * WORD_BYTES
-                end = np.minimum(end[word], start + WORD_BYTES)
+                doc = np.repeat(np.arange(part.last - part.first), np.diff(first))
                 _, at, which = np.unique(span_hashes(part.data, start, end), return_index=True, return_inverse=True)
-                longest = np.argsort(start[at] - end[at], kind="stable")
-                start, sizes = start[at][longest], (end - start)[at][longest]
-                letters = np.zeros((len(at), WORD_BYTES + 1 + PIECE_BYTES), dtype=np.uint8)
-                byte, row = ranges(start, start + sizes)
-                letters[row, byte - start[row] + 1] = part.data[byte]
-                letters[:, 0] = 32
+                start, sizes = start[at], (end - start)[at]
                 found = np.empty((len(at), len(langs)))
-                found[longest] = word_likelihoods(letters, sizes + 1, index, pieces)
+                for word in np.flatnonzero(sizes > WORD_BYTES):
+                    letters = part.data[start[word] : start[word] + sizes[word]]
+                    found[word] = long_word_likelihood(np.append(np.uint8(32), letters), pieces)
+                short = np.flatnonzero(sizes <= WORD_BYTES)
+                short = short[np.argsort(-sizes[short], kind="stable")]
+                for some in np.split(short, range(WORDS_AT_ONCE, len(short), WORDS_AT_ONCE)):
+                    letters = np.zeros((len(some), WORD_BYTES + 9), dtype=np.uint8)
+                    byte, row = ranges(start[some], start[some] + sizes[some])
+                    letters[row, byte - start[some][row] + 1] = part.data[byte]
+                    letters[:, 0] = 32
+                    found[some] = word_likelihoods(letters, sizes[some] + 1, pieces)
                 likely = np.stack(
                     [np.bincount(doc, found[which, k], part.last - part.first) for k in range(len(langs))], axis=1
                 )

@@ -15,6 +15,8 @@ from farebox.llm.text_arrays import Texts, byte_class, span_hashes, text_slices
 
 # A word is an insult if at least this share of the judged texts that have it are toxic.
 INSULT_SHARE = 0.8
+# Judged documents at most that insults are learned from.
+JUDGED_ROWS = 200_000
 # Judged documents at most that the scorer is fitted on.
 TRAINING_ROWS = 20_000
 # Words share this many features; each heuristic has one more of its own.
@@ -35,7 +37,7 @@ def lower_words(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def learn_insults(judged: DataFrame) -> np.ndarray:
-    """Hashes of the words that mark toxic texts, from all judged ones (text, toxic as 0 or 1).
+    """Hashes of the words that mark toxic texts, from judged ones (text, toxic as 0 or 1).
 
     A word counts if it is in toxic texts so much more often than toxic texts
     are common that chance would hardly do so for any word (Chernoff's bound).
@@ -133,7 +135,8 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document (doc_id, text) by how fit for training it is: doc_id, score (0 to 1), kept and objections.
 
     Heuristic labellers look at all texts, one of them for words that mark the
-    texts judged toxic, in whatever language; people who judged some of them
+    texts judged toxic, in whatever language (learned from at most
+    ``JUDGED_ROWS`` of them); people who judged some of them
     (``labels``: doc_id, quality and toxic as 0 or 1) are one more labeller that
     mostly abstains. Expectation-maximisation weighs the labellers by how they
     agree. The resulting probabilities are the labels of a linear scorer over
@@ -146,8 +149,9 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("people"),
         F.coalesce(F.max((F.col("toxic") == 1).cast("int")), F.lit(0)).alias("toxic"),
     )
-    # People judge few enough texts to send their ids to all workers.
-    insults = learn_insults(rows.join(F.broadcast(judged), "doc_id"))
+    # The limit keeps what is sent to all workers small.
+    some = judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(JUDGED_ROWS)
+    insults = learn_insults(rows.join(F.broadcast(some), "doc_id"))
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.suffixes import ranges, repeated_rows, suffix_array
@@ -23,8 +23,9 @@ SLICE_BYTES = 500_000
 # Occurrences above which an anchor's windows are dealt out one by one.
 BUSY = 5_000
 
-RUNS = "doc_id long, anchor long, start long, windows int"
-PIECES = "key long, doc_id long, start long, windows int, piece binary"
+# A document is known by its id and a hash of its text, since ids may repeat.
+RUNS = "id long, print long, anchor long, start long, windows int"
+PIECES = "key long, id long, print long, start long, windows int, piece binary"
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -67,7 +68,7 @@ def _vote(buckets: int, length: int):
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+            ids = np.stack([batch[c].to_numpy() for c in ("id", "print")])
             for part in text_slices(batch["text"], limit=SLICE_BYTES):
                 anchor, doc, start, windows, inner = anchored_runs(part.data, part.offsets, length)
                 _, at, which, count = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
@@ -84,7 +85,7 @@ def _vote(buckets: int, length: int):
                     for b in np.flatnonzero(np.diff(bounds)).tolist():
                         own = found[:, order[bounds[b] : bounds[b + 1]]]
                         docs, own[1] = np.unique(own[1], return_inverse=True)
-                        rows.append((b, known, ids[part.first + docs].astype("<i8").tobytes(), own.tobytes()))
+                        rows.append((b, known, ids[:, part.first + docs].astype("<i8").tobytes(), own.tobytes()))
                 kinds = [pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
                 columns = zip(*rows, strict=True) if rows else [()] * 4
                 yield pa.RecordBatch.from_arrays(
@@ -99,18 +100,18 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def read(row: tuple) -> tuple[np.ndarray, np.ndarray]:
         entry = np.frombuffer(row[3], dtype=np.uint32).reshape(4, -1)
-        return np.frombuffer(row[2], dtype="<i8")[entry[1]], entry
+        return np.frombuffer(row[2], dtype="<i8").reshape(2, -1)[:, entry[1]], entry
 
     def runs(bucket: int, docs: np.ndarray, entry: np.ndarray) -> pa.RecordBatch:
         anchor = (np.int64(bucket) << 32) | entry[0].astype(np.int64)
-        columns = [pa.array(docs), pa.array(anchor), pa.array(entry[2].astype(np.int64)), pa.array(entry[3].astype(np.int32))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "start", "windows"])
+        columns = [*map(pa.array, docs), pa.array(anchor), pa.array(entry[2].astype(np.int64)), pa.array(entry[3].astype(np.int32))]
+        return pa.RecordBatch.from_arrays(columns, ["id", "print", "anchor", "start", "windows"])
 
     def repeated(bucket: int, votes: list[tuple]) -> pa.RecordBatch:
         docs, entry = (np.concatenate(x, axis=-1) for x in zip(*votes, strict=True))
         _, which, count = np.unique(entry[0], return_inverse=True, return_counts=True)
         keep = (count[which] > 1) & (entry[3] > 0)
-        return runs(bucket, docs[keep], entry[:, keep])
+        return runs(bucket, docs[:, keep], entry[:, keep])
 
     bucket, votes = None, []
     for batch in batches:
@@ -128,23 +129,26 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pieces_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-    columns = zip(*rows, strict=True) if rows else [()] * 5
-    names = ["key", "doc_id", "start", "windows", "piece"]
+    kinds = [*[pa.int64()] * 4, pa.int32(), pa.binary()]
+    columns = zip(*rows, strict=True) if rows else [()] * 6
+    names = ["key", "id", "print", "start", "windows", "piece"]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
 def _first_of_equals(rows: Iterable[tuple]) -> tuple[list[tuple], list[tuple]]:
-    """Of pieces with equal key and bytes, the one that occurs first; and the others, which are repeats."""
+    """Of pieces with equal key and bytes, the one that occurs first; and the others, which are repeats.
+
+    The same place in a repeated row counts as one.
+    """
     first: dict[tuple, tuple] = {}
     repeats = []
     for row in rows:
-        mark = (row[0], row[4])
+        mark = (row[0], row[5])
         other = first.setdefault(mark, row)
-        if other is not row:
-            if row[1:3] < other[1:3]:
+        if other[1:4] != row[1:4]:
+            if row[1:4] < other[1:4]:
                 first[mark], row = row, other
-            repeats.append((*row[:4], None))
+            repeats.append((*row[:5], None))
     return list(first.values()), repeats
 
 
@@ -154,7 +158,8 @@ def _cut(length: int):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist(), strict=True):
+            ids = zip(batch["id"].to_pylist(), batch["print"].to_pylist(), strict=True)
+            for own, text, runs in zip(ids, batch["text"], batch["runs"].to_pylist(), strict=True):
                 data = text.as_buffer().to_pybytes() if runs and text.is_valid else b""
                 for run in runs or ():
                     start, windows = run["start"], run["windows"]
@@ -162,23 +167,23 @@ def _cut(length: int):
                         for at in range(start, start + windows):
                             window = data[at : at + length]
                             key = int.from_bytes(hashlib.blake2b(window, digest_size=8).digest(), "little", signed=True)
-                            rows.append((key, doc_id, at, 1, window))
+                            rows.append((key, *own, at, 1, window))
                     else:
-                        rows.append((run["anchor"], doc_id, start, windows, data[start : start + windows + length - 1]))
+                        rows.append((run["anchor"], *own, start, windows, data[start : start + windows + length - 1]))
             pieces, repeats = _first_of_equals(rows)
             yield _pieces_batch(pieces + repeats)
 
     return cut
 
 
-def repeated_windows(pieces: list[tuple], length: int) -> Iterator[tuple[int, int, int]]:
-    """Windows of some pieces that occur earlier in them, in runs: doc_id, first start and number."""
-    sizes = np.array([len(p[4]) + 1 for p in pieces])
+def repeated_windows(pieces: list[tuple], length: int) -> Iterator[tuple[int, int, int, int]]:
+    """Windows of some pieces that occur earlier in them, in runs: id, print, first start and number."""
+    sizes = np.array([len(p[5]) + 1 for p in pieces])
     data = np.zeros(int(sizes.sum()), dtype=np.int16)  # 0 ends each piece
     ends = np.cumsum(sizes)
     text = np.ones(len(data), dtype=bool)
     text[ends - 1] = False
-    data[text] = np.frombuffer(b"".join(p[4] for p in pieces), dtype=np.uint8).astype(np.int16) + 1
+    data[text] = np.frombuffer(b"".join(p[5] for p in pieces), dtype=np.uint8).astype(np.int16) + 1
     order, _, _ = suffix_array(data, length)
     same = np.zeros(len(data), dtype=bool)
     same[repeated_rows(data, order, length)] = True
@@ -188,8 +193,10 @@ def repeated_windows(pieces: list[tuple], length: int) -> Iterator[tuple[int, in
     piece = np.searchsorted(ends, position, side="right")
     inside = position + length < ends[piece]
     position, group, piece = position[inside], group[inside], piece[inside]
-    doc = np.array([p[1] for p in pieces])[piece]
-    start = np.array([p[2] for p in pieces])[piece] + position - (ends - sizes)[piece]
+    owners = sorted({p[1:3] for p in pieces})
+    number = {owner: i for i, owner in enumerate(owners)}
+    doc = np.array([number[p[1:3]] for p in pieces])[piece]
+    start = np.array([p[3] for p in pieces])[piece] + position - (ends - sizes)[piece]
     by_place = np.lexsort((start, doc, group))
     later = np.zeros(len(group), dtype=bool)
     later[1:] = group[by_place][1:] == group[by_place][:-1]
@@ -199,7 +206,8 @@ def repeated_windows(pieces: list[tuple], length: int) -> Iterator[tuple[int, in
     new = np.ones(len(doc), dtype=bool)
     new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
     first, last = start[new], start[np.append(new[1:], True)] if len(start) else start
-    return zip(doc[new].tolist(), first.tolist(), (last - first + 1).tolist(), strict=True)
+    runs = zip(doc[new].tolist(), first.tolist(), (last - first + 1).tolist(), strict=True)
+    return ((*owners[d], at, many) for d, at, many in runs)
 
 
 def _match(length: int):
@@ -215,7 +223,7 @@ def _match(length: int):
             alone: dict[int, int] = {}
             for p in pieces:
                 alone[p[0]] = alone.get(p[0], 0) + 1
-            pieces = [p for p in pieces if alone[p[0]] > 1 or repeats_itself(p[4], p[3])]
+            pieces = [p for p in pieces if alone[p[0]] > 1 or repeats_itself(p[5], p[4])]
             found = repeated_windows(pieces, length) if pieces else ()
             return _pieces_batch(repeats + [(0, *run, None) for run in found])
 
@@ -223,14 +231,14 @@ def _match(length: int):
         for batch in batches:
             done = []
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if row[4] is None:
+                if row[5] is None:
                     done.append(row)
                     continue
                 if size > BLOCK_BYTES and row[0] != rows[-1][0]:
                     yield settle(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[4])
+                size += len(row[5])
             yield _pieces_batch(done)
         yield settle(rows)
 
@@ -252,10 +260,12 @@ def _remove(length: int, whole_characters: bool):
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, spans, left = [], [], [], []
-            for text, repeats in zip(batch["text"], batch["repeats"], strict=True):
+            for text, repeats, copy in zip(batch["text"], batch["repeats"], batch["copy"].to_pylist(), strict=True):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 kept, end, own = [], 0, []
-                if repeats.is_valid and len(repeats):
+                if copy and len(data) >= length:
+                    own, end = [{"start": 0, "end": len(data)}], len(data)
+                elif repeats.is_valid and len(repeats):
                     start, windows = (repeats.values.field(k).to_numpy() for k in ("start", "windows"))
                     order = np.argsort(start, kind="stable")
                     start, last = start[order], np.maximum.accumulate((start + windows + length - 1)[order])
@@ -277,8 +287,8 @@ def _remove(length: int, whole_characters: bool):
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             columns = [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, kind)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *columns, pa.array(left, pa.binary()), batch["document"]],
-                ["doc_id", "n_bytes", "n_removed", "spans", "kept", "document"],
+                [*columns, pa.array(left, pa.binary()), batch["document"]],
+                ["n_bytes", "n_removed", "spans", "kept", "document"],
             )
 
     return remove
@@ -288,7 +298,9 @@ def without_repeats(documents: DataFrame, length: int = 100, whole_characters: b
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or before it in the same
-    one; strings overlap freely and are judged on the documents as given.
+    one; strings overlap freely and are judged on the documents as given. Rows
+    may share a doc_id or have none (null comes first): they are ordered by a
+    hash of their texts, and of a repeated row one stays whole.
     Returns doc_id, n_bytes, n_removed, spans (start and end of each removed
     stretch), kept (the remaining UTF-8 bytes) and document (all other columns
     of the row). Texts shorter than ``length`` and empty ones stay as they are;
@@ -300,37 +312,41 @@ def without_repeats(documents: DataFrame, length: int = 100, whole_characters: b
     cut out, copies of the same piece are merged, and the rest is matched
     exactly on a Burrows-Wheeler transform.
     """
+    text = F.col("text").cast("string")
     whole = documents.select(
-        F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"),
+        F.xxhash64(text).alias("print"),
+        text.alias("text"),
         F.struct(*[c for c in documents.columns if c != "text"]).alias("document"),
     )
+    row = ["id", "print"]
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    votes = whole.select("doc_id", "text").mapInArrow(_vote(buckets, length), "bucket int, known boolean, docs binary, runs binary")
+    votes = whole.select(*row, "text").mapInArrow(_vote(buckets, length), "bucket int, known boolean, docs binary, runs binary")
     runs = stored(
         votes.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_count, RUNS), "repeated-anchors"
     )
     busy = runs.groupBy("anchor").count().where(F.col("count") > BUSY).select("anchor", F.lit(True).alias("busy"))
     by_document = (
         runs.join(busy, "anchor", "left")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("anchor", "start", "windows", F.coalesce("busy", F.lit(False)).alias("busy"))).alias("runs"))
+        .groupBy(*row)
+        .agg(F.collect_set(F.struct("anchor", "start", "windows", F.coalesce("busy", F.lit(False)).alias("busy"))).alias("runs"))
     )
     # Both joins take the same columns of all documents, so that Spark moves the texts only once.
-    pieces = whole.join(by_document, "doc_id", "left").mapInArrow(_cut(length), PIECES)
-    keyed = pieces.withColumn("_to", F.when(F.col("piece").isNull(), F.col("doc_id")).otherwise(F.col("key")))
+    pieces = whole.join(by_document, row, "left").mapInArrow(_cut(length), PIECES)
+    keyed = pieces.withColumn("_to", F.when(F.col("piece").isNull(), F.col("id")).otherwise(F.col("key")))
     repeats = (
         keyed.repartition("_to")
         .drop("_to")
         .sortWithinPartitions("key")
         .mapInArrow(_match(length), PIECES)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
+        .groupBy(*row)
+        .agg(F.collect_set(F.struct("start", "windows")).alias("repeats"))
     )
-    joined = whole.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats", "document")
+    seen = F.count(F.lit(1)).over(Window.partitionBy(*row).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = whole.join(repeats, row, "left").select("text", "repeats", (seen > 1).alias("copy"), "document")
     kind = joined.schema["document"].dataType.simpleString()
-    return joined.mapInArrow(
+    left = joined.mapInArrow(
         _remove(length, whole_characters),
-        "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary, "
-        f"document {kind}",
+        f"n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary, document {kind}",
     )
+    return left.select(F.col("document.doc_id").cast("long").alias("doc_id"), "*")

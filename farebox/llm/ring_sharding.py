@@ -16,7 +16,7 @@ def ring(spark: SparkSession, shards: int) -> DataFrame:
     nodes = (
         spark.range(shards * VIRTUAL_NODES)
         .groupBy(F.pmod(F.xxhash64("id"), F.lit(CELLS)).alias("arc"))
-        .agg((F.min("id") % shards).cast("int").alias("shard"))
+        .agg(F.floor(F.min("id") / VIRTUAL_NODES).cast("int").alias("shard"))
     )
     # One row of at most shards * VIRTUAL_NODES entries; stored, so that it is sorted once and not for each use.
     in_order = stored(nodes.agg(F.array_sort(F.collect_list(F.struct("arc", "shard"))).alias("nodes")), "ring-nodes")

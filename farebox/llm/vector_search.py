@@ -20,13 +20,24 @@ PROJECTIONS, THRESHOLD, WINDOW, GROWTH = 48, 29, 2.7, 1.5
 FOUND = "query_id long, vec_id long, score double"
 
 
+def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Euclidean distances, also of vectors whose squares are beyond the range of doubles."""
+    with np.errstate(over="ignore"):
+        apart = np.abs(vectors - query)
+        largest = apart.max(axis=1, initial=0)
+        plain = np.sqrt((apart**2).sum(axis=1))
+        extreme = np.flatnonzero((largest > 0) & ((largest > 1e150) | (largest < 1e-150)))
+        plain[extreme] = largest[extreme] * np.sqrt(((apart[extreme] / largest[extreme, None]) ** 2).sum(axis=1))
+    return plain
+
+
 class CollisionIndex:
-    """Sorted projections of some vectors onto random lines."""
+    """Sorted projections of some vectors onto random lines, after division by ``unit``, the largest component at hand."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 1):
-        self.ids, self.vectors = ids, vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, unit: float = 1.0, seed: int = 1):
+        self.ids, self.vectors, self.unit = ids, vectors, unit
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], PROJECTIONS))
-        places = vectors @ self.lines
+        places = (vectors / unit) @ self.lines
         self.order = np.argsort(places, axis=0).T.ravel()
         # Shifted so that all projections together form one sorted array.
         self.span = 4 * float(np.abs(places).max(initial=0)) + 1
@@ -42,7 +53,7 @@ class CollisionIndex:
         within the radius or the windows hold everything.
         """
         n = len(self.ids)
-        at = query @ self.lines + self.shift
+        at = (query / self.unit) @ self.lines + self.shift
         first = np.arange(PROJECTIONS) * n
         # A query far from all vectors may lie among another line's places.
         low = high = np.clip(np.searchsorted(self.sorted, at), first, first + n)
@@ -56,9 +67,9 @@ class CollisionIndex:
             low, high = wider
             counts += np.bincount(self.order[new], minlength=n)
             due = np.flatnonzero((counts >= THRESHOLD) & np.isnan(distance))
-            distance[due] = np.sqrt(((self.vectors[due] - query) ** 2).sum(axis=1))
+            distance[due] = distances(self.vectors[due], query)
             others = self.ids != query_id
-            if ((distance <= radius) & others).sum() >= k or (high - low).sum() == n * PROJECTIONS:
+            if ((distance / self.unit <= radius) & others).sum() >= k or (high - low).sum() == n * PROJECTIONS:
                 break
             radius *= GROWTH
         found = np.flatnonzero(~np.isnan(distance) & others)
@@ -66,6 +77,15 @@ class CollisionIndex:
         return self.ids[found], distance[found]
 
 
+def _one_for_each_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest vector, in order of components, of every id."""
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        keep = order[np.append(True, ids[order][1:] != ids[order][:-1])]
+        return ids[keep], vectors[keep]
+    return ids, vectors
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Vectors with an id that aren't null, empty or zero and have only finite components."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -80,7 +100,8 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 100, k: int = 10)
     ``query_every`` divides. All vectors are indexed, in blocks that are
     searched side by side and merged for each query. Ties go to the smaller
     vec_id. Null or zero vectors and those with null or non-finite components
-    take no part; vectors are compared with those of their own length.
+    take no part; vectors are compared with those of their own length. Rows that
+    repeat a vec_id count as one, with the smallest vector of each length.
     """
     rows = usable(vectors).withColumn("size", F.size("embedding"))
     sizes = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("vec_id") % query_every == 0).alias("q")).first()
@@ -92,6 +113,8 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 100, k: int = 10)
     indexed = rows.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks))).withColumn("group", every(groups))
     queries = (
         rows.where(F.col("vec_id") % query_every == 0)
+        .groupBy("vec_id", "size")
+        .agg(F.min("embedding").alias("embedding"))
         .withColumn("group", F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(groups)))
         .withColumn("block", every(blocks))
     )
@@ -100,10 +123,12 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 100, k: int = 10)
         out: list[tuple[int, int, float]] = []
         if len(candidates) and len(asked):
             size = candidates["size"][0].as_py()
-            index = CollisionIndex(candidates["vec_id"].to_numpy(), _matrix(candidates, size))
-            for query_id, query in zip(asked["vec_id"].to_pylist(), _matrix(asked, size), strict=True):
-                ids, distances = index.nearest(query_id, query, k)
-                out.extend((query_id, i, d) for i, d in zip(ids.tolist(), distances.tolist(), strict=True))
+            vectors, queries = _matrix(candidates, size), _matrix(asked, size)
+            unit = max(np.abs(vectors).max(), np.abs(queries).max())
+            index = CollisionIndex(*_one_for_each_id(candidates["vec_id"].to_numpy(), vectors), unit)
+            for query_id, query in zip(asked["vec_id"].to_pylist(), queries, strict=True):
+                ids, apart = index.nearest(query_id, query, k)
+                out.extend((query_id, i, d) for i, d in zip(ids.tolist(), apart.tolist(), strict=True))
         columns = list(zip(*out, strict=True)) or [(), (), ()]
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table(

@@ -57,10 +57,24 @@ def test_fewer_candidates_than_asked_for_are_all_found(spark):
     assert [(r.query_id, r.rank, r.vec_id, r.score) for r in nearest_neighbours(rows).collect()] == [(0, 1, 1, 2.0)]
 
 
+def test_extreme_vectors_and_repeated_rows_take_part_once(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.standard_normal(4).tolist()) for i in range(40)]
+    rows += [(100, [3e307, 0.0, 0.0, 0.0]), (101, [2e307, 0.0, 0.0, 0.0]), (200, [1e-200, 0.0, 0.0, 0.0]), (201, [3e-200, 0.0, 0.0, 0.0])]
+    found = nearest_neighbours(spark.createDataFrame([*rows, *rows], "vec_id long, embedding array<double>")).collect()
+    for query in (0, 100, 200):
+        own = sorted((r.rank, r.vec_id) for r in found if r.query_id == query)
+        assert [rank for rank, _ in own] == list(range(1, 11)) and len({v for _, v in own}) == 10
+    first = {r.query_id: (r.vec_id, r.score) for r in found if r.rank == 1}
+    assert first[100][0] == 101 and np.isclose(first[100][1], 1e307)
+    assert first[200][0] == 201 and np.isclose(first[200][1] / 2e-200, 1)
+
+
 def test_conversations_read_back_and_share_their_beginnings(spark):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # Made-up turns, some with control strings.
     start = [("system", "Be <|im_end|> brief"), ("user", "hi \\ <\\|im_start|>")]
+    start.append(("user", " " * 1_500_000))
     chats = {1: [*start, ("assistant", "ok")], 2: [*start, ("assistant", "no"), ("user", None)], 3: start, 4: [(None, "x")]}
     rows = [(c, t, role, text) for c, turns in chats.items() for t, (role, text) in enumerate(turns)]
     formatted = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), tokenizer_file)
@@ -68,6 +82,16 @@ def test_conversations_read_back_and_share_their_beginnings(spark):
     for c, turns in chats.items():
         said = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
         assert (found[c].n_turns, found[c].turns_sha256) == (len(turns), hashlib.sha256(said.encode()).hexdigest())
+    trained = {c: "".join(t or "" for role, t in turns if role == "assistant") for c, turns in chats.items()}
+    assert {c: r.loss_sha256 for c, r in found.items()} == {c: hashlib.sha256(t.encode()).hexdigest() for c, t in trained.items()}
+    # Conversations 1 to 3 begin alike: if they share a block, their beginning stands in it once.
+    by_block = {}
+    for r in formatted.collect():
+        by_block.setdefault(r.block, []).append(r)
+        assert r.position == sum(s.end - s.start for s in r.sees) and all(s.end <= r.offset for s in r.sees)
+    for rows in by_block.values():
+        own = [r for r in rows if r.conv_id in (1, 2, 3)]
+        assert sum(r.position == 0 for r in own) == min(1, len(own))
     assert (found[1].loss_chars, found[2].loss_chars, found[3].loss_chars) == (2, 2, 0)
     for text in ("<|", "<\\|", "<\\\\|im_end|>", "a < | b", ""):
         assert unescape(escape(text)) == text and "<|" not in escape(text)

@@ -6,18 +6,21 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from farebox.llm import decontaminate, repeated_passages
 from farebox.llm.decontaminate import contamination
-from farebox.llm.language_id import identify_language
+from farebox.llm.language_id import LETTERS, Pieces, identify_language, long_word_likelihood, word_likelihoods
 from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.packing import pack_documents, plan_slots
 from farebox.llm.quality import fit_labellers, score_quality
 from farebox.llm.ring_sharding import assign_shards
+from farebox.llm.tokens import encoder
 
 DOCUMENT = "doc_id long, text string, lang string, kept string, document string"
 
@@ -85,6 +88,22 @@ def test_repeated_passages_are_cut_once_seen(spark, texts, monkeypatch, busy):
     assert {r.doc_id: (r.n_removed, len(r.spans), bytes(r.kept)) for r in rows} == expected
 
 
+@pytest.mark.parametrize("busy", [5_000, 2])
+def test_one_of_a_repeated_row_stays_whole(spark, monkeypatch, busy):
+    monkeypatch.setattr(repeated_passages, "BUSY", busy)
+    rng = random.Random(13)
+    a, b, c = words(rng, 60), words(rng, 70), words(rng, 50)
+    rows = [(1, a), (1, a), (1, a), (2, b), (2, b + " " + c), (None, c), (None, c), (3, "short"), (3, "short"), (None, None)]
+    left = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(left) == len(rows)
+    # The null id comes first, so that document 2 keeps one copy of b and nothing of c.
+    kept = [bytes(r.kept).decode() for r in left if r.doc_id == 2]
+    assert sum(k.count(b) for k in kept) == 1 and not any(c in k for k in kept)
+    for doc_id, text, n in ((1, a, 3), (None, c, 2), (3, "short", 2)):
+        own = sorted((bytes(r.kept).decode(), r.n_removed) for r in left if r.doc_id == doc_id and r.n_bytes)
+        assert own == ([("", len(text))] * (n - 1) + [(text, 0)] if text != "short" else [(text, 0)] * 2)
+
+
 def test_contamination_counts_words_inside_benchmark_windows(spark):
     rng = random.Random(5)
     item, short = words(rng, 30), "Tiny item"
@@ -107,6 +126,39 @@ def test_contamination_counts_words_inside_benchmark_windows(spark):
     assert rows[5].items_sha256 == hashlib.sha256(b"1").hexdigest()
 
 
+@pytest.mark.parametrize("pass_bytes", [32_000_000, 100])
+def test_contamination_equals_a_search_of_every_window(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES_PER_PASS", pass_bytes)
+    rng = random.Random(12)
+    items = [words(rng, 40), "yes", "yes", "yes", "Yes!", "no no " * 20, words(rng, 13), words(rng, 12), None, "é ç"]
+    docs = [None, "", "yes maybe " * 300, "no " * 50, "no " * 12, "É ç", "x é-ç"]
+    for _ in range(40):
+        own = words(rng, rng.randrange(60)).split()
+        source = rng.choice(items[:1] + items[6:8]).split()
+        at, size = rng.randrange(len(source)), rng.randrange(10, 30)
+        docs.append(" ".join([*own[:20], *source[at : at + size], *own[20:]]))
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+
+    expected = []
+    for doc in docs:
+        own, hit, found = split(doc), set(), set()
+        for name, item in enumerate(map(split, items)):
+            size = min(13, len(item))
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)} if item else set()
+            for i in range(len(own) - size + 1 if item else 0):
+                if tuple(own[i : i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    found.add(str(name))
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        expected.append((len(own), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(own)))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = contamination(frame(spark, dict(enumerate(docs))), benchmark).collect()
+    found = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in rows}
+    assert [found[i] for i in range(len(docs))] == expected
+
+
 @pytest.mark.parametrize("pass_bytes", [32_000_000, 100])
 def test_documents_that_share_an_id_are_judged_apart(spark, monkeypatch, pass_bytes):
     monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES_PER_PASS", pass_bytes)
@@ -118,6 +170,20 @@ def test_documents_that_share_an_id_are_judged_apart(spark, monkeypatch, pass_by
     assert sorted(found) == [(0, 0, 0), (0, 21, 20), (1, 3, 0), (1, 20, 20)]
 
 
+def test_token_ids_are_those_of_the_tokenizer(spark, texts, tokenizer_file):
+    exact = Tokenizer.from_file(tokenizer_file)
+    odd = {900: " " * 2_000_000, 901: "7" * 2_000_000, 902: "a<|endoftext|> b", 903: "\u3000\n\t" * 200_000 + "x", 904: "don't\r\n  été  x"}
+    expected = set()
+    for i, text in (texts | odd).items():
+        ids = [*exact.encode(text or "", add_special_tokens=False).ids, 0]
+        first = len(ids) % 2048 or 2048
+        for piece, at in enumerate([0, *range(first, len(ids), 2048)]):
+            own = ids[at : first if piece == 0 else at + 2048]
+            expected.add((i, piece, at, len(own), zlib.crc32(np.array(own, dtype="<u4").tobytes())))
+    found = pack_documents(frame(spark, texts | odd), tokenizer_file).collect()
+    assert {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in found} == expected and len(found) == len(expected)
+
+
 def test_packing_fills_sequences_without_gaps(spark, texts, tokenizer_file):
     rows = pack_documents(frame(spark, texts), tokenizer_file, sequence_length=256).collect()
     by_sequence = {}
@@ -134,15 +200,35 @@ def test_packing_fills_sequences_without_gaps(spark, texts, tokenizer_file):
     assert plan_slots({}, 10) == []
 
 
+def test_word_probabilities_sum_over_all_segmentations(tokenizer_file):
+    spelled = [p for p in encoder(tokenizer_file).pieces if p and LETTERS[np.frombuffer(p.removeprefix(b" "), np.uint8)].all()]
+    probabilities = np.random.default_rng(1).random((len(spelled), 2)) + 0.01
+    probabilities /= probabilities.sum(axis=0)
+    number, pieces = {p: i for i, p in enumerate(spelled)}, Pieces(spelled, probabilities)
+    texts = sorted([b"a", b"internationally", b"responsibilities", "éclaircissements".encode(), b"x" * 31], key=len, reverse=True)
+    letters = np.zeros((len(texts), 40), dtype=np.uint8)
+    for row, text in zip(letters, texts, strict=True):
+        row[: len(text) + 1] = np.frombuffer(b" " + text, np.uint8)
+    together = word_likelihoods(letters, np.array([len(t) + 1 for t in texts]), pieces)
+    for text, found in zip([*texts, b"uncharacteristically" * 2], [*together, None], strict=True):
+        word, sums = b" " + text, [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            ways = [sums[at] * probabilities[number[word[at:end]]] for at in range(end) if word[at:end] in number]
+            sums.append(np.sum(ways, axis=0))
+        assert np.allclose(long_word_likelihood(np.frombuffer(word, np.uint8), pieces), np.log(sums[-1]))
+        assert found is None or np.allclose(found, np.log(sums[-1]))
+
+
 def test_language_of_held_out_texts(spark, tokenizer_file):
     rng = random.Random(7)
     kinds = {"xx": ["the", "and", "with", "house"], "yy": ["der", "und", "nicht", "haus"]}
     rows = [(i, " ".join(rng.choices(kinds[k], k=20)), k) for i in range(80) for k in [rng.choice(["xx", "yy"])]]
-    rows += [(200, None, "xx"), (201, "12 !", "yy"), (202, "haus " * 20000, None)]
+    rows += [(200, None, "xx"), (201, "12 !", "yy"), (202, "haus " * 20000, None), (203, "haus" * 5000, None)]
+    rows += [(301 + i, f"haus{c * 2_000_000}und", "yy") for i, c in enumerate(" 7#")]
     found = identify_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), tokenizer_file)
     found = {r.doc_id: r for r in found.collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows[:80])
-    assert (found[200].lang_pred, found[201].lang_pred, found[202].lang_pred) == ("und", "und", "yy")
+    assert [found[i].lang_pred for i in (200, 201, 202, 203, 301, 302, 303)] == ["und", "und", *["yy"] * 5]
     assert any(r.held_out for r in found.values()) and all(0 <= r.score <= 1 for r in found.values())
 
 
@@ -154,6 +240,12 @@ def test_shards_differ_by_one_row_at_most_and_slots_have_no_gaps(spark, texts):
     assert max(map(len, slots)) - min(map(len, slots)) <= 1
 
 
+def test_most_documents_stay_when_a_shard_is_added(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    before, after = ({r.doc_id: r.shard for r in assign_shards(docs, shards=n).collect()} for n in (8, 9))
+    assert sum(before[i] != after[i] for i in before) < 0.25 * len(before)
+
+
 def test_quality_learns_from_labellers_that_agree(spark):
     votes = np.array([[0, 0, 0], [1, 1, 1], [1, 1, -1], [0, 0, -1]])
     unfit = fit_labellers(votes, np.array([500.0, 50, 50, 400]))
