@@ -12,7 +12,7 @@ from farebox.functions.money import dollars, sum_cents
 from farebox.functions.rules import DEFAULT_YEAR, passes_curation, reject_reason
 from farebox.functions.time import PICKUP, month_start_of
 from farebox.models import evaluate, linear
-from farebox.operators import features, reports
+from farebox.operators import drift, features, reports
 from farebox.operators.curate import curate_trips
 from farebox.operators.ordering import small_sorted
 from farebox.plans.curation import stored_curated, stored_quarantine
@@ -97,6 +97,11 @@ def model_drift_by_month(spark: SparkSession, data_dir: str, year: int = DEFAULT
     return by_month.transform(small_sorted, "trip_month")
 
 
+def feature_drift_by_month(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """How far each input of the fare model has shifted per pickup month from all rows, on which it is trained."""
+    return drift.feature_shift(_monthly_features(spark, data_dir, year)).transform(small_sorted, "trip_month", "feature")
+
+
 def retrain_fare_model(spark: SparkSession, data_dir: str, month: int = 12, year: int = DEFAULT_YEAR) -> DataFrame:
     """Fit the fare model on the months before ``month`` and keep it if it beats the deployed one in that month.
 

@@ -26,15 +26,18 @@ MONTH_PATTERN = r"^[0-9]{1,2}\z"
 def is_json_object(text: str, path: str = ""):
     """Whether column ``text`` is one JSON object and nothing else, or has one at ``path``.
 
-    The text is parsed as the first of two elements, since a parser stops at the
-    end of a value and would not see what follows it.
+    The text is parsed as the first of two elements and as the first of two
+    fields, since a parser stops at the end of a value and would not see what
+    follows it. No text but a single value fits both.
     """
     parsed = f"try_parse_json(concat('[', {text}, ',0]'))"
+    as_field = f"try_parse_json(concat('{{\"a\":', {text}, ',\"b\":0}}'))"
     return F.expr(
         f"coalesce(schema_of_variant(try_variant_get({parsed}, '$[0]{path}', 'variant')) LIKE 'OBJECT%'"
         f" AND schema_of_variant(try_variant_get({parsed}, '$[0]', 'variant')) LIKE 'OBJECT%'"
         f" AND try_variant_get({parsed}, '$[1]', 'int') = 0"
-        f" AND try_variant_get({parsed}, '$[2]', 'variant') IS NULL, false)"
+        f" AND try_variant_get({parsed}, '$[2]', 'variant') IS NULL"
+        f" AND try_variant_get({as_field}, '$.b', 'int') = 0, false)"
     )
 
 

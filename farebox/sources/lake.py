@@ -158,23 +158,14 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def spread_by_date(rows: DataFrame, partitions: int | None = None, tasks_per_date: int | None = None) -> DataFrame:
-    """Group rows by ``pickup_date`` into a bounded number of write tasks per date.
-
-    Usable on streams (no sampling): rows are hash-partitioned on the date and a
-    salt drawn from (pickup, dropoff, pickup time), so each date is written by at
-    most ``tasks_per_date`` tasks and a busy date still spreads over several.
-    Defaults come from ``spark.sql.shuffle.partitions``. A batch frame is also
-    sorted by location pair within each task; a stream is not (streams allow no
-    sort), and its writer orders rows by date.
+def spread_by_date(rows: DataFrame) -> DataFrame:
+    """Group rows by ``pickup_date`` for writing, each date in as many tasks as its size needs.
+
+    Adaptive execution measures the dates as they are shuffled: it splits those
+    beyond ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` and lets small
+    ones share a task. Streams without state are measured in each batch.
     """
-    count = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_date = tasks_per_date or max(1, count // 32)
-    salt = F.pmod(F.xxhash64(*CLUSTER_COLUMNS, "tpep_pickup_datetime"), F.lit(per_date))
-    spread = rows.repartition(count, "pickup_date", salt)
-    if rows.isStreaming:
-        return spread
-    return spread.sortWithinPartitions("pickup_date", *CLUSTER_COLUMNS)
+    return rows.hint("rebalance", "pickup_date")
 
 
 def write_ml_ready(features: DataFrame, path: str) -> None:

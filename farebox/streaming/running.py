@@ -43,7 +43,8 @@ def _start(
     return writer.start()
 
 
-def _run(totals: DataFrame, out: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame]) -> None:
+def run_totals(totals: DataFrame, out: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring running totals up to date with the files that have arrived, and write what ``finish`` makes of them."""
     _start(totals, out, checkpoint, finish, None).awaitTermination()
 
 
@@ -85,7 +86,7 @@ def stream_trip_volume_by_day(
     spark: SparkSession, raw: str, out: str, checkpoint: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Bring the per-date curated trip counts up to date; return them ordered by date."""
-    _run(daily_volume_totals(spark, raw, year), out, checkpoint, _daily_finish)
+    run_totals(daily_volume_totals(spark, raw, year), out, checkpoint, _daily_finish)
     return spark.read.parquet(out).transform(small_sorted, "trip_date")
 
 
@@ -100,5 +101,5 @@ def _hourly_finish(batch: DataFrame) -> DataFrame:
 
 def stream_rush_hour(spark: SparkSession, raw: str, out: str, checkpoint: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Bring per-hour trips, revenue and mean distance up to date; return them ordered by hour."""
-    _run(hourly_totals(spark, raw, year), out, checkpoint, _hourly_finish)
+    run_totals(hourly_totals(spark, raw, year), out, checkpoint, _hourly_finish)
     return spark.read.parquet(out).transform(small_sorted, "hour")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import curation, landing, monitoring, reports, zones
+from farebox.plans import curation, flow, landing, monitoring, reports, zones
 from tests.oracle import assert_rows_match
 
 CASES = [
@@ -54,6 +54,9 @@ CASES = [
     ("deduplicate_curated_trips", monitoring.deduplicate_curated_trips, monitoring.TRIPS_ONCE_SQL, False),
     ("year_over_year_by_month", monitoring.year_over_year_by_month, monitoring.YEAR_OVER_YEAR_SQL, True),
     ("publish_checked_months", monitoring.publish_checked_months, monitoring.CHECKED_MONTHS_SQL, False),
+    ("trips_under_way_by_minute", flow.trips_under_way_by_minute, flow.TRIPS_UNDER_WAY_SQL, False),
+    ("next_pickup_after_dropoff", flow.next_pickup_after_dropoff, flow.NEXT_PICKUP_SQL, False),
+    ("unusual_days_by_zone", flow.unusual_days_by_zone, flow.UNUSUAL_DAYS_SQL, False),
 ]
 
 

@@ -67,6 +67,10 @@ HANDMADE = [
     '{"message": "{\\"data\\": \\"e30=\\"}"}',
     envelope("{}") + " trailing",
     envelope("{}") + "] , [1",
+    envelope("{}") + ",0]",
+    envelope("{}") + ',"b":0}',
+    envelope('{"year":"2025","month":"03"},0] and anything'),
+    envelope('{"year":"2025","month":"03"},"b":0} and anything'),
     envelope('{"year": "2025"} trailing'),
     envelope("{'year': '2025'}"),
     envelope('{"year": "2025", "month": "02"}'),

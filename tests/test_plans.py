@@ -117,29 +117,33 @@ def test_quarantine_write_keeps_files_few(spark):
     assert back.where(F.col("source_file").isNull()).count() == 0
 
 
-def test_spread_by_date_bounds_tasks_per_date(spark):
+def test_a_busy_date_of_a_stream_is_written_by_several_tasks(spark):
     import datetime as dt
+    import glob
 
-    from pyspark.sql import functions as F
-
-    from farebox.sources.lake import spread_by_date, with_pickup_date
+    from farebox.streaming.ingest import ingest_new_months
     from tests.rows import trip, trips_df
 
-    start = dt.datetime(2025, 6, 1, 0, 0)
+    base = tempfile.mkdtemp(prefix="farebox-plan-")
+    start = dt.datetime(2025, 6, 1)
     rows = [
         trip(
-            PULocationID=i % 50,
-            tpep_pickup_datetime=start + dt.timedelta(hours=i % 48),
-            tpep_dropoff_datetime=start + dt.timedelta(hours=i % 48, minutes=9),
+            PULocationID=i * 7919 % 100_003,
+            tpep_pickup_datetime=start + dt.timedelta(days=0 if i % 10 else i % 20 + 1, seconds=i),
+            tpep_dropoff_datetime=start + dt.timedelta(days=25, seconds=i),
         )
-        for i in range(2000)
+        for i in range(20_000)
     ]
-    spread = spread_by_date(with_pickup_date(trips_df(spark, rows)), partitions=16, tasks_per_date=3)
-    tasks = spread.select("pickup_date", F.spark_partition_id().alias("task")).distinct()
-    per_date = {r[0]: r[1] for r in tasks.groupBy("pickup_date").count().collect()}
-    assert set(per_date) == {dt.date(2025, 6, 1), dt.date(2025, 6, 2)}
-    assert all(1 <= n <= 3 for n in per_date.values())
-    assert spread.count() == 2000
+    trips_df(spark, rows).repartition(16).write.parquet(f"{base}/raw/yellow_tripdata_2025-06.parquet")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "100KB")
+    try:
+        stored = ingest_new_months(spark, f"{base}/raw", f"{base}/out", f"{base}/checkpoint")
+    finally:
+        spark.conf.unset(size)
+    assert stored.count() == 20_000
+    busy, quiet = (len(glob.glob(f"{base}/out/pickup_date=2025-06-{day}/*.parquet")) for day in ("01", "12"))
+    assert busy >= 4 and quiet == 1
 
 
 def test_empty_quarantine_reads_as_no_rows(spark):
