@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions.rules import DEFAULT_YEAR, passes_curation
 from farebox.functions.time import date_of
 from farebox.operators.curate import curate_trips as curate
 from farebox.operators.curate import curate_trips_basic as curate_basic
-from farebox.operators.curate import rejected_trips
+from farebox.operators.curate import rejected_trips, with_reject_reason
 from farebox.operators.quality import curation_rejects_by_rule as rejects_by_rule
 from farebox.plans.tables import (
     CURATED_TRIPS_CTE_SQL,
@@ -44,7 +45,6 @@ from farebox.sources.raw_zone import (
     month_available,
     month_file_name,
     scan_raw_all_years,
-    with_file_year_month,
 )
 
 
@@ -114,10 +114,15 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str, year: int = DE
     every raw row lands in exactly one of them.
     """
     base = fresh_dir(spark, "quarantine")
-    feed = with_file_year_month(feed_year(conform_trips(trip_records(spark, data_dir)), year))
+    feed = feed_year(conform_trips(trip_records(spark, data_dir)), year)
     tasks = write_tasks(spark, table_path(data_dir, TRIP_RECORDS))
-    write_curated(curate(feed, year), f"{base}/trips_curated", tasks)
-    write_quarantine(rejected_trips(feed, year), f"{base}/trips_quarantine", tasks)
+    # The raw rows are read once; both tables sample and sort their own part of what that gives.
+    judged = with_reject_reason(feed, year).select(*TRIP_COLUMNS, SOURCE_FILE, "reject_reason")
+    judged = judged.withColumn("rejected", F.col("reject_reason").isNotNull())
+    judged.write.partitionBy("rejected").parquet(f"{base}/judged")
+    judged = spark.read.schema(judged.schema).parquet(f"{base}/judged")
+    write_curated(judged.where("NOT rejected").select(*TRIP_COLUMNS), f"{base}/trips_curated", tasks)
+    write_quarantine(judged.where("rejected").drop("rejected"), f"{base}/trips_quarantine", tasks)
     return read_quarantine(spark, f"{base}/trips_quarantine")
 
 

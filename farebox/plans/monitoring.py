@@ -24,6 +24,7 @@ from farebox.plans.tables import (
     TRIP_RECORDS_PRIOR,
     curated_trips,
     fresh_dir,
+    lake_dir,
     read_table,
     table_path,
     taxi_zones,
@@ -32,7 +33,7 @@ from farebox.plans.tables import (
 )
 from farebox.schema import TRIP_COLUMNS
 from farebox.sources import raw_zone
-from farebox.sources.lake import read_curated_dates, write_curated, write_tasks
+from farebox.sources.lake import add_note, read_curated_dates, read_notes, read_whole, replace_whole, write_tasks
 from farebox.sources.layout import SOURCE_FILE, conform_trips
 
 DASHBOARD_REPORTS = {
@@ -102,37 +103,60 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str, year: int = DEFAU
     return drift.feature_shift(_monthly_features(spark, data_dir, year)).transform(small_sorted, "trip_month", "feature")
 
 
-def retrain_fare_model(spark: SparkSession, data_dir: str, month: int = 12, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Fit the fare model on the months before ``month`` and keep it if it beats the deployed one in that month.
+DEPLOYMENTS = "month int, deployed_at timestamp, path string, training_rows bigint"
 
-    The deployed model is the one that the month before left, fitted on one
-    month less. Both are judged on trips that neither has seen; the one with the
-    lower root mean squared error is stored as the deployed one.
+
+def deployed_fare_model(spark: SparkSession, deployments: str, month: int) -> tuple[PipelineModel, int] | None:
+    """The fare model that the run for ``month`` deployed last, and its number of training rows."""
+    runs = [r for r in read_notes(spark, deployments, DEPLOYMENTS) if r["month"] == month]
+    last = max(runs, key=lambda r: r["deployed_at"], default=None)
+    return last and (PipelineModel.load(last["path"]), last["training_rows"])
+
+
+def _deploy(spark: SparkSession, deployments: str, month: int, model: PipelineModel, training_rows: int) -> None:
+    """Store a model and then note it, so that a run that is cut off deploys nothing."""
+    path = f"{fresh_dir(spark, 'deployed')}/{FARE_MODEL}"
+    model.write().save(path)
+    add_note(spark, deployments, DEPLOYMENTS, month, dt.datetime.now(), path, training_rows)
+
+
+def retrain_fare_model(
+    spark: SparkSession, data_dir: str, month: int = 12, year: int = DEFAULT_YEAR, deployments: str | None = None
+) -> DataFrame:
+    """Fit the fare model on the months before ``month`` and deploy it if it beats the deployed one in that month.
+
+    The deployed model is the one that the run for the month before left; if
+    there was none, it is fitted on one month less. Both are judged on trips that
+    neither has seen; the one with the lower root mean squared error is deployed.
+    ``deployments`` is the table that lists what each run deployed: name one to
+    carry on from month to month as files arrive, otherwise the lake's is used.
     """
+    if not 3 <= month <= 12:
+        raise ValueError("month must be 3 to 12, since both models need earlier trips of the year")
+    deployments = deployments or f"{lake_dir(spark, data_dir)}/fare_deployments-{year}"
     rows = _monthly_features(spark, data_dir, year).persist()
+
+    def fitted(before: int) -> tuple[PipelineModel, int]:
+        past = rows.where(F.col("trip_month") < F.lit(dt.date(year, before, 1)))
+        return linear.fit_linear_model(past, linear.FARE_LABEL), past.count()
+
     try:
-        path = f"{fresh_dir(spark, 'deployed')}/{FARE_MODEL}"
-        before = {"candidate": dt.date(year, month, 1), "deployed": dt.date(year, month - 1, 1)}
-        past = {name: rows.where(F.col("trip_month") < F.lit(until)) for name, until in before.items()}
-        linear.fit_linear_model(past["deployed"], linear.FARE_LABEL).write().save(path)
-        models = {
-            "candidate": linear.fit_linear_model(past["candidate"], linear.FARE_LABEL),
-            "deployed": PipelineModel.load(path),
-        }
-        unseen = rows.where(F.col("trip_month") == F.lit(before["candidate"]))
+        if deployed_fare_model(spark, deployments, month - 1) is None:
+            _deploy(spark, deployments, month - 1, *fitted(month - 1))
+        models = {"candidate": fitted(month), "deployed": deployed_fare_model(spark, deployments, month - 1)}
+        unseen = rows.where(F.col("trip_month") == F.lit(dt.date(year, month, 1)))
         found = {}
-        for name, model in models.items():
+        for name, (model, training_rows) in models.items():
             scored = evaluate.regression_metrics_by(
                 model.transform(unseen), "trip_month", linear.FARE_LABEL, PREDICTED_FARE
             ).first()
             if scored is None:
-                raise ValueError(f"no trips in {before['candidate']:%Y-%m} to judge the models by")
-            found[name] = (past[name].count(), scored["feature_rows"], scored["mae"], scored["rmse"])
+                raise ValueError(f"no trips in {year}-{month:02d} to judge the models by")
+            found[name] = (training_rows, scored["feature_rows"], scored["mae"], scored["rmse"])
     finally:
         rows.unpersist()
     better = "candidate" if found["candidate"][3] < found["deployed"][3] else "deployed"
-    if better == "candidate":
-        models[better].write().overwrite().save(path)
+    _deploy(spark, deployments, month, *models[better])
     return spark.createDataFrame(
         [(name, *figures, name == better) for name, figures in found.items()],
         "model string, training_rows bigint, holdout_rows bigint, mae double, rmse double, kept boolean",
@@ -148,12 +172,26 @@ def landed_month_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_zone.month_inventory(spark, raw).transform(small_sorted, "year", "month")
 
 
+def published_table(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> str:
+    """Folder of the lake's published table."""
+    return f"{lake_dir(spark, data_dir)}/trips_published-{year}"
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The trips that the last complete run of :func:`publish_checked_months` published."""
+    published = read_whole(spark, table)
+    if published is None:
+        raise ValueError(f"nothing has been published to {table}")
+    return published
+
+
 def publish_checked_months(
-    spark: SparkSession, data_dir: str, max_reject_share: float = 0.1, year: int = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str, max_reject_share: float = 0.1, year: int = DEFAULT_YEAR, table: str | None = None
 ) -> DataFrame:
     """Publish the trips of monthly files of which curation rejects at most ``max_reject_share``; hold back the others.
 
-    Writes the curated table from the published files alone and returns one row per file.
+    Replaces the published table (at ``table``, or the lake's) by the trips of the published files alone and returns one
+    row per file. :func:`read_published` shows the old table until the new one is complete.
     """
     feed = raw_zone.feed_year(conform_trips(trip_records(spark, data_dir)), year)
     rejected = F.count_if(reject_reason(year).isNotNull())
@@ -164,8 +202,8 @@ def publish_checked_months(
         good = bad / rows <= max_reject_share
         judged.append((name, rows, bad, "published" if good else "held", rows - bad if good else 0))
     published = feed.where(F.col(SOURCE_FILE).isin([name for name, *_, status, _ in judged if status == "published"]))
-    path = f"{fresh_dir(spark, 'published')}/trips_curated"
-    write_curated(curate_trips(published, year), path, write_tasks(spark, table_path(data_dir, TRIP_RECORDS)))
+    tasks = write_tasks(spark, table_path(data_dir, TRIP_RECORDS))
+    replace_whole(curate_trips(published, year), table or published_table(spark, data_dir, year), tasks)
     return spark.createDataFrame(
         judged, "source_file string, row_count bigint, rejected_rows bigint, status string, published_rows bigint"
     )

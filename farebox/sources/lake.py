@@ -11,17 +11,22 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.time import date_of
 from farebox.schema import CURATED_SCHEMA, DELIVERED_SCHEMA, FEATURE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from farebox.session import run_dir
+from farebox.sources.layout import SOURCE_FILE
 
 CLUSTER_COLUMNS = ("PULocationID", "DOLocationID")
+# Inside a table: what corrections write before they replace dates. Spark's readers skip such names.
+CORRECTIONS = "_corrections"
+CORRECTION_STEPS = "aside string, applied boolean"
+VERSIONS = "completed_at timestamp, path string"
 BYTES_PER_WRITE_TASK = 256 * 1024 * 1024
 
 
@@ -100,33 +105,81 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DELIVERED_SCHEMA).parquet(path).select(*DELIVERED_SCHEMA.fieldNames())
 
 
+def add_note(spark: SparkSession, log: str, schema: str, *values: object) -> None:
+    """Add a row to the small table at ``log``, which says what has been completed."""
+    spark.createDataFrame([values], schema).coalesce(1).write.mode("append").parquet(log)
+
+
+def read_notes(spark: SparkSession, log: str, schema: str) -> list[Row]:
+    """All rows of :func:`add_note`; none if nothing has been noted yet."""
+    try:
+        return spark.read.schema(schema).parquet(log).collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def _apply_correction(spark: SparkSession, path: str, aside: str, partitions: int | None) -> None:
+    """Put the dates written to ``aside`` in place; doing so again changes nothing."""
+    rows = read_deliveries(spark, f"{aside}/rows")
+    write_curated(rows, path, partitions, only_dates_given=True)
+    # A date without rows isn't among those written, so its folder is emptied by itself.
+    nothing = rows.drop("pickup_date").limit(0)
+    for r in spark.read.schema("emptied date").parquet(f"{aside}/dates").collect():
+        nothing.write.mode("overwrite").parquet(f"{path}/pickup_date={r['emptied']}")
+    add_note(spark, f"{path}/{CORRECTIONS}/log", CORRECTION_STEPS, aside, True)
+
+
+def finish_corrections(spark: SparkSession, path: str, partitions: int | None = None) -> None:
+    """Complete the corrections of the table at ``path`` that were interrupted while dates were being replaced."""
+    steps = read_notes(spark, f"{path}/{CORRECTIONS}/log", CORRECTION_STEPS)
+    for aside in sorted({r["aside"] for r in steps} - {r["aside"] for r in steps if r["applied"]}):
+        _apply_correction(spark, path, aside, partitions)
+
+
 def replace_delivery(
     spark: SparkSession, path: str, file_name: str, corrected: DataFrame, partitions: int | None = None
 ) -> None:
     """Put ``corrected`` (curated trips) in the place of all trips that ``file_name`` brought to the table at ``path``.
 
     Only dates on which the old or the new trips lie are rewritten; trips of
-    other files on those dates are kept. What the dates will hold is written
-    aside first, as a table can't be read while it is replaced. Doing it again
-    gives the same table.
+    other files on those dates are kept. Doing it again gives the same table.
+
+    What the dates will hold is first written whole to a folder inside the table
+    that readers don't see. If a run is cut off while it replaces dates, the
+    next one, or :func:`finish_corrections`, completes it from there.
     """
+    finish_corrections(spark, path, partitions)
     table = read_deliveries(spark, path)
-    old = F.col("source_file") == file_name
-    new = with_pickup_date(corrected).withColumn("source_file", F.lit(file_name))
+    old = F.col(SOURCE_FILE) == file_name
+    new = with_pickup_date(corrected).withColumn(SOURCE_FILE, F.lit(file_name))
 
     def dates(rows: DataFrame) -> set[dt.date]:
         return {r["pickup_date"] for r in rows.select("pickup_date").distinct().collect()}
 
-    before = dates(table.where(old))
-    kept = table.where(F.col("pickup_date").isin(sorted(before | dates(new))) & ~old)
-    aside = run_dir(spark, "corrected-dates")
-    kept.unionByName(new).write.parquet(aside)
-    rows = read_deliveries(spark, aside)
-    write_curated(rows, path, partitions, only_dates_given=True)
-    # A date without rows isn't among those written, so its folder is emptied by itself.
-    nothing = rows.drop("pickup_date").limit(0)
-    for date in sorted(before - dates(rows)):
-        nothing.write.mode("overwrite").parquet(f"{path}/pickup_date={date}")
+    before, after = dates(table.where(old)), dates(new)
+    kept = table.where(F.col("pickup_date").isin(sorted(before | after)) & ~old)
+    emptied = [(date,) for date in sorted(before - after - dates(kept))]
+    aside = f"{path}/{CORRECTIONS}/{uuid.uuid4().hex}"
+    spark.createDataFrame(emptied, "emptied date").write.parquet(f"{aside}/dates")
+    kept.unionByName(new).write.parquet(f"{aside}/rows")
+    add_note(spark, f"{path}/{CORRECTIONS}/log", CORRECTION_STEPS, aside, False)
+    _apply_correction(spark, path, aside, partitions)
+
+
+def replace_whole(curated: DataFrame, table: str, partitions: int | None = None) -> None:
+    """Replace a curated table whole: its readers see the old version until the new one is complete."""
+    spark = curated.sparkSession
+    version = f"{table}/version-{uuid.uuid4().hex}"
+    write_curated(curated, version, partitions)
+    add_note(spark, f"{table}/versions", VERSIONS, dt.datetime.now(), version)
+
+
+def read_whole(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current version of a table of :func:`replace_whole`, or None if it has none yet."""
+    versions = read_notes(spark, f"{table}/versions", VERSIONS)
+    return read_curated(spark, max(versions)["path"]) if versions else None
 
 
 def write_quarantine(rejected: DataFrame, path: str, partitions: int | None = None) -> None:
