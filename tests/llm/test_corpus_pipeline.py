@@ -65,3 +65,22 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
 def test_removed_stretches_take_in_characters_they_cut():
     data = "aéb€c".encode()
     assert [widen(data, *at) for at in ((2, 3), (1, 2), (0, 1), (5, 6), (3, 8))] == [(1, 3), (1, 3), (0, 1), (4, 7), (3, 8)]
+
+
+def test_one_copy_of_a_repeated_row_comes_through_whole(spark, tmp_path):
+    rng = random.Random(14)
+    text, other = words(rng, 120), words(rng, 90)
+    rows = [(1, text, "en", None, None)] * 2 + [(None, other, "en", None, None)] * 2
+    # Made-up odd texts: white space, digits and letters without end.
+    rows += [(10 + i, f"word{c * 1_200_000}end", "fr", None, None) for i, c in enumerate(" 7")]
+    rows += [(20, None, None, None, None), (21, "", None, None, None), (22, "a" * 20_000, "fr", "x", 5)]
+    folder(spark, tmp_path / "data", {}, [(1, words(rng, 30))])
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, str(tmp_path / "data")).collect(), DOCUMENT)
+    left = docs.collect()
+    for doc_id, own in ((1, text), (None, other)):
+        assert sum(r.text == own for r in left if r.doc_id == doc_id) == 1
+    assert {10, 11, 22} <= {r.doc_id for r in left}
+    placed = corpus_pipeline.packed(spark, docs, "").collect()
+    assert {r.doc_id for r in placed} == {r.doc_id for r in left}
