@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.rules import DEFAULT_YEAR
 from farebox.operators.curate import curate_trips as curate
+from farebox.operators.catalog import profile_columns
 from farebox.operators.quality import raw_file_audit as audit_files
 from farebox.plans.tables import (
     CURATED_TRIPS_CTE_SQL,
@@ -91,6 +92,11 @@ def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(feed)
 
 
+def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, missing and distinct values and range of every column of every monthly file, as received."""
+    return profile_columns(trip_records(spark, data_dir), read_table(spark, data_dir, TRIP_RECORDS_PRIOR))
+
+
 def refresh_month(
     spark: SparkSession, feed: DataFrame, raw: str, curated_path: str, year: int, month: int
 ) -> DataFrame:

@@ -7,6 +7,8 @@ if none is stored yet) and publish the scores as temporary views.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -14,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.rules import DEFAULT_YEAR
-from farebox.models import classifier, evaluate, linear, scoring
+from farebox.models import classifier, demand, evaluate, linear, scoring
 from farebox.operators.curate import curate_trips_basic as curate_basic
 from farebox.operators.ordering import small_sorted
-from farebox.plans.tables import fresh_dir, lake_dir, trip_feed
+from farebox.plans.tables import curated_trips, fresh_dir, lake_dir, trip_feed
 from farebox.plans.zones import build_ml_ready
 from farebox.plans.zones import ml_ready_features as features_of
 from farebox.sources.lake import is_complete
@@ -27,6 +29,7 @@ FARE_MODEL = "fare_prediction_model"
 DURATION_MODEL = "duration_prediction_model"
 ZONE_MODEL = "pickup_zone_classifier"
 BASIC_FARE_MODEL = "fare_prediction_model_basic"
+DEMAND_MODEL = "zone_demand_model"
 
 FARE_VIEW = scoring.FARE_VIEW
 DURATION_VIEW = scoring.DURATION_VIEW
@@ -142,14 +145,8 @@ def _zone_metrics(scored: DataFrame) -> DataFrame:
     return evaluate.classification_metrics(scored, classifier.ZONE_LABEL, classifier.PREDICTED, classifier.PROBS)
 
 
-def train_and_score_models(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Rebuild the feature table, train all three models on it, publish their views.
-
-    Training and scoring read the stored feature table, not the raw files. The
-    three fits are independent, so they run as concurrent Spark jobs. Returns
-    the in-sample metrics of each model, one row per (model, metric).
-    """
-    feats = build_ml_ready(spark, data_dir, f"{fresh_dir(spark, 'features')}/trips_ml_ready", year)
+def fit_and_publish(feats: DataFrame, path_of: Callable[[str], str]) -> list[PipelineModel]:
+    """Fit the three models on stored features, store each at its path and publish its view."""
     fits = {
         FARE_MODEL: lambda: linear.fit_linear_model(feats, linear.FARE_LABEL),
         DURATION_MODEL: lambda: linear.fit_linear_model(feats, linear.DURATION_LABEL),
@@ -157,11 +154,23 @@ def train_and_score_models(spark: SparkSession, data_dir: str, year: int = DEFAU
     }
     with ThreadPoolExecutor(max_workers=len(fits)) as pool:
         futures = {name: pool.submit(fit) for name, fit in fits.items()}
-        models = {name: _store(f.result(), model_path(spark, data_dir, name, year)) for name, f in futures.items()}
+        models = {name: _store(f.result(), path_of(name)) for name, f in futures.items()}
     fare, duration, zone = models[FARE_MODEL], models[DURATION_MODEL], models[ZONE_MODEL]
     scoring.predict_fare(fare, feats)
     scoring.predict_duration(duration, feats)
     scoring.predict_pickup_zone(zone, feats)
+    return [fare, duration, zone]
+
+
+def train_and_score_models(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Rebuild the feature table, train all three models on it, publish their views.
+
+    Training and scoring read the stored feature table, not the raw files. The
+    three fits are independent, so they run as concurrent Spark jobs. Returns
+    the in-sample metrics of each model, one row per (model, metric).
+    """
+    feats = build_ml_ready(spark, data_dir, f"{fresh_dir(spark, 'features')}/trips_ml_ready", year)
+    fare, duration, zone = fit_and_publish(feats, lambda name: model_path(spark, data_dir, name, year))
     parts = [
         evaluate.regression_metrics(fare.transform(feats), linear.FARE_LABEL, f"predicted_{linear.FARE_LABEL}")
         .select(F.lit(FARE_MODEL).alias("model"), F.lit(FARE_VIEW).alias("view"), "metric", "value"),
@@ -173,3 +182,18 @@ def train_and_score_models(spark: SparkSession, data_dir: str, year: int = DEFAU
         ),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def forecast_zone_demand(spark: SparkSession, data_dir: str, month: int = 12, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Pickups of each location, date and hour of ``month`` beside those forecast from the months before.
+
+    The fitted model, one row for each location, weekday and hour, is stored and replaces an earlier one.
+    """
+    if not 2 <= month <= 12:
+        raise ValueError("month must be 2 to 12, since the model needs earlier trips of the year")
+    first = dt.date(year, month, 1)
+    trips = curated_trips(spark, data_dir, year)
+    path = model_path(spark, data_dir, DEMAND_MODEL, year)
+    demand.fit_demand(trips, dt.date(year, 1, 1), first).write.mode("overwrite").parquet(path)
+    last = (first + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    return demand.forecast(spark.read.parquet(path), trips, first, last)
