@@ -28,6 +28,10 @@ PROBS = f"{PREDICTED}_probs"
 TRIPS = "_trips"
 
 
+class WeakClassifier(ValueError):
+    """The features tell so little about the zone that always answering the most frequent one does better."""
+
+
 def zone_training_rows(features: DataFrame) -> DataFrame:
     return features.where(F.col(ZONE_LABEL).isNotNull())
 
@@ -85,7 +89,7 @@ def fit_zone_classifier(features: DataFrame, max_iter: int = 100, baseline: bool
             model = _classifier_pipeline(coder, indicator_cols, labels, max_iter=max_iter).fit(indexed)
             accuracy, majority = training_accuracy(model, indexed)
             if accuracy < majority:
-                raise ValueError(f"the classifier's accuracy is {accuracy:.6f}, below the majority share {majority:.6f}")
+                raise WeakClassifier(f"the classifier's accuracy is {accuracy:.6f}, below the majority share {majority:.6f}")
             return model
         width = len(ZONE_NUMERIC) + len(indicator_cols)
         zeros = Matrices.dense(len(labels), width, [0.0] * (len(labels) * width))

@@ -145,12 +145,22 @@ def _zone_metrics(scored: DataFrame) -> DataFrame:
     return evaluate.classification_metrics(scored, classifier.ZONE_LABEL, classifier.PREDICTED, classifier.PROBS)
 
 
-def fit_and_publish(feats: DataFrame, path_of: Callable[[str], str]) -> list[PipelineModel]:
+def zone_classifier_or_frequencies(feats: DataFrame) -> PipelineModel:
+    """The service-zone classifier, or the zones' frequencies where the features tell too little for one."""
+    try:
+        return classifier.fit_zone_classifier(feats)
+    except classifier.WeakClassifier:
+        return classifier.fit_zone_classifier(feats, baseline=True)
+
+
+def fit_and_publish(
+    feats: DataFrame, path_of: Callable[[str], str], fit_zones: Callable[[DataFrame], PipelineModel] = classifier.fit_zone_classifier
+) -> list[PipelineModel]:
     """Fit the three models on stored features, store each at its path and publish its view."""
     fits = {
         FARE_MODEL: lambda: linear.fit_linear_model(feats, linear.FARE_LABEL),
         DURATION_MODEL: lambda: linear.fit_linear_model(feats, linear.DURATION_LABEL),
-        ZONE_MODEL: lambda: classifier.fit_zone_classifier(feats),
+        ZONE_MODEL: lambda: fit_zones(feats),
     }
     with ThreadPoolExecutor(max_workers=len(fits)) as pool:
         futures = {name: pool.submit(fit) for name, fit in fits.items()}

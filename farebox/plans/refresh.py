@@ -10,7 +10,7 @@ from farebox.models import scoring
 from farebox.operators import features
 from farebox.operators.curate import curate_trips
 from farebox.plans.landing import land_requested_months
-from farebox.plans.modeling import fit_and_publish
+from farebox.plans.modeling import fit_and_publish, zone_classifier_or_frequencies
 from farebox.plans.reports import refresh_reports
 from farebox.plans.tables import fresh_dir, taxi_zones
 from farebox.sources.lake import read_curated, read_ml_ready, write_curated, write_ml_ready, write_tasks
@@ -22,7 +22,8 @@ def refresh_lake(spark: SparkSession, data_dir: str, lake: str | None = None, ye
 
     Under ``lake`` (a new folder by default) come the raw zone, the curated and
     feature tables, the three models and the dashboard reports; the prediction
-    views are published. Returns each result's name and number of rows. If no
+    views are published. Where the features tell too little about the pickup
+    zone for a classifier, its view has the zones' frequencies. Returns each result's name and number of rows. If no
     month of ``year`` could be landed, the run fails before it replaces anything else.
     """
     lake = lake or fresh_dir(spark, "lake")
@@ -34,7 +35,7 @@ def refresh_lake(spark: SparkSession, data_dir: str, lake: str | None = None, ye
     curated = read_curated(spark, f"{lake}/trips_curated")
     write_ml_ready(features.ml_ready_features(curated, taxi_zones(spark, data_dir)), f"{lake}/trips_ml_ready")
     ready = read_ml_ready(spark, f"{lake}/trips_ml_ready")
-    fit_and_publish(ready, lambda name: f"{lake}/models/{name}")
+    fit_and_publish(ready, lambda name: f"{lake}/models/{name}", zone_classifier_or_frequencies)
     reports = refresh_reports(spark, f"{lake}/trips_curated", f"{lake}/reports")
     views = (scoring.FARE_VIEW, scoring.DURATION_VIEW, scoring.ZONE_VIEW)
     results = {"trips_raw": raw, "trips_curated": curated, "trips_ml_ready": ready, **{v: spark.table(v) for v in views}}

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from farebox.models import classifier
 from farebox.operators.features import ml_ready_features
 from farebox.plans import landing, modeling, refresh
 from farebox.plans.tables import curated_trips, ingest_requests, raw_trips, read_table, taxi_zones
@@ -24,6 +25,18 @@ def test_a_refresh_fills_every_table_and_repeats_itself(spark, sf001, tmp_path):
     assert found["rush_hour"] == 24 and found["trip_volume_by_month"] == 12
 
 
+def test_zones_that_nothing_tells_are_predicted_by_frequency(spark, sf001, monkeypatch):
+    def weak(model, rows):
+        return 0.4, 0.5
+
+    monkeypatch.setattr(classifier, "training_accuracy", weak)
+    rows = ml_ready_features(curated_trips(spark, sf001), taxi_zones(spark, sf001))
+    with pytest.raises(classifier.WeakClassifier):
+        classifier.fit_zone_classifier(rows)
+    found = classifier.predict_zone(modeling.zone_classifier_or_frequencies(rows), rows)
+    assert found.select(classifier.PREDICTED).distinct().count() == 1
+
+
 def test_a_refresh_without_months_keeps_what_there_is(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "ingest_requests", lambda *a: ingest_requests(*a).limit(0))
     with pytest.raises(MonthNotAvailable):
