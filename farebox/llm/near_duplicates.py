@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from math import comb
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 5
 # Documents of a family that meet in one tile, as probes and as members.
 BLOCK = 1_000
+# Copies of one text are named in this many parts, as they may be most documents.
+PARTS = 64
 
 
 def _scramble(x: np.ndarray, a: int, b: int) -> np.ndarray:
@@ -71,12 +76,13 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, prints, bands = [], [], []
+        sizes, prints, sketches, bands = [], [], [], []
         for found in shingle_sets(batch["text"]):
-            key = np.arange(BANDS, dtype=np.uint64)
-            for row in circulant_minhash(found, BANDS * ROWS).reshape(BANDS, ROWS).T:
+            key, low = np.arange(BANDS, dtype=np.uint64), circulant_minhash(found, BANDS * ROWS)
+            for row in low.reshape(BANDS, ROWS).T:
                 key = mix(key + row)
             sizes.append(len(found))
+            sketches.append(low.astype(np.uint8).tobytes())
             prints.append(np.array([found.sum(dtype=np.uint64), mix(found).sum(dtype=np.uint64)]).tobytes())
             bands.append(key)
         flat = np.concatenate(bands).view(np.int64) if bands else np.zeros(0, np.int64)
@@ -86,12 +92,37 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch["doc_id"],
                 pa.array(sizes, pa.int64()),
                 pa.array(prints, pa.binary()),
+                pa.array(sketches, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
             ],
-            ["doc_id", "n_shingles", "print", "bands"],
+            ["doc_id", "n_shingles", "print", "sketch", "bands"],
         )
 
 
+def least_agreeing(percent: int) -> int:
+    """How many coordinates sets alike in ``percent`` of their union share, but for one case in a hundred million."""
+    alike, n, fewer = percent / 100, BANDS * ROWS, 0.0
+    for shared in range(n):
+        fewer += comb(n, shared) * alike**shared * (1 - alike) ** (n - shared)
+        if fewer > 1e-8:
+            return shared
+    return n
+
+
+def likely_linked(
+    labels: np.ndarray, probes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int
+) -> np.ndarray:
+    """Which documents of a tile may have a link between a probe and another label, by the last bytes of their coordinates."""
+    likely, least = np.zeros(len(labels), dtype=bool), least_agreeing(percent)
+    for i in np.flatnonzero(probes):
+        fits = np.minimum(sizes, sizes[i]) * 100 >= percent * np.maximum(sizes, sizes[i])
+        near = np.flatnonzero(fits & (labels != labels[i]))
+        near = near[(sketches[near] == sketches[i]).sum(axis=1) >= least]
+        likely[near] = True
+        likely[i] |= len(near) > 0
+    return likely
+
+
 def tile_links(
     ids: np.ndarray, labels: np.ndarray, probes: np.ndarray, sets: list[np.ndarray], percent: int
 ) -> list[tuple[int, int]]:
@@ -118,11 +149,12 @@ def tile_links(
     return links
 
 
-def _compare(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _compare(groups: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the probes and the other members of each group, on full shingle sets.
 
     ``groups`` has family, doc_id, label and probe. A large family is cut into
-    blocks of probes and of members; each two blocks meet in one tile.
+    blocks of probes and of members; each two blocks meet in one tile. Sketches
+    meet first, and only documents that are likely to have a link there bring their texts.
     """
     blocks = groups.groupBy("family").agg(
         F.ceil(F.count_if("probe") / BLOCK).alias("p"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("m")
@@ -134,36 +166,47 @@ def _compare(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                                 x -> struct(own_p AS i, x AS j, true AS probe)), array())
         )"""
     placed = (
-        groups.join(blocks.where("p > 0"), "family")
+        groups.join(sketches, "doc_id")
+        .join(blocks.where("p > 0"), "family")
         .withColumn("own_p", F.expr("pmod(xxhash64(doc_id, 1), p)"))
         .withColumn("own_m", F.expr("pmod(xxhash64(doc_id, 2), m)"))
-        .select("family", "doc_id", "label", F.expr(f"inline({tiles})"))
-        .select("doc_id", "label", "probe", F.xxhash64("family", "i", "j").alias("tile"))
+        .select("family", "doc_id", "label", "n_shingles", "sketch", F.expr(f"inline({tiles})"))
+        .select("doc_id", "label", "probe", "n_shingles", "sketch", F.xxhash64("family", "i", "j").alias("tile"))
     )
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile: int | None = None
-        rows: list[tuple] = []
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("tile", "doc_id", "label", "probe", "n_shingles", "sketch")
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in names), strict=True))
+        for tile, members in groupby(rows, key=itemgetter(0)):
+            _, ids, labels, probes, sizes, found = zip(*members, strict=True)
+            ids, labels, probes = np.array(ids), np.array(labels), np.array(probes)
+            found = np.frombuffer(b"".join(found), dtype=np.uint8).reshape(len(ids), -1)
+            likely = np.flatnonzero(likely_linked(labels, probes, np.array(sizes), found, percent))
+            columns = [np.full(len(likely), tile), ids[likely], labels[likely], probes[likely]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["tile", "doc_id", "label", "probe"])
 
-        def links() -> pa.RecordBatch:
-            ids, labels, probes, sets = zip(*rows, strict=True)
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("tile", "doc_id", "label", "probe")
+        rows = (
+            row
+            for batch in batches
+            for row in zip(*(batch[c].to_pylist() for c in names), shingle_sets(batch["text"]), strict=True)
+        )
+        for _, members in groupby(rows, key=itemgetter(0)):
+            _, ids, labels, probes, sets = zip(*members, strict=True)
             found = tile_links(np.array(ids), np.array(labels), np.array(probes), list(sets), percent)
             a, b = zip(*found, strict=True) if found else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-        for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("tile", "doc_id", "label", "probe"))
-            for key, *row, found in zip(*columns, shingle_sets(batch["text"]), strict=True):
-                if key != tile and rows:
-                    yield links()
-                    rows = []
-                tile = key
-                rows.append((*row, found))
-        if rows:
-            yield links()
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
+    likely = (
+        placed.repartition("tile")
+        .sortWithinPartitions("tile")
+        .select("tile", "doc_id", "label", "probe", "n_shingles", "sketch")
+        .mapInArrow(select, "tile long, doc_id long, label long, probe boolean")
+    )
     return (
-        placed.join(texts, "doc_id")
+        likely.distinct()
+        .join(texts, "doc_id")
         .repartition("tile")
         .sortWithinPartitions("tile")
         .select("tile", "doc_id", "label", "probe", "text")
@@ -186,19 +229,26 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = stored(
-        documents.mapInArrow(_signatures, "doc_id long, n_shingles long, print binary, bands array<long>"),
+        documents.mapInArrow(_signatures, "doc_id long, n_shingles long, print binary, sketch binary, bands array<long>"),
         "shingle-signatures",
     )
-    classes = sets.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min(F.struct("doc_id", "bands")).alias("r"))
+    sets = sets.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    classes = (
+        sets.where("n_shingles > 0")
+        .groupBy("n_shingles", "print")
+        .agg(F.min(F.struct("doc_id", "bands")).alias("r"), F.count(F.lit(1)).alias("copies"))
+    )
     members = classes.select(F.col("r.doc_id").alias("doc_id"), F.explode("r.bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
     shared = stored(members.join(buckets.where("centre < last").drop("last"), "bucket"), "shared-buckets")
-    texts = stored(documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
+    candidates = shared.select("doc_id").distinct()
+    sketches = stored(sets.select("doc_id", "n_shingles", "sketch").join(candidates, "doc_id", "left_semi"), "candidate-sketches")
+    texts = stored(documents.join(candidates, "doc_id", "left_semi"), "candidate-texts")
 
     nearest = shared.groupBy("doc_id").agg(F.min("centre").alias("family")).where("doc_id != family")
     stars = nearest.select("family", "doc_id").union(nearest.select("family", "family")).distinct()
     stars = stars.select("family", "doc_id", F.col("doc_id").alias("label"), (F.col("doc_id") == F.col("family")).alias("probe"))
-    links = stored(_compare(stars, texts, percent), "star-links")
+    links = stored(_compare(stars, sketches, texts, percent), "star-links")
     labels = connected_components(links)
 
     labelled = shared.join(labels, F.col("doc_id") == F.col("node"), "left").select(
@@ -210,12 +260,19 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         .select("family", "doc_id", "label", (F.col("label") != F.col("family")).alias("probe"))
         .distinct()
     )
-    components = connected_components(links.union(stored(_compare(rest, texts, percent), "further-links")))
+    components = connected_components(links.union(stored(_compare(rest, sketches, texts, percent), "further-links")))
 
-    named = classes.select("n_shingles", "print", F.col("r.doc_id").alias("node")).join(components, "node", "left")
+    # Texts that have no copy and no link stand for themselves.
+    named = classes.select("n_shingles", "print", "copies", F.col("r.doc_id").alias("node")).join(components, "node", "left")
+    named = named.where("copies > 1 OR component IS NOT NULL")
     named = named.select("n_shingles", "print", F.coalesce("component", "node").alias("component_id"))
+    key = ["n_shingles", "print"]
+    parts = sets.where("n_shingles > 0").select(*key, "part").distinct().join(named, key)
     return (
-        sets.join(named, ["n_shingles", "print"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        sets.where("n_shingles > 0")
+        .join(parts, [*key, "part"], "left")
+        .select("doc_id", "n_shingles", "component_id")
+        .union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.lit(None).cast("long")))
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )

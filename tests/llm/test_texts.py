@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farebox.llm import decontaminate, repeated_passages
+from farebox.llm import near_duplicates as near_duplicates_module
 from farebox.llm.decontaminate import contamination
 from farebox.llm.language_id import LETTERS, Pieces, identify_language, long_word_likelihood, word_likelihoods
-from farebox.llm.near_duplicates import near_duplicates
+from farebox.llm.near_duplicates import circulant_minhash, likely_linked, near_duplicates
 from farebox.llm.packing import pack_documents, plan_slots
 from farebox.llm.quality import fit_labellers, score_quality
 from farebox.llm.ring_sharding import assign_shards
@@ -71,6 +72,28 @@ def test_near_duplicates_are_the_components_of_all_links(spark, texts):
     }
 
 
+def test_a_family_of_similar_texts_is_compared_in_blocks(spark, monkeypatch):
+    """Pages of one template are alike in about half of their words, and only some in more."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 7)
+    rng = random.Random(17)
+    template = words(rng, 150)
+    found = {i: f"{template} {words(rng, rng.choice([60, 90, 150]))}" for i in range(40)}
+    found |= {100 + i: found[i] + " end" for i in range(0, 40, 3)} | {200 + i: found[i] for i in range(0, 40, 5)}
+    rows = near_duplicates(frame(spark, found)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 100 for i in found}
+
+
+def test_sketches_pass_sets_that_are_alike():
+    rng = np.random.default_rng(5)
+    for size, apart in ((40, 3), (400, 32), (2_000, 160)):  # alike in 85 % of their union or a little more
+        for _ in range(100):
+            both = rng.integers(0, 2**63, size + apart).astype(np.uint64)
+            sets = both[apart:], both[: size]
+            found = np.array([circulant_minhash(s, 120).astype(np.uint8) for s in sets])
+            labels, probes, sizes = np.array([1, 2]), np.array([True, False]), np.array([size, size])
+            assert likely_linked(labels, probes, sizes, found, 85).all()
+
+
 @pytest.mark.parametrize("busy", [5_000, 5])
 def test_repeated_passages_are_cut_once_seen(spark, texts, monkeypatch, busy):
     monkeypatch.setattr(repeated_passages, "BUSY", busy)
