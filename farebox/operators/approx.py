@@ -8,6 +8,9 @@ ever gathered in one place, however hot the group.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from farebox.operators.reports import fare_per_mile, row_count
 QUANTILE_ACCURACY = 10_000
 # HyperLogLog++ relative standard deviation; 1% keeps errors well inside 5%.
 DISTINCT_RSD = 0.01
+# Stored sketches have two to this power registers: a standard error of 0.8 %, and 16 KB at most.
+PAIR_SKETCH_BITS = 14
 
 
 def approx_duration_quantiles_by_hour(curated: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -62,3 +67,29 @@ def approx_distinct_pairs_by_day(curated: DataFrame, rsd: float = DISTINCT_RSD)
         .agg(row_count().alias("trips"), F.approx_count_distinct(pair, rsd).alias("distinct_pairs"))
         .transform(small_sorted, "trip_date")
     )
+
+
+def daily_pair_sketches(curated: DataFrame) -> DataFrame:
+    """Per pickup date: trips and a mergeable sketch of the directed location pairs, unknown locations left out."""
+    pair = F.when(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull(), F.xxhash64("PULocationID", "DOLocationID"))
+    return curated.groupBy(date_of().alias("trip_date")).agg(
+        row_count().alias("trips"), F.hll_sketch_agg(pair, F.lit(PAIR_SKETCH_BITS)).alias("pairs")
+    )
+
+
+def distinct_pairs_between(sketches: DataFrame, ranges: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Trips and estimated distinct location pairs of each range of dates, both ends included, from daily sketches.
+
+    Ranges may overlap; one without trips gives no row.
+    """
+    wanted = F.array(*[F.struct(F.lit(a).alias("first_date"), F.lit(b).alias("last_date")) for a, b in dict.fromkeys(ranges)])
+    covering = F.filter(wanted, lambda r: F.col("trip_date").between(r["first_date"], r["last_date"]))
+    return (
+        sketches.select("trips", "pairs", F.inline(covering))
+        .groupBy("first_date", "last_date")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("pairs")), F.lit(0)).alias("distinct_pairs"),
+        )
+        .transform(small_sorted, "first_date", "last_date")
+    )

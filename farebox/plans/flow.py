@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.functions.rules import DEFAULT_YEAR
-from farebox.operators import flow
+from farebox.operators import flow, network
 from farebox.plans.tables import CURATED_TRIPS_CTE_SQL, curated_trips
 
 
@@ -24,6 +24,11 @@ def unusual_days_by_zone(spark: SparkSession, data_dir: str, times: float = 5, y
     return flow.unusual_days_by_zone(curated_trips(spark, data_dir, year), times)
 
 
+def zone_flow_rank(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Locations ranked by how often a cab comes by that takes one curated fare after the other."""
+    return network.flow_rank(curated_trips(spark, data_dir, year))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 TRIPS_UNDER_WAY_SQL = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from farebox.functions.money import dollars, sum_cents
 from farebox.functions.rules import DEFAULT_YEAR, passes_curation, reject_reason
 from farebox.functions.time import PICKUP, month_start_of
 from farebox.models import evaluate, linear
-from farebox.operators import drift, features, reports
+from farebox.operators import approx, drift, features, reports
 from farebox.operators.curate import curate_trips
 from farebox.operators.ordering import small_sorted
 from farebox.plans.curation import stored_curated, stored_quarantine
@@ -33,7 +34,7 @@ from farebox.plans.tables import (
 )
 from farebox.schema import TRIP_COLUMNS
 from farebox.sources import raw_zone
-from farebox.sources.lake import add_note, read_curated_dates, read_notes, read_whole, replace_whole, write_tasks
+from farebox.sources.lake import add_note, is_complete, read_curated_dates, read_notes, read_whole, replace_whole, write_tasks
 from farebox.sources.layout import SOURCE_FILE, conform_trips
 
 DASHBOARD_REPORTS = {
@@ -73,6 +74,23 @@ def report_for_dates(
     return DASHBOARD_REPORTS[report](read_curated_dates(spark, curated, start_date, end_date))
 
 
+def distinct_pairs_for_dates(
+    spark: SparkSession, data_dir: str, ranges: Sequence[tuple[dt.date, dt.date]] | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Trips and distinct location pairs of each range of pickup dates, by default every month and the whole year.
+
+    Distinct counts of days can't be added up, but their sketches can be merged. The lake keeps one for each date,
+    which is written first if these trips have none yet; after that no trip is read, whatever the ranges.
+    """
+    path = f"{lake_dir(spark, data_dir)}/pair_sketches-{year}"
+    if not is_complete(spark, path):
+        approx.daily_pair_sketches(curated_trips(spark, data_dir, year)).write.mode("overwrite").parquet(path)
+    if ranges is None:
+        starts = [*(dt.date(year, month, 1) for month in range(1, 13)), dt.date(year + 1, 1, 1)]
+        ranges = [(a, b - dt.timedelta(days=1)) for a, b in [*zip(starts, starts[1:], strict=False), (starts[0], starts[-1])]]
+    return approx.distinct_pairs_between(spark.read.parquet(path), ranges)
+
+
 def quarantine_summary_by_month(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Rows of the stored quarantine per pickup month (NULL without a pickup time) and reject reason."""
     rejected = stored_quarantine(spark, data_dir, year)
