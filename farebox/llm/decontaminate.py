@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from farebox.llm.suffixes import ranges, suffix_array
 from farebox.llm.tables import stored
-from farebox.llm.text_arrays import LETTER_OR_DIGIT, mix, span_hashes, text_slices
+from farebox.llm.text_arrays import LETTER_OR_DIGIT, mix, span_hasher, span_hashes, text_slices
 
 # Benchmark text sent to the workers at once; a larger benchmark is searched in several passes.
 BENCHMARK_BYTES_PER_PASS = 32_000_000
 
-_MATCHES = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("item", pa.string())]))
-MATCHES = "doc_id long, n_words long, hits array<struct<first:long,last:long,item:long>>"
+_PLACES = ("first", "last", "longest_first", "longest_last")
+_MATCHES = pa.list_(pa.struct([*((c, pa.int64()) for c in _PLACES), ("item", pa.string())]))
+_PLACES_SQL = ",".join(f"{c}:long" for c in _PLACES)
+MATCHES = f"doc_id long, n_words long, hits array<struct<{_PLACES_SQL},item:long>>"
 JUDGED = (
     "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, "
-    "matches array<struct<first:long,last:long,item:string>>"
+    f"matches array<struct<{_PLACES_SQL},item:string>>"
 )
 
 
@@ -55,13 +57,56 @@ def find_suffixes(
     return low, high
 
 
-def covered(doc: np.ndarray, item: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Overlapping or touching matches of an item in a document joined: doc, item, first, last."""
+def sorted_suffixes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The benchmark words with a mark after each item, and the suffixes of one item after the other, each item's in order."""
+    sizes = np.diff(starts)
+    marked = np.insert(words, starts[1:], 1)
+    order, _, _ = suffix_array(marked, int(sizes.max(initial=0)) + 1)
+    item = np.repeat(np.arange(len(sizes)), sizes + 1)
+    is_word = np.ones(len(marked), dtype=bool)
+    is_word[starts[1:] + np.arange(len(sizes))] = False
+    order = order[is_word[order]]
+    return marked, order[np.argsort(item[order], kind="stable")]
+
+
+def longest_matches(
+    words: np.ndarray, at: np.ndarray, marked: np.ndarray, theirs: Callable, order: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
+    """How many words from each place ``at`` on stand in a row in an item, whose sorted suffixes are order[low:high].
+
+    ``theirs`` hashes spans of ``marked``. A binary search for the place's own suffix meets both of its neighbours
+    among the item's suffixes, and one of these shares the most words with it.
+    """
+    ours = span_hasher(words)
+    limit, longest = high - low, np.zeros(len(at), dtype=np.int64)
+    while len(live := np.flatnonzero(low < high)):
+        middle = (low[live] + high[live]) // 2
+        place, suffix = at[live], order[middle]
+        same, apart = np.zeros(len(live), dtype=np.int64), limit[live] + 1
+        apart = np.minimum(apart, np.minimum(len(words) - place, len(marked) - suffix))
+        while (same + 1 < apart).any():
+            size = (same + apart) // 2
+            equal = ours(place, place + size) == theirs(suffix, suffix + size)
+            same, apart = np.where(equal, size, same), np.where(equal, apart, size)
+        longest[live] = np.maximum(longest[live], same)
+        after = marked[suffix + same] < words[place + same]
+        low, high = low.copy(), high.copy()
+        low[live[after]], high[live[~after]] = middle[after] + 1, middle[~after]
+    return longest
+
+
+def covered(doc: np.ndarray, item: np.ndarray, first: np.ndarray, size: np.ndarray, longest: np.ndarray) -> list[np.ndarray]:
+    """Overlapping or touching matches of an item in a document joined.
+
+    Returns doc, item, first and last of each stretch, and first and last of the longest verbatim match inside it.
+    """
     order = np.lexsort((first, item, doc))
-    doc, item, first, last = doc[order], item[order], first[order], (first + size)[order]
+    doc, item, first, last, longest = doc[order], item[order], first[order], (first + size)[order], longest[order]
     new = np.ones(len(doc), dtype=bool)
     new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (first[1:] > last[:-1])
-    return doc[new], item[new], first[new], last[np.append(new[1:], True)] if len(doc) else last
+    best = np.lexsort((first, -longest, np.cumsum(new)))[new]
+    ends = np.append(new, True)[1:]
+    return [doc[new], item[new], first[new], last[ends], first[best], (first + longest)[best]]
 
 
 def _benchmark_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -84,11 +129,12 @@ def distinct_texts(items: list[tuple[str, str]]) -> tuple[list[str], list[list[s
 
 
 def benchmark_search(texts: list[str], first_number: int, window: int) -> Callable[[Iterable], Iterator[pa.RecordBatch]]:
-    """A search of document batches for the stretches of words that some benchmark text contains verbatim.
+    """A search of document batches for the words that stand in a benchmark text, and the longest verbatim matches.
 
     Each slice of documents is one shard with a suffix array of its own. Every
     benchmark suffix is looked up in it; matches of at least ``window`` words
-    (or of a whole shorter text) are kept with their place and the text's number.
+    (or of a whole shorter text) are kept with their place and the text's number,
+    and followed for as long as the text goes on like the document.
     """
     wanted, starts = _benchmark_words(texts)
     sizes = np.diff(starts)
@@ -98,8 +144,10 @@ def benchmark_search(texts: list[str], first_number: int, window: int) -> Callab
     # A text that repeats a stretch is searched for it once.
     stretch = span_hashes(wanted, whole, whole + need[whole]) + mix(owner[whole].astype(np.uint64))
     whole = np.sort(whole[np.unique(stretch, return_index=True)[1]])
+    marked, sorted_by_item = sorted_suffixes(wanted, starts)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        theirs = span_hasher(marked)
         for batch in batches:
             for part in text_slices(batch["text"], lower=True):
                 start, end, first = part.words(LETTER_OR_DIGIT)
@@ -114,10 +162,10 @@ def benchmark_search(texts: list[str], first_number: int, window: int) -> Callab
                 place, suffix = ranges(low, high)
                 opens = first[:-1] + docs
                 doc = np.searchsorted(opens, order[place], side="right") - 1
-                hits = covered(doc, owner[whole[suffix]], order[place] - opens[doc], need[whole[suffix]])
-                spans = pa.StructArray.from_arrays(
-                    [pa.array(hits[2]), pa.array(hits[3]), pa.array(first_number + hits[1])], ["first", "last", "item"]
-                )
+                item = owner[whole[suffix]]
+                longest = longest_matches(words, order[place], marked, theirs, sorted_by_item, starts[item], starts[item + 1])
+                hits = covered(doc, item, order[place] - opens[doc], need[whole[suffix]], longest)
+                spans = pa.StructArray.from_arrays([*map(pa.array, hits[2:]), pa.array(first_number + hits[1])], [*_PLACES, "item"])
                 bounds = np.searchsorted(hits[0], np.arange(len(docs) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -140,8 +188,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     word is hit and at least one in ``one_in`` of its words is.
 
     Returns doc_id, n_words, n_hit, n_items, items_sha256 (of the matching item
-    ids, sorted as strings and joined by commas), matches (first word, end,
-    item) and contaminated. Items with equal texts are searched as one: matches
+    ids, sorted as strings and joined by commas), matches and contaminated. A
+    match is a stretch of hit words (first, last) of one item, with the longest
+    passage in it that the item has verbatim (longest_first, longest_last); ends
+    are exclusive. Items with equal texts are searched as one: matches
     name the first of them by id, n_items and the digest take in all. Null and
     empty texts have no words and match nothing; a repeated document is judged
     as often as it occurs.

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.session import run_dir
@@ -13,9 +16,32 @@ from farebox.session import run_dir
 ROWS_PER_RANKED_GROUP = 200_000
 
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noted_tables() -> Iterator[list[str]]:
+    """Note the folders that :func:`stored` writes inside the block, so that they can be deleted after use."""
+    paths: list[str] = []
+    token = _noted.set(paths)
+    try:
+        yield paths
+    finally:
+        _noted.reset(token)
+
+
+def delete_tables(spark: SparkSession, noted: list[str], keep: int = 0) -> None:
+    """Delete all noted tables but the last ``keep``, which stay noted."""
+    while len(noted) > keep:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(noted.pop(0))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so later steps start from files."""
     path = run_dir(df.sparkSession, job)
+    if (noted := _noted.get()) is not None:
+        noted.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

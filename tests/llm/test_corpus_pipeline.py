@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
 from farebox.llm.repeated_passages import widen
+from farebox.session import shared_dir
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -21,6 +23,10 @@ def folder(spark, path, texts, items):
     return str(path)
 
 
+def tables(spark):
+    return set(os.listdir(f"{shared_dir(spark).removeprefix('file:')}/farebox"))
+
+
 def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     rng = random.Random(11)
     copied, passage, item = words(rng, 100), words(rng, 60), words(rng, 40)
@@ -48,8 +54,11 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     assert changed == {35} and passage[10:-10] not in left[2][35].text and "�" in left[2][35].text
     assert all(r.n_chars == len(r.text) for r in left[2].values())
     assert set(left[2]) - set(left[3]) == {36}
-    packed = corpus_pipeline.run(spark, data_dir).collect()
-    assert {r.doc_id for r in packed} == set(left[3])
+    before = tables(spark)
+    packed = corpus_pipeline.run(spark, data_dir)
+    assert {r.doc_id for r in packed.collect()} == set(left[3])
+    # Only the last stage's table stays, and nothing that was there before is touched.
+    assert before < tables(spark) and len(tables(spark) - before) == 1
 
 
 def test_documents_stay_if_none_tells_its_language(spark):

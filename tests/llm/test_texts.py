@@ -178,6 +178,13 @@ def test_contamination_equals_a_search_of_every_window(spark, monkeypatch, pass_
         expected.append((len(own), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(own)))
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     rows = contamination(frame(spark, dict(enumerate(docs))), benchmark).collect()
+    for row in rows:
+        own = split(docs[row.doc_id])
+        for m in row.matches:
+            item = split(items[int(m["item"])])
+            passages = {tuple(item[a:b]) for a in range(len(item)) for b in range(a + 1, len(item) + 1)}
+            spans = [(b - a, -a) for a in range(m["first"], m["last"]) for b in range(a + 1, m["last"] + 1) if tuple(own[a:b]) in passages]
+            assert (m["longest_last"] - m["longest_first"], -m["longest_first"]) == max(spans)
     found = {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in rows}
     assert [found[i] for i in range(len(docs))] == expected
 
