@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before kept (doc_id, text, lang,
 source, n_chars) and returns them in the same columns; the last returns the
 place of every document in the training sequences. Stages meet in Parquet
-tables, so a lost executor costs at most the stage at hand.
+tables, so a lost executor costs at most the stage at hand; once a stage is
+done, the tables before its own are deleted.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.packing import pack_documents
 from farebox.llm.queries import tokenizer_file
 from farebox.llm.repeated_passages import without_repeats
-from farebox.llm.tables import stored
+from farebox.llm.tables import delete_tables, noted_tables, stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -64,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with noted_tables() as written:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            delete_tables(spark, written, keep=1)
     return docs
