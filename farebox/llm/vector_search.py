@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.suffixes import ranges
-
 # Vectors indexed together, and queries answered together.
 BLOCK_ROWS, BLOCK_QUERIES = 10_000, 20_000
 # A vector at the current radius falls into a window with a chance of 0.82; it
@@ -22,12 +20,16 @@ FOUND = "query_id long, vec_id long, score double"
 
 def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Euclidean distances, also of vectors whose squares are beyond the range of doubles."""
-    with np.errstate(over="ignore"):
-        apart = np.abs(vectors - query)
-        largest = apart.max(axis=1, initial=0)
-        plain = np.sqrt((apart**2).sum(axis=1))
-        extreme = np.flatnonzero((largest > 0) & ((largest > 1e150) | (largest < 1e-150)))
-        plain[extreme] = largest[extreme] * np.sqrt(((apart[extreme] / largest[extreme, None]) ** 2).sum(axis=1))
+    with np.errstate(over="ignore", under="ignore"):
+        apart = vectors - query
+        squares = (apart * apart).sum(axis=1)
+        plain = np.sqrt(squares)
+        extreme = np.flatnonzero((squares > 1e290) | (squares < 1e-290))
+        largest = np.abs(apart[extreme]).max(axis=1, initial=0)
+        # Equal vectors are 0 apart, and those beyond the range of doubles infinitely far.
+        scaled = (largest > 0) & (largest < np.inf)
+        extreme, largest = extreme[scaled], largest[scaled]
+        plain[extreme] = largest * np.sqrt(((apart[extreme] / largest[:, None]) ** 2).sum(axis=1))
     return plain
 
 
@@ -63,9 +65,9 @@ class CollisionIndex:
             reach = radius * WINDOW / 2
             wider = (np.searchsorted(self.sorted, at - reach), np.searchsorted(self.sorted, at + reach, side="right"))
             wider = (np.clip(wider[0], first, low), np.clip(wider[1], high, first + n))
-            new, _ = ranges(np.append(wider[0], high), np.append(low, wider[1]))
+            grown = zip(np.append(wider[0], high).tolist(), np.append(low, wider[1]).tolist(), strict=True)
             low, high = wider
-            counts += np.bincount(self.order[new], minlength=n)
+            counts += np.bincount(np.concatenate([self.order[a:b] for a, b in grown]), minlength=n)
             due = np.flatnonzero((counts >= THRESHOLD) & np.isnan(distance))
             distance[due] = distances(self.vectors[due], query)
             others = self.ids != query_id

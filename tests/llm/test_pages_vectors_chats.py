@@ -9,7 +9,7 @@ import numpy as np
 
 from farebox.llm.chat_tree import escape, format_conversations, read_back, unescape
 from farebox.llm.url_filter import judge_urls
-from farebox.llm.vector_search import CollisionIndex, nearest_neighbours
+from farebox.llm.vector_search import CollisionIndex, distances, nearest_neighbours
 
 
 def test_longest_rule_decides_and_the_models_judge_the_rest(spark):
@@ -95,3 +95,9 @@ def test_conversations_read_back_and_share_their_beginnings(spark):
     assert (found[1].loss_chars, found[2].loss_chars, found[3].loss_chars) == (2, 2, 0)
     for text in ("<|", "<\\|", "<\\\\|im_end|>", "a < | b", ""):
         assert unescape(escape(text)) == text and "<|" not in escape(text)
+
+
+def test_distances_of_any_size():
+    vectors = np.array([[3.0, 4.0], [3e200, 4e200], [3e-200, 4e-200], [0.0, 0.0], [-1.7e308, 0.0]])
+    assert np.allclose(distances(vectors[:4], np.zeros(2)), [5, 5e200, 5e-200, 0], rtol=1e-12, atol=0)
+    assert distances(vectors, np.array([1.7e308, 0.0]))[4] == np.inf
