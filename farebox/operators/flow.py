@@ -14,6 +14,11 @@ def _next_full_minute(time: str) -> Column:
     return F.when(minute < F.col(time), minute + F.expr("INTERVAL 1 MINUTE")).otherwise(minute)
 
 
+def _seconds(interval: Column) -> Column:
+    """An interval in seconds, with the exact fraction."""
+    return interval.cast("interval second").cast("decimal(18,6)")
+
+
 def trips_under_way_by_minute(trips: DataFrame) -> DataFrame:
     """How many trips are under way at each full minute, by pickup location (NULL is one of its own).
 
@@ -40,36 +45,48 @@ def trips_under_way_by_minute(trips: DataFrame) -> DataFrame:
 def next_pickup_after_dropoff(trips: DataFrame) -> DataFrame:
     """Per location and hour of dropoff: dropoffs, those with a later pickup there, and the mean wait for it in minutes.
 
-    The next pickup is mostly on the same day, so each location's days are
-    searched side by side; only what finds none there looks at the first pickup
-    of the days after it. Events at the same moment are one row throughout.
+    The next pickup is mostly within the same hour, so each location's hours are
+    searched side by side; what finds none there waits for the first pickup of
+    the hours after it, of which there is one row each. Both searches go back in
+    time and carry the earliest pickup so far along, so their work grows with the
+    number of rows: a window that reaches forward to its end would be gone
+    through again for every row.
     """
-    ends = trips.where(F.col(DROPOFF) > F.col(PICKUP)).select(
-        F.col("DOLocationID").alias("LocationID"), F.col(DROPOFF).alias("time"), F.lit(1).alias("ended"), F.lit(False).alias("starts")
-    )
-    starts = trips.select("PULocationID", PICKUP, F.lit(0), F.lit(True))
-    moments = (
-        ends.union(starts)
-        .where("LocationID IS NOT NULL")
-        .groupBy("LocationID", "time")
-        .agg(F.sum("ended").alias("ended"), F.max("starts").alias("starts"))
-        .withColumn("date", date_of("time"))
+    ends = F.when(F.col(DROPOFF) > F.col(PICKUP), F.col("DOLocationID"))
+    events = trips.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("PULocationID").alias("LocationID"), F.col(PICKUP).alias("time"), F.lit(False).alias("ended")),
+                F.struct(ends.alias("LocationID"), F.col(DROPOFF).alias("time"), F.lit(True).alias("ended")),
+            )
+        )
+    ).where("LocationID IS NOT NULL")
+    events = events.withColumn("start", F.expr("time - make_dt_interval(0, 0, extract(MINUTE FROM time), extract(SECOND FROM time))"))
+    # At the same moment pickups come first, so that a dropoff finds them.
+    within = Window.partitionBy("LocationID", "start").orderBy(F.desc("time"), "ended")
+    later = Window.partitionBy("LocationID").orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
+    pickup = F.when(~F.col("ended"), F.col("time"))
+    unmet = F.col("ended") & F.col("next").isNull()
+    hours = (
+        events.withColumn("next", F.min(pickup).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("LocationID", "start")
+        .agg(
+            F.min(pickup).alias("first"),
+            F.count_if("ended").alias("dropoffs"),
+            F.count_if(unmet).alias("unmet"),
+            _seconds(F.sum(F.when(F.col("ended"), F.col("next") - F.col("time")))).alias("waited"),
+            _seconds(F.sum(F.when(unmet, F.col("time") - F.col("start")))).alias("past_start"),
+        )
+        .withColumn("later", F.min("first").over(later))
+        .where("dropoffs > 0")
     )
-    pickup = F.when(F.col("starts"), F.col("time"))
-    from_now = Window.partitionBy("LocationID", "date").orderBy("time").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    later_days = Window.partitionBy("LocationID").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
-    days = moments.groupBy("LocationID", "date").agg(F.min(pickup).alias("first"))
-    days = days.select("LocationID", "date", F.min("first").over(later_days).alias("later"))
-    same_day = moments.withColumn("next", F.min(pickup).over(from_now)).where("ended > 0")
-    wait = (F.coalesce("next", "later") - F.col("time")).cast("interval second").cast("decimal(18,6)")
+    waited_on = _seconds(F.col("later") - F.col("start")) * F.col("unmet") - F.col("past_start")
     return (
-        same_day.join(days, ["LocationID", "date"])
-        .withColumn("wait", wait)
-        .groupBy("LocationID", hour_of("time").alias("hour"))
+        hours.groupBy("LocationID", hour_of("start").alias("hour"))
         .agg(
-            F.sum("ended").alias("dropoffs"),
-            F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("ended"))), F.lit(0)).alias("followed"),
-            F.sum(F.col("wait") * F.col("ended")).cast("double").alias("waited"),
+            F.sum("dropoffs").alias("dropoffs"),
+            F.sum(F.col("dropoffs") - F.when(F.col("later").isNull(), F.col("unmet")).otherwise(0)).alias("followed"),
+            F.sum(F.coalesce("waited", F.lit(0)) + F.coalesce(waited_on, F.lit(0))).cast("double").alias("waited"),
         )
         .select("LocationID", "hour", "dropoffs", "followed", (F.col("waited") / 60 / F.nullif("followed", F.lit(0))).alias("avg_wait_mins"))
     )

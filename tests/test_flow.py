@@ -53,6 +53,21 @@ def test_next_pickup_may_be_at_once_days_later_or_never(spark):
     assert {(r.LocationID, r.hour): tuple(r)[2:] for r in found} == {(2, 10): (2, 2, 3 * 1440 / 2), (9, 10): (1, 0, None)}
 
 
+def test_next_pickup_is_found_across_hours_without_going_through_them_again_for_each_dropoff(spark, capsys):
+    rides = [
+        ride("03-01 09:00:00", "03-01 09:50:00.250000", 1, 2),
+        ride("03-01 09:00:00", "03-01 09:55:00", 1, 2),
+        ride("03-01 09:52:00.250000", "03-01 09:52:00", 2, 1),
+        ride("03-01 11:05:00", "03-01 11:05:00", 2, 1),
+        ride("03-01 11:04:00", "03-01 11:30:00", 2, 2),
+    ]
+    found = next_pickup_after_dropoff(trips_df(spark, rides))
+    assert {(r.LocationID, r.hour): tuple(r)[2:] for r in found.collect()} == {(2, 9): (2, 2, (2 + 69) / 2), (2, 11): (1, 0, None)}
+    capsys.readouterr()
+    found.explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
+
+
 def test_days_without_pickups_are_unusual_where_many_are_usual(spark):
     day = at("03-03 08:00:00")
     rides = [(day + dt.timedelta(days=d), 1) for d in range(70) if d != 35 for _ in range(8)]
