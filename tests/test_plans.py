@@ -7,9 +7,9 @@ import io
 import tempfile
 
 from farebox.operators import reports
-from farebox.plans import zones
+from farebox.plans import curation, zones
 from farebox.plans.tables import curated_trips
-from farebox.sources.lake import read_curated_dates, write_curated
+from farebox.sources.lake import read_curated_dates, write_curated, write_tasks
 
 
 def plan(df) -> str:
@@ -69,6 +69,18 @@ def test_aggregations_are_partial_then_final(spark, sf001):
     assert text.count("HashAggregate") >= 2
 
 
+def test_write_tasks_grow_before_a_task_gets_too_much_to_sort(spark, tmp_path):
+    with (tmp_path / "month.parquet").open("wb") as f:
+        f.truncate(320 * 1024 * 1024)  # only its length counts
+    assert write_tasks(spark, str(tmp_path)) == 10
+
+
+def test_judged_trips_are_stored_without_a_sort(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(curation, "fresh_dir", lambda *_: str(tmp_path / "run"))
+    curation.quarantine_rejected_trips(spark, sf001)
+    assert list((tmp_path / "run/judged").glob("*.parquet")) and not list((tmp_path / "run/judged").glob("*=*"))
+
+
 def test_hot_location_pair_is_split_across_write_tasks(spark):
     import datetime as dt
 
