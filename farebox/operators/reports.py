@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.money import dollars, mean_parts, rounded_mean, round2, sum_cents
+from farebox.functions.money import cents, dollars, mean_parts, millionths, rounded_mean, round2, sum_cents
 from farebox.functions.time import DROPOFF, PICKUP, date_of, elapsed_minutes, hour_of, month_start_of
 from farebox.operators.ordering import small_sorted
 from farebox.schema import CHARGE_COLUMNS
@@ -404,7 +404,8 @@ def dashboard_totals(curated: DataFrame) -> DataFrame:
 
     Each trip is expanded once per grouping set and combined inside its task,
     so the curated table is read once and only small per-key totals are
-    shuffled. The ``_set`` column tells the sets apart.
+    shuffled. Amounts become whole cents before that, once for each trip and not
+    once for each set. The ``_set`` column tells the sets apart.
     """
     keyed = curated.select(
         hour_of().alias("hour"),
@@ -419,17 +420,20 @@ def dashboard_totals(curated: DataFrame) -> DataFrame:
         "DOLocationID",
         fare_per_mile().alias("_ratio"),
         "trip_distance",
-        *CHARGE_COLUMNS,
+        millionths("trip_distance").alias("_distance"),
+        "total_amount",
+        *[cents(c).alias(f"_{c}_cents") for c in CHARGE_COLUMNS],
     )
     return keyed.groupingSets([list(v) for v in DASHBOARD_SETS.values()], *DASHBOARD_KEYS).agg(
         F.grouping_id().alias("_set"),
         row_count().alias("trips"),
-        *mean_parts("trip_distance", "distance"),
+        F.sum("_distance").alias("distance_sum"),
+        (F.count("_distance") * 10_000).alias("distance_n"),
         F.avg("trip_distance").alias("mean_distance"),
         F.sum("_ratio").alias("ratio_sum"),
         F.count("_ratio").alias("ratio_n"),
         F.count("total_amount").alias("total_n"),
-        *[sum_cents(c).alias(f"{c}_cents") for c in CHARGE_COLUMNS],
+        *[F.sum(f"_{c}_cents").alias(f"{c}_cents") for c in CHARGE_COLUMNS],
     )
 
 

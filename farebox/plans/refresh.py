@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,13 @@ def refresh_lake(spark: SparkSession, data_dir: str, lake: str | None = None, ye
     raw = read_raw_zone(spark, f"{lake}/raw", year)
     write_curated(curate_trips(raw, year), f"{lake}/trips_curated", write_tasks(spark, f"{lake}/raw"))
     curated = read_curated(spark, f"{lake}/trips_curated")
-    write_ml_ready(features.ml_ready_features(curated, taxi_zones(spark, data_dir)), f"{lake}/trips_ml_ready")
-    ready = read_ml_ready(spark, f"{lake}/trips_ml_ready")
-    fit_and_publish(ready, lambda name: f"{lake}/models/{name}", zone_classifier_or_frequencies)
-    reports = refresh_reports(spark, f"{lake}/trips_curated", f"{lake}/reports")
+    # The reports need no features or models, so they are refreshed meanwhile.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        refreshed = pool.submit(refresh_reports, spark, f"{lake}/trips_curated", f"{lake}/reports")
+        write_ml_ready(features.ml_ready_features(curated, taxi_zones(spark, data_dir)), f"{lake}/trips_ml_ready")
+        ready = read_ml_ready(spark, f"{lake}/trips_ml_ready")
+        fit_and_publish(ready, lambda name: f"{lake}/models/{name}", zone_classifier_or_frequencies)
+        reports = refreshed.result()
     views = (scoring.FARE_VIEW, scoring.DURATION_VIEW, scoring.ZONE_VIEW)
     results = {"trips_raw": raw, "trips_curated": curated, "trips_ml_ready": ready, **{v: spark.table(v) for v in views}}
     counts = spark.createDataFrame([(name, rows.count()) for name, rows in results.items()], "result string, row_count bigint")

@@ -69,6 +69,12 @@ def test_aggregations_are_partial_then_final(spark, sf001):
     assert text.count("HashAggregate") >= 2
 
 
+def test_amounts_are_converted_once_for_each_trip_in_the_dashboard_totals(spark, sf001):
+    text = plan(reports.dashboard_totals(curated_trips(spark, sf001)))
+    functions = [line for line in text.splitlines() if line.startswith("Functions")]
+    assert functions and "round(" in text and not any("round(" in line for line in functions)
+
+
 def test_write_tasks_grow_before_a_task_gets_too_much_to_sort(spark, tmp_path):
     with (tmp_path / "month.parquet").open("wb") as f:
         f.truncate(320 * 1024 * 1024)  # only its length counts
