@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,16 @@ from farebox.sources.lake import read_curated, read_ml_ready, write_curated, wri
 from farebox.sources.raw_zone import MonthNotAvailable, read_raw_zone
 
 
+def row_counts(results: dict[str, DataFrame]) -> DataFrame:
+    """The name and number of rows of each result, counted in one query.
+
+    Results that only add columns to the same stored table, as the prediction
+    views do, are then counted in one scan of it.
+    """
+    counts = [rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("result"), "row_count") for name, rows in results.items()]
+    return reduce(DataFrame.union, counts)
+
+
 def refresh_lake(spark: SparkSession, data_dir: str, lake: str | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """Land the requested months, then rebuild from those of ``year`` all that the lake holds.
 
@@ -44,5 +55,5 @@ def refresh_lake(spark: SparkSession, data_dir: str, lake: str | None = None, ye
         reports = refreshed.result()
     views = (scoring.FARE_VIEW, scoring.DURATION_VIEW, scoring.ZONE_VIEW)
     results = {"trips_raw": raw, "trips_curated": curated, "trips_ml_ready": ready, **{v: spark.table(v) for v in views}}
-    counts = spark.createDataFrame([(name, rows.count()) for name, rows in results.items()], "result string, row_count bigint")
+    counts = spark.createDataFrame(row_counts(results).collect(), "result string, row_count bigint")
     return counts.union(reports.select("report", F.col("rows")))

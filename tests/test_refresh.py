@@ -6,6 +6,7 @@ import calendar
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.models import classifier
 from farebox.operators.features import ml_ready_features
@@ -25,6 +26,30 @@ def test_a_refresh_fills_every_table_and_repeats_itself(spark, sf001, tmp_path):
     assert found["rush_hour"] == 24 and found["trip_volume_by_month"] == 12
 
 
+def test_models_are_fitted_on_one_reading_of_the_features(spark, sf001, tmp_path):
+    fitted_on = []
+
+    def fit_zones(rows):
+        fitted_on.append((rows, rows.is_cached))
+        return modeling.zone_classifier_or_frequencies(rows)
+
+    rows = ml_ready_features(curated_trips(spark, sf001), taxi_zones(spark, sf001))
+    modeling.fit_and_publish(rows, lambda name: str(tmp_path / name), fit_zones)
+    ((training, was_kept),) = fitted_on
+    assert was_kept and not training.is_cached
+
+
+def test_views_are_counted_in_one_scan_of_their_table(spark, sf001, tmp_path):
+    ready = ml_ready_features(curated_trips(spark, sf001), taxi_zones(spark, sf001))
+    ready.write.parquet(str(tmp_path / "ready"))
+    stored = spark.read.parquet(str(tmp_path / "ready"))
+    views = {"ready": stored, "doubled": stored.withColumn("twice", F.col("total_amount") * 2), "none": stored.where("total_amount < 0")}
+    counts = refresh.row_counts(views)
+    n = ready.count()
+    assert [tuple(r) for r in counts.collect()] == [("ready", n), ("doubled", n), ("none", 0)]
+    assert "ReusedExchange" in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_zones_that_nothing_tells_are_predicted_by_frequency(spark, sf001, monkeypatch):
     def weak(model, rows):
         return 0.4, 0.5
