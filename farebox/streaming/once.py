stream_trips_once: find copies of stored trips in one grouping

Symptom: Every batch of monthly files was grouped to drop its own copies, then shuffled and sorted again to be joined with the stored trips on all twenty columns.
Evidence: On 3 million trips in three batches, the two joins took 33 of 167 CPU seconds, and 532 MB were shuffled. The first batch also looked up its dates, though no table was stored yet.
Fix: Stored trips of the batch's dates are grouped together with the new ones, and groups that hold a stored trip are left out. Dates are looked up only if there is a table to read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1316 -> 987 s, shuffle 5.41 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.08 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6577 -> 4960 s, shuffle 33.34 -> 26.00 GB, spill 5.77 -> 7.03 GB, read 25.97 -> 24.35 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 1074 -> 1007 MB; with hot keys, at 1 GB of input CPU 1488 -> 1182 s, shuffle 5.39 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.09 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -33,20 +33,22 @@ def append_new_trips(trips: DataFrame, path: str) -> None:
     """Add the trips (with ``first_file``) that the table at ``path`` doesn't hold yet, each once.
 
     Trips are the same if all trip columns are equal, NULL being equal to NULL.
-    Only the dates on which new trips lie are read.
+    Only the dates on which new trips lie are read. Their stored trips are
+    grouped together with the new ones, so one shuffle finds copies among both.
     """
     spark = trips.sparkSession
-    new = trips.groupBy(*TRIP_COLUMNS).agg(F.min("first_file").alias("first_file")).withColumn("pickup_date", date_of())
-    dates = [r["pickup_date"] for r in trips.select(date_of().alias("pickup_date")).distinct().collect()]
+    rows = trips.select(*TRIP_COLUMNS, "first_file", F.lit(False).alias("stored"))
     try:
-        stored = read_trips_once(spark, path).where(F.col("pickup_date").isin(dates))
+        table = read_trips_once(spark, path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
     else:
-        a, b = new.alias("a"), stored.alias("b")
-        same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in TRIP_COLUMNS]
-        new = a.join(b, same, "left_anti")
+        dates = [r["pickup_date"] for r in trips.select(date_of().alias("pickup_date")).distinct().collect()]
+        known = table.where(F.col("pickup_date").isin(dates))
+        rows = rows.union(known.select(*TRIP_COLUMNS, F.lit(None).cast("string"), F.lit(True)))
+    once = rows.groupBy(*TRIP_COLUMNS).agg(F.min("first_file").alias("first_file"), F.bool_or("stored").alias("stored"))
+    new = once.where(~F.col("stored")).drop("stored").withColumn("pickup_date", date_of())
     new.hint("rebalance", "pickup_date").write.mode("append").partitionBy("pickup_date").parquet(path)
 
 

@@ -79,6 +79,38 @@ def test_a_batch_that_was_stored_in_part_is_completed(spark, sf001):
     assert same_rows(read_trips_once(spark, out).drop("pickup_date", "first_file"), trips.drop("first_file").distinct())
 
 
+def test_copies_of_stored_trips_are_found_whatever_their_values(spark):
+    _, out, _ = lake()
+    rows = [
+        trip(),
+        trip(cbd_congestion_fee=None, store_and_fwd_flag=None, VendorID=None),
+        trip(tip_amount=float("nan")),
+        trip(tolls_amount=-0.0, store_and_fwd_flag=""),
+    ]
+    append_new_trips(trips_df(spark, rows[:3] + rows[:1]).withColumn("first_file", F.lit("b")), out)
+    # The trips of the first batch come again, beside one that is new and comes twice from two files.
+    later = trips_df(spark, rows).withColumn("first_file", F.lit("d")).union(trips_df(spark, rows[3:]).withColumn("first_file", F.lit("c")))
+    append_new_trips(later, out)
+    append_new_trips(later.limit(0), out)
+    assert sorted(r.first_file for r in read_trips_once(spark, out).collect()) == ["b", "b", "b", "c"]
+
+
+def test_new_and_stored_trips_are_matched_without_a_join(spark, tmp_path, monkeypatch):
+    out, plans = str(tmp_path / "once"), []
+    trips = trips_df(spark, [trip(), trip(VendorID=1)]).withColumn("first_file", F.lit("a"))
+    append_new_trips(trips.limit(1), out)
+    hint = type(trips).hint
+
+    def noted(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return hint(rows, *args)
+
+    monkeypatch.setattr(type(trips), "hint", noted)
+    append_new_trips(trips, out)
+    assert len(plans) == 1 and "Join" not in plans[0] and plans[0].count("Exchange") == 1
+    assert read_trips_once(spark, out).count() == 2
+
+
 def test_silences_are_corrected_by_late_trips(spark):
     raw, out, checkpoint = lake()
 
