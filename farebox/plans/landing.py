@@ -107,12 +107,15 @@ def refresh_month(
     table stays.
     """
     year, month = raw_zone.validate_month(year, month)
-    available = raw_zone.months_in_feed(feed, year)
-    if month not in available:
+    if not raw_zone.month_available(feed, year, month):
         raise raw_zone.MonthNotAvailable(f"no source file {raw_zone.month_file_name(year, month)}")
     have = raw_zone.landed_months(spark, raw, year)
-    backfill = [m for m in range(1, month) if m not in have and m in available]
-    raw_zone.land_months(spark, feed, raw, [(year, m) for m in [month, *backfill]])
+    backfill, by_file = [m for m in range(1, month) if m not in have], None
+    if backfill:
+        by_file = raw_zone.store_by_file(spark, feed, [(year, m) for m in [month, *backfill]])
+        available = raw_zone.months_in_feed(raw_zone.stored_file_names(spark, by_file), year)
+        backfill = [m for m in backfill if m in available]
+    raw_zone.land_months(spark, feed, raw, [(year, m) for m in [month, *backfill]], by_file=by_file)
     months = sorted(m for m in have | {month, *backfill} if m <= month)
     landed = raw_zone.read_raw_months(spark, raw, year, months)
     tasks = write_tasks(spark, *[raw_zone.month_path(raw, year, m) for m in months])

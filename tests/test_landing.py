@@ -107,6 +107,27 @@ def test_monthly_refresh_with_months_landed_before(spark, sf001):
     assert read_curated(spark, curated_path).count() == out.count()
 
 
+def test_a_refresh_finds_the_months_to_fill_in_without_reading_trips_again(spark, sf001, tmp_path, monkeypatch):
+    raw, looked_in = str(tmp_path / "raw"), []
+    months_in_feed = raw_zone.months_in_feed
+
+    def noted(files, year):
+        looked_in.append(files.count())
+        return months_in_feed(files, year)
+
+    monkeypatch.setattr(raw_zone, "months_in_feed", noted)
+    feed = trip_records(spark, sf001).where("source_file NOT LIKE '%-02.parquet'")
+    for month, landed in ((4, {1, 3, 4}), (5, {1, 3, 4, 5})):
+        found = landing.refresh_month(spark, feed, raw, str(tmp_path / "curated"), 2025, month)
+        assert raw_zone.landed_months(spark, raw, 2025) == landed
+        assert found.count() == landing.curate(raw_zone.read_raw_zone(spark, raw)).count()
+    # The names of a few stored files, not those of all trips.
+    assert len(looked_in) == 2 and all(0 < n < 100 for n in looked_in)
+    with pytest.raises(raw_zone.MonthNotAvailable):
+        landing.refresh_month(spark, feed, str(tmp_path / "other"), str(tmp_path / "curated"), 2025, 2)
+    assert not (tmp_path / "other").exists() and len(looked_in) == 2
+
+
 def test_land_requested_months_reports_each_month_once(spark, sf001):
     raw = scratch()
     report = landing.land_requested_months(spark, sf001, raw=raw)
